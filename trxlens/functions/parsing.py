@@ -26,6 +26,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _date_parts(c: str | Column) -> tuple[Column, Column, Column, Column]:
+    """Whether characters 1-4, 6-7, 9-10 form a real day (proleptic Gregorian), and their texts.
+
+    Once the shape check has seen digits, month and day ranges are plain
+    text comparisons; the leap-year arithmetic runs only for days 29-31.
+    """
+    s = _col(c)
+    year_t, month_t, day_t = F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2)
+    year = year_t.try_cast("int")
+    month = month_t.try_cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    day_ok = (day_t >= F.lit("01")) & ((day_t <= F.lit("28")) | (day_t.try_cast("int") <= month_days))
+    valid = s.rlike(DATE_SHAPE) & month_t.between(F.lit("01"), F.lit("12")) & day_ok
+    return valid, year_t, month_t, day_t
+
+
+def date_key(c: str | Column) -> Column:
+    """``yyyyMMdd`` integer of the date read from characters 1-4, 6-7 and 9-10; NULL when unreadable.
+
+    Pure integer arithmetic, cheaper than building a DATE; keys order like the dates.
+    """
+    valid, year_t, month_t, day_t = _date_parts(c)
+    return F.when(valid, F.concat(year_t, month_t, day_t).try_cast("int"))
+
+
 def trx_date(c: str | Column) -> Column:
     """Calendar date read from characters 1-4, 6-7 and 9-10 of a date text.
 
@@ -33,9 +63,13 @@ def trx_date(c: str | Column) -> Column:
     names no real day (``2024-02-30``, ``2024-13-45``). Anything from
     character 11 on, such as a time, is ignored.
     """
-    s = _col(c)
-    digits = F.concat(F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2))
-    return F.when(s.rlike(DATE_SHAPE), F.try_to_date(digits, "yyyyMMdd"))
+    valid, year_t, month_t, day_t = _date_parts(c)
+    return F.when(valid, F.make_date(year_t.try_cast("int"), month_t.try_cast("int"), day_t.try_cast("int")))
+
+
+def date_to_key(value) -> int:
+    """``yyyyMMdd`` integer of a Python date, comparable with :func:`date_key`."""
+    return value.year * 10000 + value.month * 100 + value.day
 
 
 def _time_parts(c: str | Column) -> tuple[Column, Column, Column, Column]:

@@ -39,6 +39,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trxlens.session import cut_lineage
+
 DEFAULT_BUCKETS = 32
 _P_TYPE = "decimal(20,18)"
 _N_TYPE = "decimal(38,18)"
@@ -112,6 +114,7 @@ def rank_intervals(
     weight_col: str,
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Rank interval of every distinct value in its group's sorted list.
 
@@ -120,6 +123,11 @@ def rank_intervals(
     ``_n``, the number of values; ``ranked`` has (group, ``_x``, ``_w``,
     ``_lo``, ``_hi``), the 1-based ranks that the value's copies occupy.
     Without group columns a constant key ``_g`` stands for the single group.
+
+    The pairs feed several branches of the plan; with ``materialize`` they are
+    written once to the shared checkpoint folder, so the source is read once
+    and the branches read the (much smaller) pairs. Pass ``False`` when the
+    caller has already materialised ``counts``.
     """
     global_only = not group_cols
     # Without group columns everything is one group under a constant key; the
@@ -134,6 +142,8 @@ def rank_intervals(
     d = counts.select(
         *key_cols, F.col(value_col).alias("_x"), F.col(weight_col).cast("long").alias("_w")
     ).where(F.col("_x").isNotNull() & (F.col("_w") > 0))
+    if materialize:
+        d = cut_lineage(d)
 
     fractions = [i / buckets for i in range(1, buckets)]
     stats = d.groupBy(*g).agg(
@@ -166,6 +176,7 @@ def exact_quantiles_from_counts(
     specs: Sequence[QuantileSpec],
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact quantiles from (group, value, weight) rows with distinct values per group.
 
@@ -176,7 +187,7 @@ def exact_quantiles_from_counts(
     """
     global_only = not group_cols
     g = ["_g"] if global_only else list(group_cols)
-    stats, ranked = rank_intervals(counts, value_col, weight_col, group_cols, buckets)
+    stats, ranked = rank_intervals(counts, value_col, weight_col, group_cols, buckets, materialize)
 
     def small(frame: DataFrame) -> DataFrame:
         return F.broadcast(frame) if global_only else frame

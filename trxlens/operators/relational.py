@@ -155,7 +155,8 @@ def expand_interval(df: DataFrame, lo: str, hi: str, out: str, chunk: int = 4096
     billion times never becomes one array or one task's work.
     """
     starts = df.withColumn("_start", F.explode(F.sequence(F.col(lo), F.col(hi), F.lit(chunk).cast("long"))))
-    spread = starts.repartition()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = starts.repartition(parts)
     expanded = spread.withColumn(
         out, F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + F.lit(chunk - 1), F.col(hi))))
     )

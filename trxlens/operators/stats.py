@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, median_spec
+from trxlens.session import cut_lineage
 
 _EXACT_SUM = "decimal(38,0)"
 
@@ -112,7 +113,7 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
     """
     _numeric(df, column)
     kind = df.schema[column].dataType
-    pairs = _value_counts(df, column)
+    pairs = cut_lineage(_value_counts(df, column))
     x, w = F.col(column), F.col("_w")
     exact = x.cast(_EXACT_SUM) if not isinstance(kind, (T.FloatType, T.DoubleType)) else x
     simple = pairs.agg(
@@ -122,7 +123,7 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
         F.max(x).alias("max_value"),
     )
     specs = [median_spec("median_value"), QuantileSpec("p25_value", Decimal("0.25"), "linear")]
-    quant = exact_quantiles_from_counts(pairs, column, "_w", specs)
+    quant = exact_quantiles_from_counts(pairs, column, "_w", specs, materialize=False)
     key = F.lit(0).alias("_row")
     both = simple.select(key, "*").join(F.broadcast(quant.select(key, "median_value", "p25_value")), "_row")
     sum_type = kind if isinstance(kind, (T.FloatType, T.DoubleType)) else T.LongType()

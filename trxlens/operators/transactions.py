@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trxlens.functions.parsing import slot_of_hour, time_key, trx_date, trx_hour, year_floor_text
+from trxlens.functions.parsing import date_key, date_to_key, slot_of_hour, time_key, trx_date, trx_hour, year_floor_text
 from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, join_null_safe, median_spec
+from trxlens.session import cut_lineage
 
 # Field order of a transaction record as JSON schema inference gives it.
 TRX_FIELDS = ("CLT_COD", "CTY_NAM", "TRX_AMT", "TRX_DAT", "TRX_TIM")
@@ -128,9 +129,12 @@ def recent_window(
     _check_policy(on_bad)
     cutoff = cutoff_date(as_of, days)
     if on_bad == "drop" and isinstance(df.schema[date_col].dataType, T.StringType):
-        # Exact superset of the window that the Parquet scan can use to skip
-        # row groups of earlier years; the parsed date decides below.
+        # An exact superset of the window that the Parquet scan can use to
+        # skip row groups of earlier years, then the window itself on the
+        # integer date key; the DATE column is built for the kept rows only.
         df = df.where(F.col(date_col) >= F.lit(year_floor_text(cutoff.year)))
+        df = df.where(date_key(date_col) > F.lit(date_to_key(cutoff)))
+        return df.withColumn(out, trx_date(date_col))
     dated = normalize_date(df, on_bad, date_col, out)
     return dated.where(F.col(out) > F.lit(cutoff))
 
@@ -204,11 +208,12 @@ def daily_count(window_rows: DataFrame, date_col: str = "trx_date") -> DataFrame
 
 def daily_median_amount(window_rows: DataFrame, amount_col: str = "TRX_AMT", date_col: str = "trx_date") -> DataFrame:
     """Exact median amount per active day; NULL for a day with only NULL amounts."""
-    days = window_rows.groupBy(date_col).agg(F.lit(1).alias("_one")).drop("_one")
-    counts = window_rows.where(F.col(amount_col).isNotNull()).groupBy(date_col, amount_col).agg(
-        F.count(F.lit(1)).alias("_w")
+    triples = cut_lineage(window_rows.groupBy(date_col, amount_col).agg(F.count(F.lit(1)).alias("_w")))
+    days = triples.select(date_col).distinct()
+    counts = triples.where(F.col(amount_col).isNotNull())
+    med = exact_quantiles_from_counts(
+        counts, amount_col, "_w", [median_spec("amount_median")], [date_col], materialize=False
     )
-    med = exact_quantiles_from_counts(counts, amount_col, "_w", [median_spec("amount_median")], [date_col])
     return join_null_safe(days, med.drop("n"), [date_col], "left")
 
 
@@ -286,14 +291,16 @@ def recent_summary(
     once and the shuffle carries distinct amounts, not rows.
     """
     window_rows = recent_window(df, as_of, days, on_bad)
-    pairs = window_rows.groupBy(amount_col).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = cut_lineage(window_rows.groupBy(amount_col).agg(F.count(F.lit(1)).alias("_w")))
     amt = F.col(amount_col)
     totals = pairs.agg(
         F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("trx_count"),
         F.coalesce(F.sum(amt * F.col("_w")), F.lit(0)).cast("long").alias("amount_sum"),
         F.coalesce(F.sum(F.when(amt.isNotNull(), F.col("_w"))), F.lit(0)).alias("_n"),
     )
-    med = exact_quantiles_from_counts(pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")])
+    med = exact_quantiles_from_counts(
+        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], materialize=False
+    )
     both = _one_row_join(totals, med.select("amount_median"))
     return both.select(
         "trx_count",
@@ -324,13 +331,13 @@ def window_sweep(
     fanned = triples.select(
         F.explode(F.filter(cutoffs, lambda w: F.col("trx_date") > w["c"])).alias("_win"), amount_col, "_w"
     ).select(F.col("_win.d").cast("int").alias("days"), amount_col, "_w")
-    per_len = fanned.groupBy("days", amount_col).agg(F.sum("_w").alias("_w"))
+    per_len = cut_lineage(fanned.groupBy("days", amount_col).agg(F.sum("_w").alias("_w")))
     amt = F.col(amount_col)
     totals = per_len.groupBy("days").agg(
         F.sum("_w").cast("long").alias("trx_count"), F.sum(amt * F.col("_w")).cast("long").alias("amount_sum")
     )
     med = exact_quantiles_from_counts(
-        per_len.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], ["days"]
+        per_len.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], ["days"], materialize=False
     ).drop("n")
     spark = df.sparkSession
     all_lengths = spark.createDataFrame([(d,) for d in lengths], "days int")
@@ -351,14 +358,14 @@ def client_recent_stats(
     window_rows: DataFrame, key: str = "CLT_COD", amount_col: str = "TRX_AMT"
 ) -> DataFrame:
     """Per key value: row count, total and exact median amount over the window rows."""
-    pairs = window_rows.groupBy(key, amount_col).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = cut_lineage(window_rows.groupBy(key, amount_col).agg(F.count(F.lit(1)).alias("_w")))
     amt = F.col(amount_col)
     totals = pairs.groupBy(key).agg(
         F.sum("_w").cast("long").alias("trx_count"),
         F.coalesce(F.sum(amt * F.col("_w")), F.lit(0)).cast("long").alias("amount_sum"),
     )
     med = exact_quantiles_from_counts(
-        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], [key]
+        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], [key], materialize=False
     ).drop("n")
     return join_null_safe(totals, med, [key], "left")
 
