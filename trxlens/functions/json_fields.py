@@ -21,7 +21,7 @@ _FLOAT_VARIANT_TYPES = _INTEGRAL_VARIANT_TYPES + ("DOUBLE", "FLOAT")
 def parse_object(line: str | Column) -> Column:
     """VARIANT of ``line`` when, apart from surrounding white space, it is one JSON object; else NULL."""
     text = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(F.trim(text, " \t\r\n\f\u000b"))
+    v = F.try_parse_json(F.trim(text, F.lit(" \t\r\n\f\u000b")))
     return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
 
 

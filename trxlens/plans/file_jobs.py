@@ -122,3 +122,29 @@ WITH s AS (SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ',') A
 SELECT line_id, f[1] AS TRX_DAT, f[2] AS TRX_TIM, f[3] AS CLT_COD, TRY_CAST(f[4] AS INT) AS TRX_AMT, f[5] AS CTY_NAM
 FROM s
 WHERE len(f) = 5 AND NOT list_contains(f, '') AND regexp_matches(f[4], '^-?[0-9]+$') AND TRY_CAST(f[4] AS INT) IS NOT NULL"""
+
+# Typed fields of the JSON export: a field counts only with the JSON type of its column.
+_JSON_TYPED = """
+WITH l AS (SELECT line_id, line, trim(line, ' ' || chr(9) || chr(13) || chr(10) || chr(12) || chr(11)) AS t
+           FROM trx_json_lines WHERE NOT regexp_matches(line, '^\\s*$')),
+p AS (SELECT line_id, line, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS j FROM l)
+SELECT line_id, line, j,
+  CASE WHEN json_type(j, '$.CLT_COD') = 'VARCHAR' THEN j->>'$.CLT_COD' END AS CLT_COD,
+  CASE WHEN json_type(j, '$.CTY_NAM') = 'VARCHAR' THEN j->>'$.CTY_NAM' END AS CTY_NAM,
+  CASE WHEN json_type(j, '$.TRX_AMT') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.TRX_AMT' AS BIGINT) END AS TRX_AMT,
+  CASE WHEN json_type(j, '$.TRX_DAT') = 'VARCHAR' THEN j->>'$.TRX_DAT' END AS TRX_DAT,
+  CASE WHEN json_type(j, '$.TRX_TIM') = 'VARCHAR' THEN j->>'$.TRX_TIM' END AS TRX_TIM
+FROM p"""
+JSON_SCAN_SQL = f"""
+SELECT CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM, CASE WHEN j IS NULL THEN line END AS corrupt_record
+FROM ({_JSON_TYPED})"""
+TRX_JSON_EXPORT_METRICS_SQL = f"""
+WITH t AS ({_JSON_TYPED}),
+d AS (SELECT *, CASE WHEN regexp_matches(TRX_DAT, '(?s)^[0-9]{{4}}.[0-9]{{2}}.[0-9]{{2}}')
+  THEN try_strptime(substr(TRX_DAT, 1, 4) || substr(TRX_DAT, 6, 2) || substr(TRX_DAT, 9, 2), '%Y%m%d')::DATE END AS trx_date
+  FROM t)
+SELECT count(*)::BIGINT AS lines_read, count(*) FILTER (WHERE j IS NULL)::BIGINT AS lines_quarantined,
+       count(*) FILTER (WHERE j IS NOT NULL AND trx_date > DATE '2024-06-23')::BIGINT AS trx_count,
+       coalesce(sum(TRX_AMT) FILTER (WHERE j IS NOT NULL AND trx_date > DATE '2024-06-23'), 0)::BIGINT AS amount_sum
+FROM d"""
+JSON_INGEST_SQL = f"SELECT line_id, CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM FROM ({_JSON_TYPED}) WHERE j IS NOT NULL"
