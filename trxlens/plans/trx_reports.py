@@ -342,3 +342,11 @@ GROUP BY b.band_id, b.band_name"""
 TRX_UNKNOWN_CLIENTS_SQL = """
 SELECT CLT_COD, count(*)::BIGINT AS trx_count, min(recv_ts) AS first_recv, max(recv_ts) AS last_recv
 FROM trx_log WHERE CLT_COD NOT IN (SELECT CLT_COD FROM client_accounts) GROUP BY CLT_COD"""
+
+
+def command_dispatch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The command line's count verb on the log: ``select count from <log> where 7``."""
+    from trxlens.cli import dispatch
+    from trxlens.sources.tables import table_path
+
+    return dispatch(spark, ["select", "count", "from", table_path(data_dir, "trx_log"), "where", "7"], as_of)
