@@ -6,17 +6,19 @@ not exact. This operator finds exact order statistics without gathering a
 group anywhere:
 
 1. Count each distinct value per group (partial aggregation, so a value that
-   repeats a billion times is one row after the map side).
-2. Per group, take the total ``n`` and a few approximate bucket boundaries of
-   the distinct values. The boundaries only balance the work; they never
-   change the answer.
-3. Sum counts per (group, bucket) and turn them into starting offsets, a
-   window over at most ``buckets`` rows per group.
-4. A running sum inside each (group, bucket) gives every distinct value its
-   rank interval ``[lo, hi]`` in the sorted list. A group that holds a third
-   of all rows is spread over ``buckets`` tasks here.
-5. Each requested quantile needs at most two ranks; keep the values whose
-   interval covers one of them and combine.
+   repeats a billion times is one row after the map side). These pairs feed
+   several branches, so they are saved once to the shared checkpoint folder.
+2. Give each value an order-preserving bucket: for integral and decimal
+   values a fixed rule (sign, octave of the magnitude, sixteen steps per
+   octave), for floating values boundaries from a sketch of the distinct
+   values. Buckets only spread the work; they never change the answer.
+3. Sum counts per (group, bucket) and turn them into starting offsets and the
+   group total ``n``: a window over a few hundred rows per group.
+4. Each requested quantile needs at most two ranks. The offsets say which
+   bucket holds each of them; only those buckets are ranked value by value,
+   with a running sum inside the bucket. A group that holds a third of all
+   rows is thus never ranked in one task, and most of it is never ranked.
+5. Combine the picked values per group.
 
 Two definitions are offered, both exact:
 
@@ -38,10 +40,12 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trxlens.session import cut_lineage
 
 DEFAULT_BUCKETS = 32
+SUB_STEPS = 16
 _P_TYPE = "decimal(20,18)"
 _N_TYPE = "decimal(38,18)"
 
@@ -108,6 +112,63 @@ def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ())
     )
 
 
+def order_bucket(x: Column, steps: int = SUB_STEPS) -> Column:
+    """An order-preserving bucket number of a value, from a fixed rule.
+
+    Buckets follow the sign and the octave of ``|x| + 1`` with ``steps``
+    equal steps inside each octave (a piecewise-linear log2), so values of a
+    long-tailed amount column spread over a few hundred buckets with no pass
+    over the data. ``x <= y`` implies ``bucket(x) <= bucket(y)``.
+    """
+    ax = F.abs(x).cast("double") + F.lit(1.0)
+    octave = F.floor(F.log2(ax))
+    level = F.floor(F.lit(float(steps)) * (octave + ax / F.pow(F.lit(2.0), octave) - F.lit(1.0))).cast("long")
+    return F.when(x < 0, -level - F.lit(1)).otherwise(level)
+
+
+def _bucketed_counts(
+    counts: DataFrame,
+    value_col: str,
+    weight_col: str,
+    group_cols: Sequence[str],
+    buckets: int,
+    materialize: bool,
+) -> tuple[list[str], bool, DataFrame, DataFrame]:
+    """(group keys, whether global, bucketed pairs, per-bucket offsets with the group total ``_n``)."""
+    global_only = not group_cols
+    # Without group columns everything is one group under a constant key; the
+    # per-group side tables then hold one row per bucket, a proven size for a
+    # broadcast.
+    g = ["_g"] if global_only else list(group_cols)
+    key_cols = [F.lit(0).alias("_g")] if global_only else [F.col(c) for c in g]
+    d = counts.select(
+        *key_cols, F.col(value_col).alias("_x"), F.col(weight_col).cast("long").alias("_w")
+    ).where(F.col("_x").isNotNull() & (F.col("_w") > 0))
+    if materialize:
+        d = cut_lineage(d)
+    if isinstance(counts.schema[value_col].dataType, (T.FloatType, T.DoubleType)):
+        # Floating values may crowd into a narrow range: take data-driven
+        # boundaries from a sketch of the distinct values instead of the rule.
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = d.groupBy(*g).agg(F.percentile_approx("_x", fractions, 1000).alias("_bounds"))
+        bounds = F.broadcast(bounds) if global_only else bounds
+        d = join_null_safe(d, bounds, g).withColumn(
+            "_b", F.size(F.filter("_bounds", lambda bound: bound < F.col("_x"))).cast("long")
+        ).drop("_bounds")
+    else:
+        d = d.withColumn("_b", order_bucket(F.col("_x")))
+    per_bucket = d.groupBy(*g, "_b").agg(F.sum("_w").alias("_bw"))
+    running = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = per_bucket.select(
+        *g,
+        "_b",
+        "_bw",
+        (F.sum("_bw").over(running) - F.col("_bw")).alias("_off"),
+        F.sum("_bw").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    return g, global_only, d, offsets
+
+
 def rank_intervals(
     counts: DataFrame,
     value_col: str,
@@ -129,44 +190,18 @@ def rank_intervals(
     and the branches read the (much smaller) pairs. Pass ``False`` when the
     caller has already materialised ``counts``.
     """
-    global_only = not group_cols
-    # Without group columns everything is one group under a constant key; the
-    # per-group side tables then hold one row (or one row per bucket), a
-    # proven size for a broadcast.
-    g = ["_g"] if global_only else list(group_cols)
-    key_cols = [F.lit(0).alias("_g")] if global_only else [F.col(c) for c in g]
-
-    def small(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if global_only else frame
-
-    d = counts.select(
-        *key_cols, F.col(value_col).alias("_x"), F.col(weight_col).cast("long").alias("_w")
-    ).where(F.col("_x").isNotNull() & (F.col("_w") > 0))
-    if materialize:
-        d = cut_lineage(d)
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    stats = d.groupBy(*g).agg(
-        F.sum("_w").alias("_n"),
-        F.percentile_approx("_x", fractions, 1000).alias("_bounds"),
-    )
-    bucketed = (
-        join_null_safe(d, small(stats.select(*g, "_bounds")), g)
-        .withColumn("_b", F.size(F.filter("_bounds", lambda bound: bound < F.col("_x"))))
-        .drop("_bounds")
-    )
-
-    per_bucket = bucketed.groupBy(*g, "_b").agg(F.sum("_w").alias("_bw"))
-    by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = per_bucket.select(*g, "_b", (F.sum("_bw").over(by_bucket) - F.col("_bw")).alias("_off"))
+    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols, buckets, materialize)
+    starts = offsets.select(*g, "_b", "_off")
+    starts = F.broadcast(starts) if global_only else starts
     in_bucket = Window.partitionBy(*g, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        join_null_safe(bucketed, small(offsets), [*g, "_b"])
+        join_null_safe(d, starts, [*g, "_b"])
         .withColumn("_hi", F.col("_off") + F.sum("_w").over(in_bucket))
         .withColumn("_lo", F.col("_hi") - F.col("_w") + F.lit(1))
         .drop("_b", "_off")
     )
-    return stats.drop("_bounds"), ranked
+    stats = offsets.groupBy(*g).agg(F.max("_n").alias("_n"))
+    return stats, ranked
 
 
 def exact_quantiles_from_counts(
@@ -184,46 +219,44 @@ def exact_quantiles_from_counts(
     (the number of values) and one DOUBLE column per spec. Without group
     columns it returns exactly one row; the quantiles are NULL and ``n`` is 0
     when there is no value.
-    """
-    global_only = not group_cols
-    g = ["_g"] if global_only else list(group_cols)
-    stats, ranked = rank_intervals(counts, value_col, weight_col, group_cols, buckets, materialize)
-
-    def small(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if global_only else frame
 
+    Only the buckets that hold a requested rank are ranked value by value;
+    every other bucket contributes just its count.
+    """
+    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols, buckets, materialize)
     n = F.col("_n")
     pairs = [_rank_pair(s, n) for s in specs]
-    targets = stats.select(
-        *g,
-        "_n",
-        F.array(*[F.struct(a.alias("a"), b.alias("b"), w.alias("w")) for a, b, w in pairs]).alias("_t"),
-        F.array_distinct(F.array(*[r for a, b, _ in pairs for r in (a, b)])).alias("_ranks"),
+    ranks = F.array_distinct(F.array(*[r for a, b, _ in pairs for r in (a, b)]))
+    # Every offsets row knows its group's total, so it can tell which wanted
+    # ranks fall inside its bucket: at most two per requested quantile and group.
+    first, last = F.col("_off"), F.col("_off") + F.col("_bw")
+    needed = offsets.select(
+        *g, "_b", "_off", "_n", F.filter(ranks, lambda r: (r > first) & (r <= last)).alias("_rs")
+    ).where(F.size("_rs") > 0)
+    needed = F.broadcast(needed) if global_only else needed
+    in_bucket = Window.partitionBy(*g, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        join_null_safe(d, needed, [*g, "_b"])
+        .withColumn("_hi", F.col("_off") + F.sum("_w").over(in_bucket))
+        .withColumn("_lo", F.col("_hi") - F.col("_w") + F.lit(1))
     )
-    hits = join_null_safe(ranked, small(targets.select(*g, "_ranks")), g).select(
-        *g,
-        "_x",
-        F.explode(F.filter("_ranks", lambda r: (r >= F.col("_lo")) & (r <= F.col("_hi")))).alias("_r"),
+    hits = ranked.select(
+        *g, "_n", "_x", F.explode(F.filter("_rs", lambda r: (r >= F.col("_lo")) & (r <= F.col("_hi")))).alias("_r")
     )
-    # At most two ranks per requested quantile and group: a bounded list.
-    picked = hits.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m"))
-
-    def combine(i: int) -> Column:
-        t = F.col("_t")[i]
-        lo_v = F.col("_m")[t["a"]].cast("double")
-        hi_v = F.col("_m")[t["b"]].cast("double")
-        return F.when(n > 0, lo_v + t["w"].cast("double") * (hi_v - lo_v))
-
-    if global_only:
-        # The global aggregate yields its row even for an empty input.
-        empty = counts.sparkSession.range(1).select(F.lit(0).alias("_g"))
-        out = join_null_safe(join_null_safe(empty, F.broadcast(targets), g, "left"), F.broadcast(picked), g, "left")
-    else:
-        out = join_null_safe(targets, picked, g)
-    return out.select(
+    # At most two ranks per requested quantile and group: a bounded list. A
+    # global aggregate yields its one row even when there is no value.
+    collected = [F.max("_n").alias("_n"), F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m")]
+    picked = hits.agg(*collected) if global_only else hits.groupBy(*g).agg(*collected)
+
+    def combine(a: Column, b: Column, w: Column) -> Column:
+        lo_v = F.col("_m")[a].cast("double")
+        hi_v = F.col("_m")[b].cast("double")
+        return F.when(n > 0, lo_v + w.cast("double") * (hi_v - lo_v))
+
+    return picked.select(
         *([] if global_only else g),
         F.coalesce(n, F.lit(0)).cast("long").alias("n"),
-        *[combine(i).alias(s.name) for i, s in enumerate(specs)],
+        *[combine(a, b, w).alias(s.name) for s, (a, b, w) in zip(specs, pairs)],
     )
 
 

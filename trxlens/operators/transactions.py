@@ -164,8 +164,8 @@ def trade_count(window_rows: DataFrame) -> DataFrame:
 
 
 def amount_sum(window_rows: DataFrame, amount_col: str = "TRX_AMT") -> DataFrame:
-    """Exact total of the non-NULL amounts; 0, not NULL, for an empty window."""
-    return window_rows.agg(F.coalesce(F.sum(amount_col), F.lit(0)).cast("long").alias("amount_sum"))
+    """Exact total of the non-NULL amounts, in the amounts' sum type; 0, not NULL, for an empty window."""
+    return window_rows.agg(F.coalesce(F.sum(amount_col), F.lit(0)).alias("amount_sum"))
 
 
 def amount_median(window_rows: DataFrame, amount_col: str = "TRX_AMT", name: str = "amount_median") -> DataFrame:

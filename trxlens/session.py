@@ -57,9 +57,13 @@ def fresh_name(prefix: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back, cutting its lineage.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    Later stages read the saved files, which survive the loss of executors
+    (unlike a local checkpoint), and the input is computed once: an RDD
+    checkpoint would compute it a second time to write it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
