@@ -254,3 +254,17 @@ def test_preview_is_ordered_and_capped(spark):
     rows = rel.preview(df, 20, ["a", "b"]).collect()
     assert [r["row_no"] for r in rows] == list(range(1, 21))
     assert [(r["a"], r["b"]) for r in rows] == sorted((i % 7, str(i)) for i in range(50))[:20]
+
+
+@pytest.mark.parametrize("limit", [100_000, 0])
+def test_band_join_broadcast_and_bucketed(spark, limit):
+    # Made-up bands with open ends, covering every integer once.
+    bands = spark.createDataFrame(
+        [(1, None, 0), (2, 0, 1), (3, 1, 1000), (4, 1000, 2**40), (5, 2**40, None)], "band_id int, lo_amt long, hi_amt long"
+    )
+    values = [-(2**62), -7, 0, 1, 999, 1000, 123456789, 2**40 - 1, 2**40, 2**62, None]
+    left = spark.createDataFrame([(v,) for v in values], "x long")
+    got = sorted((r["x"], r["band_id"]) for r in rel.band_join(left, "x", bands, broadcast_rows=limit).collect())
+    expected = [(-(2**62), 1), (-7, 1), (0, 2), (1, 3), (999, 3), (1000, 4), (2**40 - 1, 4), (2**40, 5), (2**62, 5),
+                (123456789, 4)]
+    assert got == sorted(expected)

@@ -33,6 +33,9 @@ CASES = [
     (R.trx_segment_amount_percentiles, R.TRX_SEGMENT_AMOUNT_PERCENTILES_SQL),
     (R.trx_amount_band_counts, R.TRX_AMOUNT_BAND_COUNTS_SQL),
     (R.trx_unknown_clients, R.TRX_UNKNOWN_CLIENTS_SQL),
+    (R.trx_client_daily_activity, R.TRX_CLIENT_DAILY_ACTIVITY_SQL),
+    (R.trx_city_recent_median, R.TRX_CITY_RECENT_MEDIAN_SQL),
+    (R.trx_refund_share, R.TRX_REFUND_SHARE_SQL),
 ]
 
 

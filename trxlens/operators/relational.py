@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trxlens.operators.quantiles import rank_intervals
+from trxlens.operators.quantiles import SUB_STEPS, order_bucket, rank_intervals
 
 JOIN_TYPES = ("cross", "inner", "left", "right", "full", "semi", "anti")
 
@@ -92,6 +92,35 @@ def theta_join(
     return left.join(checked_broadcast(right, broadcast_rows), cond, spark_how)
 
 
+def band_join(
+    left: DataFrame,
+    value_col: str,
+    bands: DataFrame,
+    lo_col: str = "lo_amt",
+    hi_col: str = "hi_amt",
+    broadcast_rows: int = 100_000,
+) -> DataFrame:
+    """Each left row joined to every band ``lo <= value < hi`` that holds its value; a NULL bound is open.
+
+    A band table of at most ``broadcast_rows`` rows is broadcast. A larger
+    one is joined on order buckets instead: every band is listed once per
+    bucket it spans (a bounded number, the buckets being a fixed rule over the
+    whole number line), every left row gets the bucket of its value, and the
+    range condition is checked within matching buckets. Left rows with a NULL
+    value match no band.
+    """
+    v, lo, hi = F.col(value_col), F.col(lo_col), F.col(hi_col)
+    cond = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v < hi))
+    if bands.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return left.join(F.broadcast(bands), cond, "inner")
+    top = SUB_STEPS * 64
+    first = F.when(lo.isNull(), F.lit(-top - 1)).otherwise(order_bucket(lo))
+    last = F.when(hi.isNull(), F.lit(top)).otherwise(order_bucket(hi))
+    spread = bands.withColumn("_bk", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    keyed = left.withColumn("_bk", order_bucket(v))
+    return keyed.join(spread, "_bk", "inner").where(cond).drop("_bk")
+
+
 def join_tables(
     left: DataFrame, right: DataFrame, condition: str | Column | None = None, how: str = "inner"
 ) -> DataFrame:

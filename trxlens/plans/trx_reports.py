@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trxlens.operators import transactions as trx
-from trxlens.operators.relational import checked_broadcast
+from trxlens.operators.quantiles import join_null_safe
+from trxlens.operators.relational import band_join, checked_broadcast
 from trxlens.sources.tables import read_table
 
 AS_OF = dt.date(2024, 6, 30)
@@ -202,13 +203,7 @@ def trx_amount_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total of the whole log per amount band, empty bands included."""
     bands = read_table(spark, data_dir, "amount_bands")
     log = _log(spark, data_dir).where(F.col("TRX_AMT").isNotNull()).select("TRX_AMT")
-    small = checked_broadcast(bands.select("band_id", "lo_amt", "hi_amt"), 100_000)
-    hit = log.join(
-        small,
-        (F.col("lo_amt").isNull() | (F.col("TRX_AMT") >= F.col("lo_amt")))
-        & (F.col("hi_amt").isNull() | (F.col("TRX_AMT") < F.col("hi_amt"))),
-        "inner",
-    )
+    hit = band_join(log, "TRX_AMT", bands.select("band_id", "lo_amt", "hi_amt"))
     per_band = hit.groupBy("band_id").agg(F.count(F.lit(1)).alias("trx_count"), F.sum("TRX_AMT").alias("amount_sum"))
     return bands.select("band_id", "band_name").join(per_band, "band_id", "left").select(
         "band_id",
@@ -231,6 +226,54 @@ def trx_unknown_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_client.join(accounts, "CLT_COD", "left_anti")
 
 
+def trx_client_daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Per client and active day of the window: transactions and total, for spotting bursts of activity."""
+    return _window(spark, data_dir, as_of, days).groupBy("CLT_COD", "trx_date").agg(
+        F.count(F.lit(1)).alias("trx_count"), F.coalesce(F.sum("TRX_AMT"), F.lit(0)).cast("long").alias("amount_sum")
+    )
+
+
+def trx_city_recent_median(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Exact median amount per canonical city over the window; city texts that match no city form the NULL group.
+
+    The window is reduced to (city text, amount, count) before the lookup, so
+    the city match runs on distinct texts and the medians on distinct amounts.
+    """
+    pairs = _window(spark, data_dir, as_of, days).groupBy("CTY_NAM", "TRX_AMT").agg(F.count(F.lit(1)).alias("_w"))
+    cities = read_table(spark, data_dir, "city_regions").select(
+        _city_key(F.col("city_name")).alias("_key"), "city_name"
+    )
+    matched = pairs.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
+        checked_broadcast(cities, 100_000), "_key", "left"
+    )
+    by_city = matched.groupBy("city_name", "TRX_AMT").agg(F.sum("_w").alias("_w"))
+    counts = by_city.groupBy("city_name").agg(F.sum("_w").cast("long").alias("trx_count"))
+    med = trx.grouped_percentiles(
+        by_city.where(F.col("TRX_AMT").isNotNull()), "city_name", "TRX_AMT", "_w", [("amount_median", "0.5")]
+    ).drop("n")
+    return join_null_safe(counts, med, ["city_name"], "left")
+
+
+def trx_refund_share(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Refunds (negative amounts) per client segment over the window: count, total and share of transactions.
+
+    The window is reduced to one row per client before the account lookup.
+    """
+    amt = F.col("TRX_AMT")
+    per_client = _window(spark, data_dir, as_of, days).groupBy("CLT_COD").agg(
+        F.count(F.lit(1)).alias("trx_count"),
+        F.count_if(amt < 0).alias("refund_count"),
+        F.sum(F.when(amt < 0, amt)).alias("refund_amount"),
+    )
+    accounts = read_table(spark, data_dir, "client_accounts").select("CLT_COD", F.lower("segment").alias("segment"))
+    by_segment = per_client.join(accounts, "CLT_COD", "left").groupBy("segment").agg(
+        F.sum("trx_count").cast("long").alias("trx_count"),
+        F.sum("refund_count").cast("long").alias("refund_count"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("long").alias("refund_amount"),
+    )
+    return by_segment.withColumn("refund_share", F.col("refund_count") / F.col("trx_count"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names, stating what each report returns; tests compare the
@@ -350,3 +393,17 @@ def command_dispatch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     from trxlens.sources.tables import table_path
 
     return dispatch(spark, ["select", "count", "from", table_path(data_dir, "trx_log"), "where", "7"], as_of)
+TRX_CLIENT_DAILY_ACTIVITY_SQL = _W + """
+SELECT CLT_COD, trx_date, count(*)::BIGINT AS trx_count, coalesce(sum(TRX_AMT), 0)::BIGINT AS amount_sum
+FROM w GROUP BY CLT_COD, trx_date"""
+TRX_CITY_RECENT_MEDIAN_SQL = _W + """
+SELECT c.city_name, count(*)::BIGINT AS trx_count, quantile_cont(w.TRX_AMT::DOUBLE, 0.5) AS amount_median
+FROM w LEFT JOIN city_regions c
+  ON lower(regexp_replace(w.CTY_NAM, '^\\s+|\\s+$', '', 'g')) = lower(c.city_name)
+GROUP BY c.city_name"""
+TRX_REFUND_SHARE_SQL = _W + """
+SELECT lower(a.segment) AS segment, count(*)::BIGINT AS trx_count,
+       count(*) FILTER (WHERE w.TRX_AMT < 0)::BIGINT AS refund_count,
+       coalesce(sum(w.TRX_AMT) FILTER (WHERE w.TRX_AMT < 0), 0)::BIGINT AS refund_amount,
+       (count(*) FILTER (WHERE w.TRX_AMT < 0))::DOUBLE / count(*) AS refund_share
+FROM w LEFT JOIN client_accounts a ON a.CLT_COD = w.CLT_COD GROUP BY lower(a.segment)"""
