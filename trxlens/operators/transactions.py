@@ -325,11 +325,20 @@ def window_sweep(
     if not lengths or lengths[0] < 1:
         raise ValueError("window lengths must be at least 1")
     as_of_d = _as_date(as_of)
-    rows = recent_window(df, as_of_d, lengths[-1], on_bad)
-    triples = rows.groupBy("trx_date", amount_col).agg(F.count(F.lit(1)).alias("_w"))
-    cutoffs = F.array(*[F.struct(F.lit(d).alias("d"), F.lit(cutoff_date(as_of_d, d)).alias("c")) for d in lengths])
+    if on_bad == "drop" and isinstance(df.schema["TRX_DAT"].dataType, T.StringType):
+        # Integer date keys order like dates: no DATE value is built per row.
+        widest = cutoff_date(as_of_d, lengths[-1])
+        rows = df.where(F.col("TRX_DAT") >= F.lit(year_floor_text(widest.year))).select(
+            date_key("TRX_DAT").alias("_day"), amount_col
+        ).where(F.col("_day") > F.lit(date_to_key(widest)))
+        bounds = [F.lit(date_to_key(cutoff_date(as_of_d, d))) for d in lengths]
+    else:
+        rows = recent_window(df, as_of_d, lengths[-1], on_bad).select(F.col("trx_date").alias("_day"), amount_col)
+        bounds = [F.lit(cutoff_date(as_of_d, d)) for d in lengths]
+    triples = rows.groupBy("_day", amount_col).agg(F.count(F.lit(1)).alias("_w"))
+    cutoffs = F.array(*[F.struct(F.lit(d).alias("d"), c.alias("c")) for d, c in zip(lengths, bounds)])
     fanned = triples.select(
-        F.explode(F.filter(cutoffs, lambda w: F.col("trx_date") > w["c"])).alias("_win"), amount_col, "_w"
+        F.explode(F.filter(cutoffs, lambda w: F.col("_day") > w["c"])).alias("_win"), amount_col, "_w"
     ).select(F.col("_win.d").cast("int").alias("days"), amount_col, "_w")
     per_len = cut_lineage(fanned.groupBy("days", amount_col).agg(F.sum("_w").alias("_w")))
     amt = F.col(amount_col)
