@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import re
+
 import pytest
 
 from tests.oracle import assert_same, duck
@@ -41,6 +44,9 @@ CASES = [
     (C.catalog_load_then_stats, C.CATALOG_LOAD_THEN_STATS_SQL),
     (C.catalog_table_select, C.CATALOG_TABLE_SELECT_SQL),
     (C.table_scan, C.TABLE_SCAN_SQL),
+    (C.catalog_load_json_table, C.CATALOG_LOAD_JSON_TABLE_SQL),
+    (FJ.json_scan, FJ.JSON_SCAN_SQL),
+    (FJ.trx_json_export_metrics, FJ.TRX_JSON_EXPORT_METRICS_SQL),
 ]
 
 
@@ -49,3 +55,29 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def _csv_rows_by_python(data_dir: str) -> list[tuple]:
+    """The CSV export parsed line by line with Python's csv module, as a brute-force statement of the rules."""
+    lines = duck(data_dir).execute("SELECT line FROM trx_csv_lines").fetchall()
+    out = []
+    for (line,) in lines:
+        if line == "":
+            continue
+        body = line[:-1] if line.endswith("\r") else line
+        cells = next(csv.reader([body]))
+        cells = (cells + [None] * 5)[:5]
+        cells = [c if c not in ("", None) else None for c in cells]
+        amount = cells[3]
+        value = int(amount) if amount is not None and re.fullmatch(r"[+-]?[0-9]+", amount) else None
+        if value is not None and not -(2**31) <= value < 2**31:
+            value = None
+        out.append((cells[0], cells[1], cells[2], value, cells[4]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_csv_table_load_matches_python_parse(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = [tuple(r) for r in C.catalog_load_csv_table(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(_csv_rows_by_python(data_dir), key=repr)

@@ -122,7 +122,9 @@ def dispatch(spark: SparkSession, words: Sequence[str], as_of: dt.date | None =
             raise ValueError(f"table aggregate must be one of {TABLE_AGGS}")
         return funcs[agg](df, column)
     if verb == "join" and len(words) >= 3:
-        left, right = spark.table(words[1]).alias(words[1]), spark.table(words[2]).alias(words[2])
+        # Each side is known in the condition by its table name without the database.
+        left = spark.table(words[1]).alias(words[1].split(".")[-1])
+        right = spark.table(words[2]).alias(words[2].split(".")[-1])
         options = dict(zip(words[3::2], words[4::2]))
         return rel.join_tables(left, right, options.get("exp"), options.get("type", "inner"))
     raise ValueError(f"unrecognised command: {' '.join(words)}")

@@ -92,3 +92,13 @@ SELECT count(*)::BIGINT AS row_count, sum(TRX_AMT)::BIGINT AS sum_value, avg(TRX
        max(TRX_AMT) AS max_value, min(TRX_AMT) AS min_value FROM t"""
 CATALOG_TABLE_SELECT_SQL = "SELECT CLT_COD, TRX_AMT, TRX_DAT FROM trx_log WHERE TRX_AMT >= 1000000"
 TABLE_SCAN_SQL = "SELECT * FROM client_accounts"
+CATALOG_LOAD_JSON_TABLE_SQL = """
+WITH l AS (SELECT trim(line, ' ' || chr(9) || chr(13) || chr(10) || chr(12) || chr(11)) AS t
+           FROM trx_json_lines WHERE NOT regexp_matches(line, '^\\s*$')),
+j AS (SELECT t::JSON AS j FROM l WHERE json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT CASE WHEN json_type(j, '$.CLT_COD') = 'VARCHAR' THEN j->>'$.CLT_COD' END AS CLT_COD,
+       CASE WHEN json_type(j, '$.CTY_NAM') = 'VARCHAR' THEN j->>'$.CTY_NAM' END AS CTY_NAM,
+       CASE WHEN json_type(j, '$.TRX_AMT') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.TRX_AMT' AS BIGINT) END AS TRX_AMT,
+       CASE WHEN json_type(j, '$.TRX_DAT') = 'VARCHAR' THEN j->>'$.TRX_DAT' END AS TRX_DAT,
+       CASE WHEN json_type(j, '$.TRX_TIM') = 'VARCHAR' THEN j->>'$.TRX_TIM' END AS TRX_TIM
+FROM j"""
