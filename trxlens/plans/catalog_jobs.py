@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trxlens.operators.transactions import TRX_DECLARED_DDL
+from trxlens.session import fresh_path
 from trxlens.sources import catalog
 from trxlens.sources.tables import read_table, table_path
 
@@ -39,7 +40,10 @@ def catalog_load_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     db = catalog.create_database(spark)
     name = f"{db}.trx_json_tab"
     catalog.create_file_table(spark, name, TRX_JSON_DDL, "json")
-    table, _ = catalog.load_json(spark, name, read_table(spark, data_dir, "trx_json_lines"), line_col="line")
+    lines = read_table(spark, data_dir, "trx_json_lines")
+    table, unreadable = catalog.load_json(spark, name, lines, line_col="line", keep=("line_id",))
+    # The lines that are not one JSON object are reported in a table of their own.
+    unreadable.write.mode("errorifexists").parquet(fresh_path(spark, "quarantine-json-table"))
     return table
 
 

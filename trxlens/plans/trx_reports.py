@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trxlens.operators import transactions as trx
 from trxlens.operators.quantiles import join_null_safe
 from trxlens.operators.relational import band_join, checked_broadcast
+from trxlens.session import fresh_path
 from trxlens.sources.tables import read_table
 
 AS_OF = dt.date(2024, 6, 30)
@@ -147,8 +148,14 @@ def trx_client_recent_stats(spark: SparkSession, data_dir: str, as_of=AS_OF, day
 
 
 def trx_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions whose date or time text cannot be read, with flags saying which."""
-    return trx.bad_rows(_log(spark, data_dir))
+    """Transactions whose date or time text cannot be read, with flags saying which.
+
+    The rows are written to a quarantine table in the shared folder and the
+    report is read back from it.
+    """
+    path = fresh_path(spark, "quarantine-trx")
+    trx.bad_rows(_log(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def trx_region_recent_amount(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
