@@ -21,8 +21,10 @@ _FLOAT_VARIANT_TYPES = _INTEGRAL_VARIANT_TYPES + ("DOUBLE", "FLOAT")
 def parse_object(line: str | Column) -> Column:
     """VARIANT of ``line`` when, apart from surrounding white space, it is one JSON object; else NULL."""
     text = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(F.trim(text, F.lit(" \t\r\n\f\u000b")))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    trimmed = F.trim(text, F.lit(" \t\r\n\f\u000b"))
+    # Valid JSON text that opens with a brace is an object: a character test
+    # instead of describing the whole parsed value.
+    return F.when(trimmed.startswith("{"), F.try_parse_json(trimmed))
 
 
 def _path(name: str) -> str:
