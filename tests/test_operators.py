@@ -268,3 +268,16 @@ def test_band_join_broadcast_and_bucketed(spark, limit):
     expected = [(-(2**62), 1), (-7, 1), (0, 2), (1, 3), (999, 3), (1000, 4), (2**40 - 1, 4), (2**40, 5), (2**62, 5),
                 (123456789, 4)]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
+def test_salted_joins_match_plain_joins(spark, how):
+    # Made-up keys: one key holds most rows, with repeats, NULL keys on both sides and unmatched keys.
+    left = spark.createDataFrame(
+        [("hot", i % 5) for i in range(400)] + [("a", 1), ("a", 1), ("b", 2), (None, 3), ("z", 9)], "k string, v int"
+    )
+    right = spark.createDataFrame([("hot", "H"), ("a", "A1"), ("a", "A2"), ("c", "C"), (None, "N")], "rk string, w string")
+    plain = rel.equi_join(left, right, "k", "rk", how)
+    salted = rel.equi_join(left, right, "k", "rk", how, hot_key_support=0.2, salts=7)
+    assert "hot" in rel.hot_keys(left, "k", 0.2)
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)

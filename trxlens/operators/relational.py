@@ -2,9 +2,10 @@
 
 Joins keep Spark's semantics (duplicate keys multiply, NULL keys never match)
 but are arranged so that a key holding a third of the left side cannot pin
-one task: inner, left, semi and anti joins leave the split of hot partitions
-to adaptive execution, which can split the left side of those joins; right
-and full outer joins, where it cannot, are rewritten as a left-side join plus
+one task: hot keys found in one pass are salted (their left rows spread over
+many tasks, their right rows copied), adaptive execution splits what remains
+skewed on the left side of inner, left, semi and anti joins, and right and
+full outer joins, where it could not, are rewritten as a left-side join plus
 the right rows whose key never occurs on the left. Broadcasts happen only
 behind a size check.
 """
@@ -40,6 +41,26 @@ def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.crossJoin(right)
 
 
+def hot_keys(df: DataFrame, key: str, support: float) -> list:
+    """Key values that may hold more than ``support`` of the rows (one pass, at most ``1 / support`` values).
+
+    ``DataFrame.stat.freqItems`` may report a few keys below the threshold;
+    they are only salted without need.
+    """
+    found = df.stat.freqItems([key], support).first()[0]
+    return [k for k in found if k is not None]
+
+
+def _salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: list, salts: int):
+    """Spread each hot key's left rows over ``salts`` sub-keys and copy its right rows to every sub-key."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    left_salt = F.when(F.col(left_key).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+    right_salt = F.when(
+        F.col(right_key).isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    return left.withColumn("_salt", left_salt.cast("long")), right.withColumn("_salt", F.explode(right_salt))
+
+
 def equi_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,30 +68,47 @@ def equi_join(
     right_key: str,
     how: str = "inner",
     right_key_alias: str | None = None,
+    hot_key_support: float | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join on ``left_key = right_key``; the right key may be renamed to keep both.
 
     ``how`` is one of inner, left, right, full, semi, anti. Semi and anti
     joins return only the left columns. Outer joins keep unmatched rows of the
     preserved side once each, with NULLs on the other side.
+
+    With ``hot_key_support``, left keys holding more than that share of the
+    rows are salted: their rows spread over ``salts`` tasks (by default the
+    shuffle partition count) and only their right rows are copied, so one
+    client holding a third of the log never lands in one task.
     """
     if how not in JOIN_TYPES or how == "cross":
         raise ValueError(f"unsupported equi-join type {how!r}")
+    hot = hot_keys(left, left_key, hot_key_support) if hot_key_support else []
+    n_salts = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def join(lft: DataFrame, rgt: DataFrame, lkey: str, rkey: str, spark_how: str) -> DataFrame:
+        if not hot:
+            return lft.join(rgt, lft[lkey] == rgt[rkey], spark_how)
+        ls, rs = _salted(lft, rgt, lkey, rkey, hot, n_salts)
+        return ls.join(rs, (ls[lkey] == rs[rkey]) & (ls["_salt"] == rs["_salt"]), spark_how).drop(ls["_salt"]).drop(
+            rs["_salt"]
+        )
+
     if how in ("semi", "anti"):
         r = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull())
         # Only the presence of a key matters: reduce the right side to its distinct keys first.
         r = r.distinct()
-        return left.join(r, left[left_key] == r["_rk"], "left_" + how).select(*left.columns)
+        return join(left, r, left_key, "_rk", "left_" + how).select(*left.columns)
 
     rkey = right_key_alias or right_key
     r = right.withColumnRenamed(right_key, rkey) if rkey != right_key else right
-    cond = left[left_key] == r[rkey]
     if how in ("inner", "left"):
-        return left.join(r, cond, how)
+        return join(left, r, left_key, rkey, how)
 
     # right / full: the matched (or left-preserving) part plus the right rows
     # whose key never occurs on the left, found against the distinct left keys.
-    matched = left.join(r, cond, "inner" if how == "right" else "left")
+    matched = join(left, r, left_key, rkey, "inner" if how == "right" else "left")
     left_keys = left.select(F.col(left_key).alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
     right_only = r.join(left_keys, r[rkey] == left_keys["_lk"], "left_anti")
     filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]

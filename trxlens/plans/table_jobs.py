@@ -96,8 +96,20 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "client_accounts")
 
 
+# Clients holding more than this share of the log are salted in account joins.
+HOT_CLIENT_SHARE = 0.01
+
+
 def _account_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    return rel.equi_join(_log(spark, data_dir), _accounts(spark, data_dir), "CLT_COD", "CLT_COD", how, "acct_CLT_COD")
+    return rel.equi_join(
+        _log(spark, data_dir),
+        _accounts(spark, data_dir),
+        "CLT_COD",
+        "CLT_COD",
+        how,
+        "acct_CLT_COD",
+        hot_key_support=HOT_CLIENT_SHARE,
+    )
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
