@@ -281,3 +281,23 @@ def test_salted_joins_match_plain_joins(spark, how):
     salted = rel.equi_join(left, right, "k", "rk", how, hot_key_support=0.2, salts=7)
     assert "hot" in rel.hot_keys(left, "k", 0.2)
     assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_linear_quantiles_of_doubles_match_numpy(spark):
+    rng = random.Random(11)
+    # Made-up floating values crowded into a narrow range, plus wide outliers and repeats.
+    values = [1.0 + rng.random() * 1e-6 for _ in range(2000)] + [rng.uniform(-1e9, 1e9) for _ in range(50)] + [2.5] * 300
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ps = ["0", "0.01", "0.5", "0.77", "0.99", "1"]
+    specs = [QuantileSpec(f"p{i}", Decimal(p), "linear") for i, p in enumerate(ps)]
+    row = exact_quantiles(df, "x", specs, buckets=16).first()
+    for i, p in enumerate(ps):
+        assert row[f"p{i}"] == pytest.approx(np.quantile(np.array(values), float(p)), rel=1e-12)
+
+
+def test_sort_column_with_a_value_repeated_past_a_chunk(spark):
+    values = [7] * 10000 + [None] * 5000 + [3, 9, 9]
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    rows = rel.sort_column(df, "x").collect()
+    got = sorted((r["pos"], r["x"]) for r in rows)
+    assert got == list(enumerate([None] * 5000 + [3] + [7] * 10000 + [9, 9], start=1))
