@@ -69,6 +69,7 @@ def test_quoted_csv_and_table(spark):
 
 
 def test_declared_csv_quarantine(spark):
+    # Made-up export lines: a CRLF line, a plus sign, a quoted comma, an empty field, the 32-bit minimum.
     lines = spark.createDataFrame(
         [
             (1, "2024-01-01,10:00:00,c1,12,North"),
@@ -166,3 +167,48 @@ def test_streams_resume_without_double_counting(spark):
     assert tuple(S.read_recent_metrics(spark, metrics).first()) == (3, 27)
     got = sorted((r[0].isoformat(), r[1], r[2]) for r in S.read_daily_totals(spark, days).collect())
     assert got == [("2024-01-02", 1, 0), ("2024-01-29", 2, 20), ("2024-01-30", 1, 7)]
+
+
+def test_more_streams_resume(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-stream-")
+    logs, lines_in = os.path.join(root, "log"), os.path.join(root, "lines")
+    ts1, ts2 = dt.datetime(2024, 1, 30, 9), dt.datetime(2024, 1, 30, 18)
+    # Made-up arrivals in two waves; the hot client appears in both.
+    wave1 = [("c1", "A", 10, "2024-01-29", "10:00:00", ts1), ("c1", "A", None, "2024-01-29", "23:00:00", ts1)]
+    wave2 = [("c1", "A", 5, "2024-01-30", "10:30:00", ts2), ("c2", "B", 7, "2024-01-30", "bad", ts2)]
+    line_waves = [[(1, '{"CLT_COD": "c1", "TRX_AMT": 3}'), (2, "[1]"), (3, "  ")], [(4, '{"CLT_COD": "c2"}'), (5, "{")]]
+    totals, slots = os.path.join(root, "totals"), os.path.join(root, "slots")
+    table, quarantine = os.path.join(root, "ingested"), os.path.join(root, "quarantine")
+    for wave, line_wave in zip((wave1, wave2), line_waves):
+        _land(spark, wave, logs)
+        spark.createDataFrame(line_wave, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(lines_in)
+        for _ in range(2):  # a restart with nothing new changes nothing
+            S.run_until_caught_up(S.client_running_totals(S.arriving_log(spark, logs), os.path.join(root, "cp1"), totals))
+            S.run_until_caught_up(
+                S.slot_counts(S.arriving_log(spark, logs), "2024-01-30", 7, os.path.join(root, "cp2"), slots)
+            )
+            S.run_until_caught_up(
+                S.json_ingest(S.arriving_lines(spark, lines_in), os.path.join(root, "cp3"), table, quarantine)
+            )
+    got = sorted(tuple(r) for r in S.read_client_totals(spark, totals).collect())
+    assert got == [("c1", 3, 15, ts2), ("c2", 1, 7, ts2)]
+    counts = {r["slot"]: r["trx_count"] for r in S.read_slot_counts(spark, slots).collect()}
+    assert len(counts) == 12 and counts[5] == 2 and counts[11] == 1 and sum(counts.values()) == 3
+    ingested = sorted((r["line_id"], r["CLT_COD"], r["TRX_AMT"]) for r in S.read_ingested(spark, table).collect())
+    assert ingested == [(1, "c1", 3), (4, "c2", None)]
+    assert sorted(r["line_id"] for r in spark.read.parquet(quarantine).collect()) == [2, 5]
+
+
+def test_incremental_text_load_resumes(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-load-")
+    source = os.path.join(root, "in")
+    db = catalog.create_database(spark, "test")
+    name = f"{db}.t"
+    catalog.create_table(spark, name, "a INT, b STRING")
+    waves = [["1\x01a", "2\x01b"], ["2\x01b", "x\x01\\N"]]
+    for wave in waves:
+        lines_df(spark, wave).coalesce(1).write.mode("append").text(source)
+        for _ in range(2):  # a restart with nothing new appends nothing
+            S.run_until_caught_up(S.incremental_text_load(spark, source, name, os.path.join(root, "cp")))
+    got = sorted(map(tuple, catalog.table_scan(spark, name).collect()), key=repr)
+    assert got == sorted([(1, "a"), (2, "b"), (2, "b"), (None, None)], key=repr)
