@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from trxlens.operators.quantiles import SUB_STEPS, order_bucket, rank_intervals
 
@@ -256,13 +255,18 @@ def sort_column(df: DataFrame, column: str) -> DataFrame:
     return null_rows.unionByName(value_rows)
 
 
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] = ()) -> DataFrame:
-    """At most ``n`` rows in a stated order, numbered ``row_no`` 1..n.
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
+    """At most ``n`` rows in a stated order (columns ascending, NULLs first), numbered ``row_no`` 1..n.
 
     Spark plans ``orderBy().limit()`` as a top-k per task followed by a merge
-    of ``n`` rows per task, never a full sort.
+    of ``n`` rows per task, never a full sort. The (at most ``n``) kept rows
+    are numbered by sorting them as one bounded array.
     """
-    keys = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in order_by]
-    top = df.orderBy(*keys).limit(n) if keys else df.limit(n)
-    w = Window.orderBy(*keys) if keys else Window.orderBy(F.monotonically_increasing_id())
-    return top.select(F.row_number().over(w).cast("int").alias("row_no"), *df.columns)
+    keys = list(order_by)
+    rest = [c for c in df.columns if c not in keys]
+    top = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n) if keys else df.limit(n)
+    packed = top.agg(F.sort_array(F.collect_list(F.struct(*keys, *rest))).alias("_rows"))
+    numbered = packed.select(F.posexplode("_rows").alias("_pos", "_row"))
+    return numbered.select(
+        (F.col("_pos") + 1).cast("int").alias("row_no"), *[F.col("_row")[c].alias(c) for c in df.columns]
+    )
