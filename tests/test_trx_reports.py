@@ -36,6 +36,8 @@ CASES = [
     (R.trx_client_daily_activity, R.TRX_CLIENT_DAILY_ACTIVITY_SQL),
     (R.trx_city_recent_median, R.TRX_CITY_RECENT_MEDIAN_SQL),
     (R.trx_refund_share, R.TRX_REFUND_SHARE_SQL),
+    (R.trx_band_daily_counts, R.TRX_BAND_DAILY_COUNTS_SQL),
+    (R.trx_client_slot_shift, R.TRX_CLIENT_SLOT_SHIFT_SQL),
 ]
 
 

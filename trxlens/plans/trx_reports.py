@@ -281,6 +281,39 @@ def trx_refund_share(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int
     return by_segment.withColumn("refund_share", F.col("refund_count") / F.col("trx_count"))
 
 
+def trx_band_daily_counts(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Per amount band and active day of the window: count and total, to watch the mix of payment sizes."""
+    window_rows = _window(spark, data_dir, as_of, days).select("trx_date", "TRX_AMT")
+    bands = read_table(spark, data_dir, "amount_bands").select("band_id", "band_name", "lo_amt", "hi_amt")
+    hit = band_join(window_rows, "TRX_AMT", bands)
+    return hit.groupBy("band_id", "band_name", "trx_date").agg(
+        F.count(F.lit(1)).alias("trx_count"), F.sum("TRX_AMT").cast("long").alias("amount_sum")
+    )
+
+
+def trx_client_slot_shift(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Per client, its busiest two-hour slot in the window and in the window of equal length before it.
+
+    The current window has no upper bound (future-dated rows count); the
+    previous one covers the ``days`` days before it. One read of the log
+    covers both; each client's slot counts are aggregated once per window.
+    A client absent from a window has a NULL slot there; ``shifted`` says
+    whether both slots exist and differ.
+    """
+    as_of_d = trx._as_date(as_of)
+    rows = trx.with_slot(_window(spark, data_dir, as_of_d, 2 * days), on_bad="drop")
+    current = F.col("trx_date") > F.lit(trx.cutoff_date(as_of_d, days))
+    tagged = rows.withColumn("_cur", current)
+    top = trx.top_slots_by(tagged, ["CLT_COD", "_cur"], 1)
+    per_client = top.groupBy("CLT_COD").agg(
+        F.max(F.when(F.col("_cur"), F.col("slot"))).alias("current_slot"),
+        F.max(F.when(~F.col("_cur"), F.col("slot"))).alias("previous_slot"),
+    )
+    return per_client.withColumn(
+        "shifted", F.coalesce(F.col("current_slot") != F.col("previous_slot"), F.lit(False))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names, stating what each report returns; tests compare the
@@ -414,3 +447,18 @@ SELECT lower(a.segment) AS segment, count(*)::BIGINT AS trx_count,
        coalesce(sum(w.TRX_AMT) FILTER (WHERE w.TRX_AMT < 0), 0)::BIGINT AS refund_amount,
        (count(*) FILTER (WHERE w.TRX_AMT < 0))::DOUBLE / count(*) AS refund_share
 FROM w LEFT JOIN client_accounts a ON a.CLT_COD = w.CLT_COD GROUP BY lower(a.segment)"""
+TRX_BAND_DAILY_COUNTS_SQL = _W + """
+SELECT b.band_id, b.band_name, w.trx_date, count(*)::BIGINT AS trx_count, sum(w.TRX_AMT)::BIGINT AS amount_sum
+FROM w JOIN amount_bands b
+  ON (b.lo_amt IS NULL OR w.TRX_AMT >= b.lo_amt) AND (b.hi_amt IS NULL OR w.TRX_AMT < b.hi_amt)
+GROUP BY b.band_id, b.band_name, w.trx_date"""
+TRX_CLIENT_SLOT_SHIFT_SQL = f"""
+WITH p AS ({TRX_PARSED_VIEW_SQL}),
+s AS (SELECT CLT_COD, trx_date > DATE '2024-06-23' AS cur, trx_hour // 2 AS slot FROM p
+      WHERE trx_date > DATE '2024-06-16' AND trx_hour IS NOT NULL),
+c AS (SELECT CLT_COD, cur, slot, count(*) AS n FROM s GROUP BY CLT_COD, cur, slot),
+b AS (SELECT CLT_COD, cur, slot FROM (
+        SELECT *, row_number() OVER (PARTITION BY CLT_COD, cur ORDER BY n DESC, slot) AS r FROM c) WHERE r = 1)
+SELECT CLT_COD, max(CASE WHEN cur THEN slot END)::INT AS current_slot, max(CASE WHEN NOT cur THEN slot END)::INT AS previous_slot,
+       coalesce(max(CASE WHEN cur THEN slot END) <> max(CASE WHEN NOT cur THEN slot END), false) AS shifted
+FROM b GROUP BY CLT_COD"""
