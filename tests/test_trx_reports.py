@@ -38,6 +38,8 @@ CASES = [
     (R.trx_refund_share, R.TRX_REFUND_SHARE_SQL),
     (R.trx_band_daily_counts, R.TRX_BAND_DAILY_COUNTS_SQL),
     (R.trx_client_slot_shift, R.TRX_CLIENT_SLOT_SHIFT_SQL),
+    (R.trx_client_dormancy, R.TRX_CLIENT_DORMANCY_SQL),
+    (R.trx_city_spelling_report, R.TRX_CITY_SPELLING_REPORT_SQL),
 ]
 
 

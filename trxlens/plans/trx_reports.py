@@ -314,6 +314,42 @@ def trx_client_slot_shift(spark: SparkSession, data_dir: str, as_of=AS_OF, days:
     )
 
 
+def trx_client_dormancy(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Account holders with no transaction dated in the last ``days`` days: last date and gap in days.
+
+    The log is reduced to one row per client (its latest readable date)
+    before it meets the accounts; clients who never traded have NULLs.
+    """
+    as_of_d = trx._as_date(as_of)
+    last = trx.normalize_date(_log(spark, data_dir), on_bad="drop").groupBy("CLT_COD").agg(
+        F.max("trx_date").alias("last_trx_date")
+    )
+    accounts = read_table(spark, data_dir, "client_accounts").select("CLT_COD")
+    joined = accounts.join(last, "CLT_COD", "left")
+    dormant = joined.where(
+        F.col("last_trx_date").isNull() | (F.col("last_trx_date") <= F.lit(trx.cutoff_date(as_of_d, days)))
+    )
+    return dormant.select(
+        "CLT_COD", "last_trx_date", F.datediff(F.lit(as_of_d), F.col("last_trx_date")).alias("gap_days")
+    )
+
+
+def trx_city_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical city, every spelling of it found in the log with its count, for cleaning the city field.
+
+    The log is reduced to one row per distinct city text first; texts that
+    match no city appear under a NULL city.
+    """
+    spellings = _log(spark, data_dir).groupBy("CTY_NAM").agg(F.count(F.lit(1)).alias("trx_count"))
+    cities = read_table(spark, data_dir, "city_regions").select(
+        _city_key(F.col("city_name")).alias("_key"), "city_name"
+    )
+    matched = spellings.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
+        checked_broadcast(cities, 100_000), "_key", "left"
+    )
+    return matched.select("city_name", F.col("CTY_NAM").alias("spelling"), F.col("trx_count").cast("long"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names, stating what each report returns; tests compare the
@@ -462,3 +498,13 @@ b AS (SELECT CLT_COD, cur, slot FROM (
 SELECT CLT_COD, max(CASE WHEN cur THEN slot END)::INT AS current_slot, max(CASE WHEN NOT cur THEN slot END)::INT AS previous_slot,
        coalesce(max(CASE WHEN cur THEN slot END) <> max(CASE WHEN NOT cur THEN slot END), false) AS shifted
 FROM b GROUP BY CLT_COD"""
+TRX_CLIENT_DORMANCY_SQL = f"""
+WITH p AS ({TRX_PARSED_VIEW_SQL}),
+last AS (SELECT CLT_COD, max(trx_date) AS last_trx_date FROM p WHERE trx_date IS NOT NULL GROUP BY CLT_COD)
+SELECT a.CLT_COD, last.last_trx_date, date_diff('day', last.last_trx_date, DATE '2024-06-30')::INT AS gap_days
+FROM client_accounts a LEFT JOIN last ON last.CLT_COD = a.CLT_COD
+WHERE last.last_trx_date IS NULL OR last.last_trx_date <= DATE '2024-05-31'"""
+TRX_CITY_SPELLING_REPORT_SQL = """
+WITH s AS (SELECT CTY_NAM, count(*) AS n FROM trx_log GROUP BY CTY_NAM)
+SELECT c.city_name, s.CTY_NAM AS spelling, s.n::BIGINT AS trx_count
+FROM s LEFT JOIN city_regions c ON lower(regexp_replace(s.CTY_NAM, '^\\s+|\\s+$', '', 'g')) = lower(c.city_name)"""
