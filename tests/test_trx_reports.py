@@ -40,6 +40,8 @@ CASES = [
     (R.trx_client_slot_shift, R.TRX_CLIENT_SLOT_SHIFT_SQL),
     (R.trx_client_dormancy, R.TRX_CLIENT_DORMANCY_SQL),
     (R.trx_city_spelling_report, R.TRX_CITY_SPELLING_REPORT_SQL),
+    (R.trx_client_velocity, R.TRX_CLIENT_VELOCITY_SQL),
+    (R.trx_duplicate_candidates, R.TRX_DUPLICATE_CANDIDATES_SQL),
 ]
 
 

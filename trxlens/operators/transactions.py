@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -399,3 +399,30 @@ def bad_rows(df: DataFrame, date_col: str = "TRX_DAT", time_col: str = "TRX_TIM"
         time_key(time_col).isNull().alias("bad_time"),
     )
     return flagged.where(F.col("bad_date") | F.col("bad_time"))
+
+
+def event_seconds(df: DataFrame, date_col: str = "TRX_DAT", time_col: str = "TRX_TIM") -> Column:
+    """Seconds since the epoch of a row's transaction date and time of day (NULL when either is unreadable)."""
+    day = _date_of(df, date_col)
+    _, key = _hour_and_key(df, time_col)
+    seconds_of_day = (key / 10000).cast("int") * 3600 + ((key / 100).cast("int") % 100) * 60 + key % 100
+    return F.unix_date(day).cast("long") * 86400 + seconds_of_day.cast("long")
+
+
+def max_in_sliding_window(rows: DataFrame, key: str, seconds_col: str, width: int) -> DataFrame:
+    """Per key, the largest number of rows within any ``width``-second span ``[t, t + width)``.
+
+    A span starting at a row's time reaches at most into the next slice of
+    ``width`` seconds, so rows are grouped by (key, slice) and every slice
+    also receives the rows of the slice after it as look-ahead. Each window
+    task then holds at most two slices of one key: a key holding a third of
+    all rows is spread over all of its slices instead of one task.
+    """
+    t = F.col(seconds_col)
+    slice_id = F.floor(t / F.lit(width)).cast("long")
+    own = rows.select(key, t.alias("_t"), slice_id.alias("_s"), F.lit(True).alias("_start"))
+    ahead = rows.select(key, t.alias("_t"), (slice_id - 1).alias("_s"), F.lit(False).alias("_start"))
+    both = own.unionByName(ahead)
+    span = Window.partitionBy(key, "_s").orderBy("_t").rangeBetween(0, width - 1)
+    counted = both.withColumn("_n", F.count(F.lit(1)).over(span)).where(F.col("_start"))
+    return counted.groupBy(key).agg(F.max("_n").alias("max_in_window"))

@@ -350,6 +350,34 @@ def trx_city_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("city_name", F.col("CTY_NAM").alias("spelling"), F.col("trx_count").cast("long"))
 
 
+def trx_client_velocity(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Per client, the most transactions within any one hour of the window, for spotting card testing.
+
+    Rows need a readable date and time. The sliding count runs per (client,
+    hour) with the next hour as look-ahead, so the busiest client is spread
+    over all of its hours.
+    """
+    window_rows = _window(spark, data_dir, as_of, days)
+    timed = window_rows.select("CLT_COD", trx.event_seconds(window_rows).alias("_sec")).where(
+        F.col("_sec").isNotNull()
+    )
+    return trx.max_in_sliding_window(timed, "CLT_COD", "_sec", 3600)
+
+
+def trx_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of log rows alike in all five fields: how many, and how far apart they arrived.
+
+    Rows alike in every field may be genuine repeats or re-sent copies; a
+    wide arrival spread points to a re-send. NULL fields group together.
+    """
+    fields = ["CLT_COD", "CTY_NAM", "TRX_AMT", "TRX_DAT", "TRX_TIM"]
+    groups = _log(spark, data_dir).groupBy(*fields).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("recv_ts").alias("first_recv"), F.max("recv_ts").alias("last_recv")
+    )
+    spread = F.timestamp_diff("MICROSECOND", F.col("first_recv"), F.col("last_recv")) / F.lit(1_000_000.0)
+    return groups.where(F.col("copies") > 1).withColumn("spread_seconds", spread)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names, stating what each report returns; tests compare the
@@ -508,3 +536,15 @@ TRX_CITY_SPELLING_REPORT_SQL = """
 WITH s AS (SELECT CTY_NAM, count(*) AS n FROM trx_log GROUP BY CTY_NAM)
 SELECT c.city_name, s.CTY_NAM AS spelling, s.n::BIGINT AS trx_count
 FROM s LEFT JOIN city_regions c ON lower(regexp_replace(s.CTY_NAM, '^\\s+|\\s+$', '', 'g')) = lower(c.city_name)"""
+TRX_CLIENT_VELOCITY_SQL = f"""
+WITH p AS ({TRX_PARSED_VIEW_SQL}),
+t AS (SELECT CLT_COD, epoch(trx_date::TIMESTAMP)::BIGINT + (time_key // 10000) * 3600 + ((time_key // 100) % 100) * 60
+             + time_key % 100 AS sec
+      FROM p WHERE trx_date > DATE '2024-06-23' AND time_key IS NOT NULL),
+c AS (SELECT CLT_COD, count(*) OVER (PARTITION BY CLT_COD ORDER BY sec RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS n
+      FROM t)
+SELECT CLT_COD, max(n)::BIGINT AS max_in_window FROM c GROUP BY CLT_COD"""
+TRX_DUPLICATE_CANDIDATES_SQL = """
+SELECT CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM, count(*)::BIGINT AS copies, min(recv_ts) AS first_recv,
+       max(recv_ts) AS last_recv, (epoch_us(max(recv_ts)) - epoch_us(min(recv_ts))) / 1000000.0 AS spread_seconds
+FROM trx_log GROUP BY CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM HAVING count(*) > 1"""
