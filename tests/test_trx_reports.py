@@ -50,3 +50,24 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_approximate_quantiles_keep_their_rank_error(spark, request, folder):
+    from trxlens.plans import table_jobs as TJ
+
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    checks = [
+        (R.trx_recent_amount_median_approx(spark, data_dir).first()[0], 0.5,
+         R._W + " SELECT TRX_AMT AS x FROM w WHERE TRX_AMT IS NOT NULL"),
+        (TJ.table_percentile_approx(spark, data_dir).first()[0], 0.9,
+         "SELECT TRX_AMT AS x FROM trx_log WHERE TRX_AMT IS NOT NULL"),
+    ]
+    for value, p, values_sql in checks:
+        n, below, at, present = con.execute(
+            f"SELECT count(*), count(*) FILTER (WHERE x < {value}), count(*) FILTER (WHERE x <= {value}), "
+            f"count(*) FILTER (WHERE x = {value}) FROM ({values_sql})"
+        ).fetchone()
+        assert present > 0
+        assert below <= p * n + 0.01 * n and at >= p * n - 0.01 * n
