@@ -8,8 +8,9 @@ empty string, never NULL, and cells beyond the header are dropped.
 Exports differ in width and layout, so the results are in long form, one row
 per (sheet, data line, column): ``sheet_id, line_no, col_pos, col_name,
 value``. Header rows are joined to their data lines by sheet; a sheet that
-holds a third of all lines is a skewed join key on the data side, which
-adaptive execution splits.
+holds a third of all lines is a skewed join key on the data side, so such
+sheets are found in one pass and salted (see
+:func:`trxlens.operators.relational.equi_join`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trxlens.operators.relational import equi_join
+
+# Exports holding more than this share of all data lines are salted when lines meet their header.
+HOT_SHEET_SHARE = 0.01
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("sheet_id", F.split("line", ",", -1).alias("_names"))
@@ -31,9 +37,14 @@ def _data(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(data: DataFrame, per_sheet: DataFrame) -> DataFrame:
+    """Data lines joined to their sheet's row; the lines of a very large export are spread over many tasks."""
+    return equi_join(data, per_sheet, "sheet_id", "sheet_id", "inner", "_hs", hot_key_support=HOT_SHEET_SHARE).drop("_hs")
+
+
 def sheet_cells(lines: DataFrame) -> DataFrame:
     """Every cell of every data line under its header column, in long form."""
-    joined = _data(lines).join(_headers(lines), "sheet_id", "inner")
+    joined = _with_header(_data(lines), _headers(lines))
     exploded = joined.select("sheet_id", "line_no", "_cells", F.posexplode("_names").alias("_p", "col_name"))
     return exploded.select(
         "sheet_id",
@@ -61,7 +72,7 @@ def sheet_select(lines: DataFrame, requested: Sequence[str]) -> DataFrame:
     picks = header_matches(lines, requested).groupBy("sheet_id").agg(
         F.collect_list(F.struct("col_pos", "col_name")).alias("_picks")
     )
-    joined = _data(lines).join(picks, "sheet_id", "inner")
+    joined = _with_header(_data(lines), picks)
     exploded = joined.select("sheet_id", "line_no", "_cells", F.explode("_picks").alias("_k"))
     return exploded.select(
         "sheet_id",
