@@ -313,7 +313,12 @@ def recent_summary(
 
 
 def window_sweep(
-    df: DataFrame, as_of: dt.date | str, lengths: Sequence[int], amount_col: str = "TRX_AMT", on_bad: str = "drop"
+    df: DataFrame,
+    as_of: dt.date | str,
+    lengths: Sequence[int],
+    amount_col: str = "TRX_AMT",
+    on_bad: str = "drop",
+    date_col: str = "TRX_DAT",
 ) -> DataFrame:
     """Recent-window metrics for several window lengths, one row per length, from one read.
 
@@ -325,15 +330,17 @@ def window_sweep(
     if not lengths or lengths[0] < 1:
         raise ValueError("window lengths must be at least 1")
     as_of_d = _as_date(as_of)
-    if on_bad == "drop" and isinstance(df.schema["TRX_DAT"].dataType, T.StringType):
+    if on_bad == "drop" and isinstance(df.schema[date_col].dataType, T.StringType):
         # Integer date keys order like dates: no DATE value is built per row.
         widest = cutoff_date(as_of_d, lengths[-1])
-        rows = df.where(F.col("TRX_DAT") >= F.lit(year_floor_text(widest.year))).select(
-            date_key("TRX_DAT").alias("_day"), amount_col
+        rows = df.where(F.col(date_col) >= F.lit(year_floor_text(widest.year))).select(
+            date_key(date_col).alias("_day"), amount_col
         ).where(F.col("_day") > F.lit(date_to_key(widest)))
         bounds = [F.lit(date_to_key(cutoff_date(as_of_d, d))) for d in lengths]
     else:
-        rows = recent_window(df, as_of_d, lengths[-1], on_bad).select(F.col("trx_date").alias("_day"), amount_col)
+        rows = recent_window(df, as_of_d, lengths[-1], on_bad, date_col).select(
+            F.col("trx_date").alias("_day"), amount_col
+        )
         bounds = [F.lit(cutoff_date(as_of_d, d)) for d in lengths]
     triples = rows.groupBy("_day", amount_col).agg(F.count(F.lit(1)).alias("_w"))
     cutoffs = F.array(*[F.struct(F.lit(d).alias("d"), c.alias("c")) for d, c in zip(lengths, bounds)])
