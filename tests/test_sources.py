@@ -212,3 +212,17 @@ def test_incremental_text_load_resumes(spark):
             S.run_until_caught_up(S.incremental_text_load(spark, source, name, os.path.join(root, "cp")))
     got = sorted(map(tuple, catalog.table_scan(spark, name).collect()), key=repr)
     assert got == sorted([(1, "a"), (2, "b"), (2, "b"), (None, None)], key=repr)
+
+
+def test_register_table_is_idempotent_and_strict(spark, sf001):
+    from trxlens.sources.tables import table_path
+
+    db = catalog.create_database(spark, "test")
+    name = f"{db}.accounts"
+    first = catalog.register_table(spark, name, table_path(sf001, "client_accounts"))
+    again = catalog.register_table(spark, name, table_path(sf001, "client_accounts"))
+    assert first.count() == again.count() > 0
+    with pytest.raises(ValueError):
+        catalog.register_table(spark, name, table_path(sf001, "city_regions"))
+    with pytest.raises(Exception):
+        catalog.table_scan(spark, f"{db}.no_such_table").count()

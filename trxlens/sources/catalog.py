@@ -44,9 +44,23 @@ def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = "parquet",
     return spark.table(name)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    return next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Name existing files as catalog table ``name`` (an external table; the files stay where they are)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} USING {fmt} LOCATION '{path}'")
+    """Name existing files as catalog table ``name`` (an external table; the files stay where they are).
+
+    Registering the same files again is a no-op; a table of that name over
+    other files is an error rather than a silent mix-up.
+    """
+    if spark.catalog.tableExists(name):
+        where = _location(spark, name) or ""
+        if where.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+            raise ValueError(f"table {name} already exists over {where}, not {path}")
+        return spark.table(name)
+    spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION '{path}'")
     return spark.table(name)
 
 
