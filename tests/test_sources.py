@@ -226,3 +226,17 @@ def test_register_table_is_idempotent_and_strict(spark, sf001):
         catalog.register_table(spark, name, table_path(sf001, "city_regions"))
     with pytest.raises(Exception):
         catalog.table_scan(spark, f"{db}.no_such_table").count()
+
+
+def test_watermark_gives_up_on_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-late-")
+    source, target, cp = (os.path.join(root, p) for p in ("in", "out", "cp"))
+    ts = dt.datetime(2024, 1, 30)
+    # Made-up arrivals: a first batch up to Jan 20, then one row three weeks late and one within the delay.
+    first = [("c1", "A", 1, f"2024-01-{d:02d}", "12:00:00", ts) for d in (10, 15, 20)]
+    second = [("c2", "A", 1, "2023-12-30", "12:00:00", ts), ("c3", "A", 1, "2024-01-18", "12:00:00", ts)]
+    for wave in (first, second):
+        _land(spark, wave, source)
+        S.run_until_caught_up(S.late_watermark_counts(S.arriving_log(spark, source), "3 days", cp, target))
+    got = sorted((r[0].isoformat(), r[1]) for r in S.read_watermark_counts(spark, target).collect())
+    assert got == [("2024-01-10", 1), ("2024-01-15", 1), ("2024-01-18", 1), ("2024-01-20", 1)]
