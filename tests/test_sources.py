@@ -240,3 +240,16 @@ def test_watermark_gives_up_on_late_rows(spark):
         S.run_until_caught_up(S.late_watermark_counts(S.arriving_log(spark, source), "3 days", cp, target))
     got = sorted((r[0].isoformat(), r[1]) for r in S.read_watermark_counts(spark, target).collect())
     assert got == [("2024-01-10", 1), ("2024-01-15", 1), ("2024-01-18", 1), ("2024-01-20", 1)]
+
+
+def test_json_view_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="trxlens-view-")
+    path = os.path.join(folder, "rows.json")
+    # Made-up records: nested arrays of structs and a missing field.
+    with open(path, "w") as handle:
+        handle.write('{"id": 2, "people": [{"first": "Ann"}, {"first": null}]}\n{"id": 1}\n')
+    view = json_lines.register_json_view(spark, path, "made_up_people")
+    assert view.columns == ["id", "people"]
+    rows = spark.sql("SELECT id, people.first AS firsts FROM made_up_people ORDER BY id").collect()
+    assert [(r["id"], r["firsts"]) for r in rows] == [(1, None), (2, ["Ann", None])]
+    assert spark.catalog.tableExists("made_up_people")
