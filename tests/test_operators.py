@@ -315,3 +315,16 @@ def test_max_in_sliding_window_matches_brute_force(spark):
         times = sorted(t for k, t in rows if k == key)
         expected[key] = max(sum(1 for u in times if s <= u < s + 3600) for s in times)
     assert got == expected
+
+
+def test_staging_scope_removes_only_its_own_folders(spark, week):
+    import os
+
+    from trxlens.session import cut_lineage, staging_scope
+
+    kept = cut_lineage(week.select("CLT_COD"))
+    with staging_scope(spark) as made:
+        median = trx.amount_median(trx.recent_window(week, AS_OF, 7)).first()[0]
+    assert median == 35.0 and len(made) == 1
+    assert not os.path.exists(made[0].removeprefix("file:"))
+    assert kept.count() == len(WEEK)

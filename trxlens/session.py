@@ -9,7 +9,10 @@ temporary folder.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,14 +59,43 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove, when the block ends, the folders that :func:`cut_lineage` staged inside it.
+
+    DataFrames built inside the block may read those folders lazily, so
+    consume them (write or collect) before the block ends. Only folders this
+    process created in the block are removed, through Hadoop's file system
+    API, so any shared store works.
+    """
+    made: list[str] = []
+    stack = getattr(_scopes, "stack", [])
+    _scopes.stack = [*stack, made]
+    try:
+        yield made
+    finally:
+        _scopes.stack = stack
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back, cutting its lineage.
 
     Later stages read the saved files, which survive the loss of executors
     (unlike a local checkpoint), and the input is computed once: an RDD
-    checkpoint would compute it a second time to write it.
+    checkpoint would compute it a second time to write it. Inside
+    :func:`staging_scope` the folder is removed when the scope ends.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
+    for made in getattr(_scopes, "stack", [])[-1:]:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
