@@ -253,3 +253,22 @@ def test_json_view_round_trip(spark):
     rows = spark.sql("SELECT id, people.first AS firsts FROM made_up_people ORDER BY id").collect()
     assert [(r["id"], r["firsts"]) for r in rows] == [(1, None), (2, ["Ann", None])]
     assert spark.catalog.tableExists("made_up_people")
+
+
+def test_stream_runs_continuously_with_a_trigger(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-live-")
+    source, result = os.path.join(root, "in"), os.path.join(root, "out")
+    ts = dt.datetime(2024, 1, 30)
+    # Made-up arrivals landing while the job runs.
+    _land(spark, [("c1", "A", 4, "2024-01-29", "10:00:00", ts)], source)
+    query = S.recent_metrics(
+        S.arriving_log(spark, source), "2024-01-30", 7, os.path.join(root, "cp"), result, {"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+        assert tuple(S.read_recent_metrics(spark, result).first()) == (1, 4)
+        _land(spark, [("c2", "B", 6, "2024-01-30", "11:00:00", ts)], source)
+        query.processAllAvailable()
+        assert tuple(S.read_recent_metrics(spark, result).first()) == (2, 10)
+    finally:
+        query.stop()
