@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from trxlens.operators import transactions as trx
 from trxlens.operators.quantiles import join_null_safe
-from trxlens.operators.relational import band_join, checked_broadcast
+from trxlens.operators.relational import band_join, checked_broadcast, equi_join
 from trxlens.session import fresh_path
 from trxlens.sources.tables import read_table
 
 AS_OF = dt.date(2024, 6, 30)
 DAYS = 7
+# Clients holding more than this share of the rows joined to accounts are salted.
+HOT_CLIENT_SHARE = 0.01
 TRX_COLUMNS = ("CLT_COD", "CTY_NAM", "TRX_AMT", "TRX_DAT", "TRX_TIM", "recv_ts")
 
 
@@ -199,9 +201,9 @@ def trx_segment_amount_percentiles(spark: SparkSession, data_dir: str, as_of=AS_
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     accounts = read_table(spark, data_dir, "client_accounts").select("CLT_COD", F.lower("segment").alias("segment"))
-    by_segment = (
-        pairs.join(accounts, "CLT_COD", "left").groupBy("segment", "TRX_AMT").agg(F.sum("_w").alias("_w"))
-    )
+    # The busiest client has many distinct amounts: salt it on the way to its account.
+    with_segment = equi_join(pairs, accounts, "CLT_COD", "CLT_COD", "left", "_acct", hot_key_support=HOT_CLIENT_SHARE)
+    by_segment = with_segment.groupBy("segment", "TRX_AMT").agg(F.sum("_w").alias("_w"))
     out = trx.grouped_percentiles(by_segment, "segment", "TRX_AMT", "_w", [("p25", "0.25"), ("p50", "0.5"), ("p90", "0.9")])
     return out.select("segment", F.col("n").alias("trx_count"), "p25", "p50", "p90")
 
