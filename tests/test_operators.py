@@ -328,3 +328,12 @@ def test_staging_scope_removes_only_its_own_folders(spark, week):
     assert median == 35.0 and len(made) == 1
     assert not os.path.exists(made[0].removeprefix("file:"))
     assert kept.count() == len(WEEK)
+
+
+def test_extreme_64_bit_values(spark):
+    values = [-(2**63), 2**63 - 1, 0, -1, 1]
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    assert one(stats.table_median(df, "x")) == 0.0
+    assert one(stats.table_quantile_rank(df, "x", "0")) == float(-(2**63))
+    got = sorted((r["pos"], r["x"]) for r in rel.sort_column(df, "x").collect())
+    assert [x for _, x in got] == sorted(values)

@@ -120,7 +120,7 @@ def order_bucket(x: Column, steps: int = SUB_STEPS) -> Column:
     long-tailed amount column spread over a few hundred buckets with no pass
     over the data. ``x <= y`` implies ``bucket(x) <= bucket(y)``.
     """
-    ax = F.abs(x).cast("double") + F.lit(1.0)
+    ax = F.abs(x.cast("double")) + F.lit(1.0)
     octave = F.floor(F.log2(ax))
     level = F.floor(F.lit(float(steps)) * (octave + ax / F.pow(F.lit(2.0), octave) - F.lit(1.0))).cast("long")
     return F.when(x < 0, -level - F.lit(1)).otherwise(level)
