@@ -337,3 +337,20 @@ def test_extreme_64_bit_values(spark):
     assert one(stats.table_quantile_rank(df, "x", "0")) == float(-(2**63))
     got = sorted((r["pos"], r["x"]) for r in rel.sort_column(df, "x").collect())
     assert [x for _, x in got] == sorted(values)
+
+
+def test_decimal_amounts_keep_their_cents(spark):
+    # Made-up amounts in currency units with cents.
+    rows = spark.createDataFrame(
+        [("2024-01-29", "10:00:00", "c1", Decimal("10.25"), "A"), ("2024-01-30", "11:00:00", "c1", Decimal("0.50"), "A")],
+        "TRX_DAT string, TRX_TIM string, CLT_COD string, TRX_AMT decimal(18,2), CTY_NAM string",
+    )
+    summary = trx.recent_summary(rows, AS_OF, 7).first()
+    assert summary["amount_sum"] == Decimal("10.75") and summary["amount_median"] == pytest.approx(5.375)
+    sweep = trx.window_sweep(rows, AS_OF, [1, 7]).orderBy("days").collect()
+    assert [r["amount_sum"] for r in sweep] == [Decimal("0.50"), Decimal("10.75")]
+    stats_row = trx.client_recent_stats(trx.recent_window(rows, AS_OF, 7)).first()
+    assert stats_row["amount_sum"] == Decimal("10.75")
+    assert {r["amount_sum"] for r in trx.daily_amount(trx.recent_window(rows, AS_OF, 7)).collect()} == {
+        Decimal("10.25"), Decimal("0.50")
+    }

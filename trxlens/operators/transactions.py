@@ -198,7 +198,7 @@ def mean_per_trade(window_rows: DataFrame, amount_col: str = "TRX_AMT") -> DataF
 
 def daily_amount(window_rows: DataFrame, amount_col: str = "TRX_AMT", date_col: str = "trx_date") -> DataFrame:
     """Total amount per active day; NULL for a day whose amounts are all NULL."""
-    return window_rows.groupBy(date_col).agg(F.sum(amount_col).cast("long").alias("amount_sum"))
+    return window_rows.groupBy(date_col).agg(F.sum(amount_col).alias("amount_sum"))
 
 
 def daily_count(window_rows: DataFrame, date_col: str = "trx_date") -> DataFrame:
@@ -275,6 +275,22 @@ def top_slots_by(window_rows: DataFrame, keys: Sequence[str], k: int = 3, slot_c
 # Reports that combine several metrics from one read.
 
 
+def _weighted_total(frame: DataFrame, amount_col: str) -> Column:
+    """Aggregate: exact total of ``amount * _w`` over (amount, count) pairs, in the amounts' own terms.
+
+    Integral amounts accumulate in DECIMAL(38,0), so no intermediate product
+    overflows, and come back as BIGINT; decimal amounts keep their scale;
+    floating amounts stay DOUBLE.
+    """
+    kind = frame.schema[amount_col].dataType
+    amt, w = F.col(amount_col), F.col("_w")
+    if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.sum(amt.cast("decimal(38,0)") * w).cast("long")
+    if isinstance(kind, T.DecimalType):
+        return F.sum(amt.cast(T.DecimalType(38, kind.scale)) * w).cast(T.DecimalType(38, kind.scale))
+    return F.sum(amt * w)
+
+
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two single-row frames side by side (a broadcast of one row)."""
     key = F.lit(0).alias("_row")
@@ -295,7 +311,7 @@ def recent_summary(
     amt = F.col(amount_col)
     totals = pairs.agg(
         F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("trx_count"),
-        F.coalesce(F.sum(amt * F.col("_w")), F.lit(0)).cast("long").alias("amount_sum"),
+        F.coalesce(_weighted_total(pairs, amount_col), F.lit(0)).alias("amount_sum"),
         F.coalesce(F.sum(F.when(amt.isNotNull(), F.col("_w"))), F.lit(0)).alias("_n"),
     )
     med = exact_quantiles_from_counts(
@@ -350,7 +366,7 @@ def window_sweep(
     per_len = cut_lineage(fanned.groupBy("days", amount_col).agg(F.sum("_w").alias("_w")))
     amt = F.col(amount_col)
     totals = per_len.groupBy("days").agg(
-        F.sum("_w").cast("long").alias("trx_count"), F.sum(amt * F.col("_w")).cast("long").alias("amount_sum")
+        F.sum("_w").cast("long").alias("trx_count"), _weighted_total(per_len, amount_col).alias("amount_sum")
     )
     med = exact_quantiles_from_counts(
         per_len.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], ["days"], materialize=False
@@ -359,7 +375,7 @@ def window_sweep(
     all_lengths = spark.createDataFrame([(d,) for d in lengths], "days int")
     out = all_lengths.join(F.broadcast(totals), "days", "left").join(F.broadcast(med), "days", "left")
     count = F.coalesce(F.col("trx_count"), F.lit(0)).cast("long")
-    total = F.coalesce(F.col("amount_sum"), F.lit(0)).cast("long")
+    total = F.coalesce(F.col("amount_sum"), F.lit(0))
     return out.select(
         "days",
         count.alias("trx_count"),
@@ -378,7 +394,7 @@ def client_recent_stats(
     amt = F.col(amount_col)
     totals = pairs.groupBy(key).agg(
         F.sum("_w").cast("long").alias("trx_count"),
-        F.coalesce(F.sum(amt * F.col("_w")), F.lit(0)).cast("long").alias("amount_sum"),
+        F.coalesce(_weighted_total(pairs, amount_col), F.lit(0)).alias("amount_sum"),
     )
     med = exact_quantiles_from_counts(
         pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], [key], materialize=False
