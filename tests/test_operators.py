@@ -354,3 +354,12 @@ def test_decimal_amounts_keep_their_cents(spark):
     assert {r["amount_sum"] for r in trx.daily_amount(trx.recent_window(rows, AS_OF, 7)).collect()} == {
         Decimal("10.25"), Decimal("0.50")
     }
+
+
+def test_profile_of_a_decimal_column(spark):
+    df = spark.createDataFrame([(Decimal("1.25"),), (Decimal("2.50"),), (None,), (Decimal("-0.75"),)], "x decimal(10,2)")
+    row = stats.column_profile(df, "x").first()
+    assert (row["value_count"], row["sum_value"], row["min_value"], row["max_value"]) == (
+        3, Decimal("3.00"), Decimal("-0.75"), Decimal("2.50")
+    )
+    assert row["avg_value"] == pytest.approx(1.0) and row["median_value"] == pytest.approx(1.25)

@@ -115,7 +115,13 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
     kind = df.schema[column].dataType
     pairs = cut_lineage(_value_counts(df, column))
     x, w = F.col(column), F.col("_w")
-    exact = x.cast(_EXACT_SUM) if not isinstance(kind, (T.FloatType, T.DoubleType)) else x
+    # Integers sum exactly in DECIMAL(38,0) and return BIGINT; decimals keep their scale.
+    if isinstance(kind, T.DecimalType):
+        exact, sum_type = x.cast(T.DecimalType(38, kind.scale)), T.DecimalType(38, kind.scale)
+    elif isinstance(kind, (T.FloatType, T.DoubleType)):
+        exact, sum_type = x, T.DoubleType()
+    else:
+        exact, sum_type = x.cast(_EXACT_SUM), T.LongType()
     simple = pairs.agg(
         F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("value_count"),
         F.sum(exact * w).alias("_sum"),
@@ -126,7 +132,6 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
     quant = exact_quantiles_from_counts(pairs, column, "_w", specs, materialize=False)
     key = F.lit(0).alias("_row")
     both = simple.select(key, "*").join(F.broadcast(quant.select(key, "median_value", "p25_value")), "_row")
-    sum_type = kind if isinstance(kind, (T.FloatType, T.DoubleType)) else T.LongType()
     return both.select(
         "value_count",
         F.col("_sum").cast(sum_type).alias("sum_value"),
