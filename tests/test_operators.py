@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from trxlens.operators import relational as rel
 from trxlens.operators import stats

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trxlens.operators.transactions import TRX_DECLARED_SCHEMA, TRX_JSON_SCHEMA
