@@ -302,13 +302,14 @@ def test_sort_column_with_a_value_repeated_past_a_chunk(spark):
     assert got == list(enumerate([None] * 5000 + [3] + [7] * 10000 + [9, 9], start=1))
 
 
-def test_max_in_sliding_window_matches_brute_force(spark):
+@pytest.mark.parametrize("parts", [1, 4])
+def test_max_in_sliding_window_matches_brute_force(spark, parts):
     rng = random.Random(5)
     # Made-up event times: a busy key spread over many slices, bursts across slice edges, a lone key.
     rows = [("hot", rng.randint(0, 50_000)) for _ in range(3000)]
     rows += [("edge", t) for t in (3599, 3600, 3601, 7199, 7200, 10799)] + [("one", 42)]
     df = spark.createDataFrame(rows, "k string, t long")
-    got = {r["k"]: r["max_in_window"] for r in trx.max_in_sliding_window(df, "k", "t", 3600).collect()}
+    got = {r["k"]: r["max_in_window"] for r in trx.max_in_sliding_window(df, "k", "t", 3600, parts).collect()}
     expected = {}
     for key in {k for k, _ in rows}:
         times = sorted(t for k, t in rows if k == key)

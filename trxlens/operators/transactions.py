@@ -432,20 +432,29 @@ def event_seconds(df: DataFrame, date_col: str = "TRX_DAT", time_col: str = "TRX
     return F.unix_date(day).cast("long") * 86400 + seconds_of_day.cast("long")
 
 
-def max_in_sliding_window(rows: DataFrame, key: str, seconds_col: str, width: int) -> DataFrame:
+def max_in_sliding_window(rows: DataFrame, key: str, seconds_col: str, width: int, parts: int = 1) -> DataFrame:
     """Per key, the largest number of rows within any ``width``-second span ``[t, t + width)``.
 
-    A span starting at a row's time reaches at most into the next slice of
-    ``width`` seconds, so rows are grouped by (key, slice) and every slice
-    also receives the rows of the slice after it as look-ahead. Each window
-    task then holds at most two slices of one key: a key holding a third of
-    all rows is spread over all of its slices instead of one task.
+    Time is cut into slices of ``width / parts`` seconds. A span starting in
+    slice ``j`` ends by slice ``j + parts``, so every row is also copied into
+    the ``parts`` slices before its own as look-ahead, and each window task
+    holds one key's rows of ``parts + 1`` slices: a key holding a third of all
+    rows is spread over all of its slices. Raise ``parts`` to split even a
+    single busy span of one key, at ``parts + 1`` copies per row.
     """
+    if width % parts:
+        raise ValueError("width must be a multiple of parts")
+    step = width // parts
     t = F.col(seconds_col)
-    slice_id = F.floor(t / F.lit(width)).cast("long")
-    own = rows.select(key, t.alias("_t"), slice_id.alias("_s"), F.lit(True).alias("_start"))
-    ahead = rows.select(key, t.alias("_t"), (slice_id - 1).alias("_s"), F.lit(False).alias("_start"))
-    both = own.unionByName(ahead)
+    shifted = rows.select(
+        key,
+        t.alias("_t"),
+        F.floor(t / F.lit(step)).cast("long").alias("_own"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("_back"),
+    )
+    both = shifted.select(
+        key, "_t", (F.col("_own") - F.col("_back")).alias("_s"), (F.col("_back") == 0).alias("_start")
+    )
     span = Window.partitionBy(key, "_s").orderBy("_t").rangeBetween(0, width - 1)
     counted = both.withColumn("_n", F.count(F.lit(1)).over(span)).where(F.col("_start"))
     return counted.groupBy(key).agg(F.max("_n").alias("max_in_window"))
