@@ -25,3 +25,5 @@ def test_stored_log_prunes_the_window(spark, sf001):
     with redirect_stdout(buffer):
         trx.trade_count(window).explain("formatted")
     assert "PartitionFilters: [isnotnull(trx_date" in buffer.getvalue()
+    stored_summary = trx.recent_summary(stored, R.AS_OF, R.DAYS, date_col="trx_date").first()
+    assert tuple(stored_summary) == tuple(R.trx_recent_summary(spark, sf001).first())

@@ -298,7 +298,12 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def recent_summary(
-    df: DataFrame, as_of: dt.date | str, days: int, amount_col: str = "TRX_AMT", on_bad: str = "drop"
+    df: DataFrame,
+    as_of: dt.date | str,
+    days: int,
+    amount_col: str = "TRX_AMT",
+    on_bad: str = "drop",
+    date_col: str = "TRX_DAT",
 ) -> DataFrame:
     """All recent-window metrics in one row from a single read of the log.
 
@@ -306,7 +311,7 @@ def recent_summary(
     exact median are both computed from those pairs, so the log is scanned
     once and the shuffle carries distinct amounts, not rows.
     """
-    window_rows = recent_window(df, as_of, days, on_bad)
+    window_rows = recent_window(df, as_of, days, on_bad, date_col)
     pairs = cut_lineage(window_rows.groupBy(amount_col).agg(F.count(F.lit(1)).alias("_w")))
     amt = F.col(amount_col)
     totals = pairs.agg(
