@@ -132,7 +132,9 @@ def dispatch(spark: SparkSession, words: Sequence[str], as_of: dt.date | None =
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one verb phrase from the command line and show its result."""
-    parser = argparse.ArgumentParser(prog="trxlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser(
+        prog="trxlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     parser.add_argument("words", nargs="+")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     parser.add_argument("--rows", type=int, default=20)

@@ -204,7 +204,8 @@ def trx_segment_amount_percentiles(spark: SparkSession, data_dir: str, as_of=AS_
     # The busiest client has many distinct amounts: salt it on the way to its account.
     with_segment = equi_join(pairs, accounts, "CLT_COD", "CLT_COD", "left", "_acct", hot_key_support=HOT_CLIENT_SHARE)
     by_segment = with_segment.groupBy("segment", "TRX_AMT").agg(F.sum("_w").alias("_w"))
-    out = trx.grouped_percentiles(by_segment, "segment", "TRX_AMT", "_w", [("p25", "0.25"), ("p50", "0.5"), ("p90", "0.9")])
+    quartiles = [("p25", "0.25"), ("p50", "0.5"), ("p90", "0.9")]
+    out = trx.grouped_percentiles(by_segment, "segment", "TRX_AMT", "_w", quartiles)
     return out.select("segment", F.col("n").alias("trx_count"), "p25", "p50", "p90")
 
 

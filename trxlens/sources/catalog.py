@@ -33,7 +33,9 @@ def create_database(spark: SparkSession, prefix: str = "trxlens") -> str:
     return name
 
 
-def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
+def create_table(
+    spark: SparkSession, name: str, ddl: str, fmt: str = "parquet", location: str | None = None
+) -> DataFrame:
     """Create table ``name`` with columns ``ddl`` unless it exists; a second call changes nothing."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")

@@ -66,7 +66,9 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def register_json_view(spark: SparkSession, path: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+def register_json_view(
+    spark: SparkSession, path: str, name: str, schema: T.StructType | str | None = None
+) -> DataFrame:
     """Name a JSON Lines file as a session view (nothing is persisted) and return the view's rows."""
     df = read_json_inferred(spark, path) if schema is None else json_scan(spark, path, schema)
     df.createOrReplaceTempView(name)

@@ -39,7 +39,8 @@ def _data(lines: DataFrame) -> DataFrame:
 
 def _with_header(data: DataFrame, per_sheet: DataFrame) -> DataFrame:
     """Data lines joined to their sheet's row; the lines of a very large export are spread over many tasks."""
-    return equi_join(data, per_sheet, "sheet_id", "sheet_id", "inner", "_hs", hot_key_support=HOT_SHEET_SHARE).drop("_hs")
+    joined = equi_join(data, per_sheet, "sheet_id", "sheet_id", "inner", "_hs", hot_key_support=HOT_SHEET_SHARE)
+    return joined.drop("_hs")
 
 
 def sheet_cells(lines: DataFrame) -> DataFrame:
@@ -86,7 +87,9 @@ def sheet_select(lines: DataFrame, requested: Sequence[str]) -> DataFrame:
 def sheet_missing(lines: DataFrame, requested: Sequence[str]) -> DataFrame:
     """(sheet_id, sheet_name, missing_name): requested names that match no header cell of the sheet."""
     names = sorted(set(requested))
-    headers = lines.where(F.col("line_no") == 1).select("sheet_id", "sheet_name", F.split("line", ",", -1).alias("_names"))
+    headers = lines.where(F.col("line_no") == 1).select(
+        "sheet_id", "sheet_name", F.split("line", ",", -1).alias("_names")
+    )
     wanted = F.array(*[F.lit(n) for n in names])
     return headers.select(
         "sheet_id", "sheet_name", F.explode(F.array_except(wanted, F.col("_names"))).alias("missing_name")
