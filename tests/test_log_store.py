@@ -27,3 +27,14 @@ def test_stored_log_prunes_the_window(spark, sf001):
     assert "PartitionFilters: [isnotnull(trx_date" in buffer.getvalue()
     stored_summary = trx.recent_summary(stored, R.AS_OF, R.DAYS, date_col="trx_date").first()
     assert tuple(stored_summary) == tuple(R.trx_recent_summary(spark, sf001).first())
+
+
+def test_stored_log_with_several_files_per_day(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="trxlens-store-"), "log")
+    log = read_table(spark, sf001, "trx_log")
+    store_log(log, path, files_per_day=3)
+    stored = read_stored_log(spark, path)
+    assert stored.count() == log.count()
+    assert stored.where("trx_date IS NULL").count() == trx.normalize_date(log, on_bad="keep").where("trx_date IS NULL").count()
+    daily = trx.daily_count(trx.recent_window(stored, R.AS_OF, R.DAYS, on_bad="drop", date_col="trx_date"))
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, R.trx_daily_count(spark, sf001).collect()))
