@@ -363,3 +363,17 @@ def test_profile_of_a_decimal_column(spark):
         3, Decimal("3.00"), Decimal("-0.75"), Decimal("2.50")
     )
     assert row["avg_value"] == pytest.approx(1.0) and row["median_value"] == pytest.approx(1.25)
+
+
+def test_dormancy_boundary(spark, tmp_path):
+    from trxlens.plans import trx_reports as R
+
+    folder = str(tmp_path)
+    # Made-up clients: one last seen exactly on the cutoff day, one a day later, one never seen.
+    log = [("c1", "A", 1, "2024-05-31", "10:00:00", dt.datetime(2024, 6, 1)),
+           ("c2", "A", 1, "2024-06-01", "10:00:00", dt.datetime(2024, 6, 2))]
+    spark.createDataFrame(log, "CLT_COD string, CTY_NAM string, TRX_AMT long, TRX_DAT string, TRX_TIM string, "
+                               "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
+    spark.createDataFrame([("c1",), ("c2",), ("c3",)], "CLT_COD string").write.parquet(f"{folder}/client_accounts.parquet")
+    got = sorted((r[0], r[2]) for r in R.trx_client_dormancy(spark, folder, dt.date(2024, 6, 30), 30).collect())
+    assert got == [("c1", 30), ("c3", None)]
