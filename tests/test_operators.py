@@ -377,3 +377,18 @@ def test_dormancy_boundary(spark, tmp_path):
     spark.createDataFrame([("c1",), ("c2",), ("c3",)], "CLT_COD string").write.parquet(f"{folder}/client_accounts.parquet")
     got = sorted((r[0], r[2]) for r in R.trx_client_dormancy(spark, folder, dt.date(2024, 6, 30), 30).collect())
     assert got == [("c1", 30), ("c3", None)]
+
+
+def test_slot_shift_between_windows(spark, tmp_path):
+    from trxlens.plans import trx_reports as R
+
+    folder = str(tmp_path)
+    ts = dt.datetime(2024, 6, 30)
+    # Made-up rows: c1 busiest at 10h last week and at 20h this week; c2 only this week; a future-dated row counts.
+    rows = [("c1", "2024-06-18", "10:00:00"), ("c1", "2024-06-19", "10:30:00"), ("c1", "2024-06-25", "20:00:00"),
+            ("c1", "2024-07-05", "20:15:00"), ("c1", "2024-06-26", "10:00:00"), ("c2", "2024-06-30", "03:00:00")]
+    spark.createDataFrame([(c, "A", 1, d, t, ts) for c, d, t in rows],
+                          "CLT_COD string, CTY_NAM string, TRX_AMT long, TRX_DAT string, TRX_TIM string, "
+                          "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
+    got = sorted(tuple(r) for r in R.trx_client_slot_shift(spark, folder).collect())
+    assert got == [("c1", 10, 5, True), ("c2", 1, None, False)]
