@@ -392,3 +392,18 @@ def test_slot_shift_between_windows(spark, tmp_path):
                           "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
     got = sorted(tuple(r) for r in R.trx_client_slot_shift(spark, folder).collect())
     assert got == [("c1", 10, 5, True), ("c2", 1, None, False)]
+
+
+def test_duplicate_candidates_group_nulls_together(spark, tmp_path):
+    from trxlens.plans import trx_reports as R
+
+    folder = str(tmp_path)
+    t0, t1 = dt.datetime(2024, 6, 1, 10), dt.datetime(2024, 6, 2, 10, 0, 0, 500000)
+    # Made-up rows: a re-sent pair a day apart, a pair with a NULL city, and a single row.
+    rows = [("c1", "A", 5, "2024-06-01", "09:00:00", t0), ("c1", "A", 5, "2024-06-01", "09:00:00", t1),
+            ("c2", None, 7, "2024-06-01", "09:00:00", t0), ("c2", None, 7, "2024-06-01", "09:00:00", t0),
+            ("c3", "B", 9, "2024-06-01", "09:00:00", t0)]
+    spark.createDataFrame(rows, "CLT_COD string, CTY_NAM string, TRX_AMT long, TRX_DAT string, TRX_TIM string, "
+                                "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
+    got = {r["CLT_COD"]: (r["copies"], r["spread_seconds"]) for r in R.trx_duplicate_candidates(spark, folder).collect()}
+    assert got == {"c1": (2, 86400.5), "c2": (2, 0.0)}
