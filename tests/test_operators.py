@@ -407,3 +407,26 @@ def test_duplicate_candidates_group_nulls_together(spark, tmp_path):
                                 "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
     got = {r["CLT_COD"]: (r["copies"], r["spread_seconds"]) for r in R.trx_duplicate_candidates(spark, folder).collect()}
     assert got == {"c1": (2, 86400.5), "c2": (2, 0.0)}
+
+
+def test_refund_share_and_city_spellings(spark, tmp_path):
+    from trxlens.plans import trx_reports as R
+
+    folder = str(tmp_path)
+    ts = dt.datetime(2024, 6, 30)
+    # Made-up rows: refunds in two segments, a client without account, city texts with case and blanks.
+    rows = [("c1", "  Oslo", -5, "2024-06-29"), ("c1", "oslo", 10, "2024-06-29"), ("c2", "OSLO ", -3, "2024-06-30"),
+            ("c9", "Nowhere", -1, "2024-06-30"), ("c9", None, 2, "2024-06-30")]
+    spark.createDataFrame([(c, y, a, d, "10:00:00", ts) for c, y, a, d in rows],
+                          "CLT_COD string, CTY_NAM string, TRX_AMT long, TRX_DAT string, TRX_TIM string, "
+                          "recv_ts timestamp_ntz").write.parquet(f"{folder}/trx_log.parquet")
+    spark.createDataFrame([("c1", "Retail"), ("c2", "business")], "CLT_COD string, segment string").write.parquet(
+        f"{folder}/client_accounts.parquet"
+    )
+    spark.createDataFrame([(1, "Oslo", "North", 1000)], "city_id long, city_name string, region_name string, population long"
+                          ).write.parquet(f"{folder}/city_regions.parquet")
+    refunds = {r["segment"]: tuple(r)[1:] for r in R.trx_refund_share(spark, folder).collect()}
+    assert refunds == {"retail": (2, 1, -5, 0.5), "business": (1, 1, -3, 1.0), None: (2, 1, -1, 0.5)}
+    spellings = sorted(map(tuple, R.trx_city_spelling_report(spark, folder).collect()), key=repr)
+    assert spellings == sorted([("Oslo", "  Oslo", 1), ("Oslo", "oslo", 1), ("Oslo", "OSLO ", 1),
+                                (None, "Nowhere", 1), (None, None, 1)], key=repr)
