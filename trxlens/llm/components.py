@@ -34,13 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     a node with very many links costs no single task more than its row.
     """
     edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    # The minima arrive dealt by node, and a join would take them as they lie. A computed key makes it deal both
+    # sides anew, and only then can adaptive execution split a node with very many links.
+    own_key = (F.col("a") + F.lit(0)).alias("a")
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(own_key, F.least("a", "m").alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = larger.join(least.withColumn("a", own_key), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(smaller.union(least.select("a", F.col("m").alias("b"))).distinct())
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state:
