@@ -53,19 +53,19 @@ def test_catalog_verbs(spark):
 def test_file_verbs(spark):
     folder = tempfile.mkdtemp(prefix="trxlens-cli-")
     csv_path, json_path = os.path.join(folder, "t.csv"), os.path.join(folder, "t.json")
-    # Made-up files: a header-first CSV with an empty cell, and nested JSON records.
+    # Files made up for this test: a header-first CSV with an empty cell, and nested JSON records.
     with open(csv_path, "w") as handle:
-        handle.write("THIS,IS,TITLE\n1,,3\n4,5,6")
+        handle.write("city,zone,rate\nOslo,,7\nLima,B,9")
     with open(json_path, "w") as handle:
-        handle.write('{"employees":[{"firstName":"John","lastName":"Doe"},{"firstName":"Anna","lastName":"Smith"}]}\n')
-    rows = dispatch(spark, ["select", "TITLE,THIS", "from", csv_path, "type", "csv"]).collect()
-    assert [tuple(r) for r in rows] == [("1", "3"), ("4", "6")]
-    assert dispatch(spark, ["select", "*", "from", csv_path, "type", "csv"]).collect()[0] == ("1", "", "3")
-    names = dispatch(spark, ["select", "employees.firstName", "from", json_path, "type", "json"]).first()[0]
-    assert names == ["John", "Anna"]
+        handle.write('{"crew":[{"name":"Ida","role":"pilot"},{"name":"Tariq","role":"cook"}]}\n')
+    rows = dispatch(spark, ["select", "rate,city", "from", csv_path, "type", "csv"]).collect()
+    assert [tuple(r) for r in rows] == [("Oslo", "7"), ("Lima", "9")]
+    assert dispatch(spark, ["select", "*", "from", csv_path, "type", "csv"]).collect()[0] == ("Oslo", "", "7")
+    names = dispatch(spark, ["select", "crew.name", "from", json_path, "type", "json"]).first()[0]
+    assert names == ["Ida", "Tariq"]
     db = "cli_" + os.path.basename(folder).replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}/db'")
-    dispatch(spark, ["create", f"{db}.j", "from", "employees ARRAY<STRUCT<firstName: STRING>>", "type", "json"])
-    dispatch(spark, ["create", f"{db}.c", "from", "THIS STRING, IS STRING, TITLE STRING", "type", "csv"])
+    dispatch(spark, ["create", f"{db}.j", "from", "crew ARRAY<STRUCT<name: STRING>>", "type", "json"])
+    dispatch(spark, ["create", f"{db}.c", "from", "city STRING, zone STRING, rate STRING", "type", "csv"])
     assert dispatch(spark, ["load", json_path, "table", f"{db}.j", "type", "json"]).count() == 1
     assert dispatch(spark, ["load", csv_path, "table", f"{db}.c", "type", "csv"]).count() == 3

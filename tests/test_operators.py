@@ -255,20 +255,28 @@ def test_preview_is_ordered_and_capped(spark):
     assert [(r["a"], r["b"]) for r in rows] == sorted((i % 7, str(i)) for i in range(50))[:20]
 
 
-@pytest.mark.parametrize("limit", [100_000, 0])
-def test_band_join_broadcast_and_bucketed(spark, limit):
+def test_band_join_finds_every_band(spark):
     # Made-up bands with open ends, covering every integer once.
     bands = spark.createDataFrame(
         [(1, None, 0), (2, 0, 1), (3, 1, 1000), (4, 1000, 2**40), (5, 2**40, None)], "band_id int, lo_amt long, hi_amt long"
     )
     values = [-(2**62), -7, 0, 1, 999, 1000, 123456789, 2**40 - 1, 2**40, 2**62, None]
     left = spark.createDataFrame([(v,) for v in values], "x long")
-    got = sorted((r["x"], r["band_id"]) for r in rel.band_join(left, "x", bands, broadcast_rows=limit).collect())
+    got = sorted((r["x"], r["band_id"]) for r in rel.band_join(left, "x", bands).collect())
     expected = [(-(2**62), 1), (-7, 1), (0, 2), (1, 3), (999, 3), (1000, 4), (2**40 - 1, 4), (2**40, 5), (2**62, 5),
                 (123456789, 4)]
     assert got == sorted(expected)
 
 
+def test_band_join_keeps_values_beyond_the_last_bucket(spark):
+    # Made-up bands over values far outside 64 bits.
+    text = spark.createDataFrame([(1, None, "0"), (2, "0", f"{10**25}"), (3, f"{10**25}", None)], "band_id int, lo string, hi string")
+    bands = text.selectExpr("band_id", "cast(lo as decimal(38,0)) as lo_amt", "cast(hi as decimal(38,0)) as hi_amt")
+    left = spark.createDataFrame([(f"{v}",) for v in (-(10**30), 5, 10**22, 10**25, 10**30)], "x string").selectExpr("cast(x as decimal(38,0)) as x")
+    got = {int(r["x"]): r["band_id"] for r in rel.band_join(left, "x", bands).collect()}
+    assert got == {-(10**30): 1, 5: 2, 10**22: 2, 10**25: 3, 10**30: 3}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
 def test_salted_joins_match_plain_joins(spark, how):
     # Made-up keys: one key holds most rows, with repeats, NULL keys on both sides and unmatched keys.

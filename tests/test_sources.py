@@ -213,6 +213,50 @@ def test_incremental_text_load_resumes(spark):
     assert got == sorted([(1, "a"), (2, "b"), (2, "b"), (None, None)], key=repr)
 
 
+def test_streamed_and_batch_loads_share_a_table(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-mixed-")
+    name = f"{catalog.create_database(spark, 'test')}.t"
+    catalog.create_table(spark, name, "a INT, b STRING")
+    catalog.load_text(spark, name, lines_df(spark, ["1\x01a", "2\x01b"]))
+    lines_df(spark, ["3\x01c"]).coalesce(1).write.text(f"{root}/in")
+    S.run_until_caught_up(S.incremental_text_load(spark, f"{root}/in", name, f"{root}/cp"))
+    catalog.load_text(spark, name, lines_df(spark, ["4\x01d"]))
+    S.run_until_caught_up(S.incremental_text_load(spark, f"{root}/in", name, f"{root}/cp"))
+    # A batch repeated after a crash finds its files already moved.
+    catalog.append_once(spark.createDataFrame([(3, "c")], "a int, b string"), name, f"{root}/cp-staged/0")
+    assert sorted(map(tuple, catalog.table_scan(spark, name).collect())) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_a_future_date_does_not_end_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-future-")
+    # Made-up arrivals: one row dated ten years ahead, then ordinary ones.
+    waves = [[("c1", "A", 1, "2034-01-01", "12:00:00", dt.datetime(2024, 1, 20)), ("c1", "A", 1, "2024-01-20", "11:00:00", dt.datetime(2024, 1, 20, 12))],
+             [("c2", "A", 1, f"2024-01-{d}", "12:00:00", dt.datetime(2024, 1, d, 13)) for d in (20, 21, 22)]]
+    for wave in waves:
+        _land(spark, wave, f"{root}/in")
+        S.run_until_caught_up(S.late_watermark_counts(S.arriving_log(spark, f"{root}/in"), "3 days", f"{root}/cp", f"{root}/out"))
+    got = sorted((r[0].isoformat(), r[1]) for r in S.read_watermark_counts(spark, f"{root}/out").collect())
+    assert got == [("2024-01-20", 2), ("2024-01-21", 1), ("2024-01-22", 1), ("2034-01-01", 1)]
+
+
+def test_json_lines_hold_one_object_and_may_repeat_keys(spark):
+    # Made-up lines: trailing text, two objects, an imitation of the end marker, repeated keys.
+    lines = ['{"a":1} garbage', '{"a":1} {"a":2}', '{"a":1},{"a":2}', '{"a":1},"~end~"', '[{"a":1}]', '{"a":1}]', ' {"a":1,"b":0,"b":0,"a":2}\r', '{"a":3}']
+    rows = json_lines.parse_json_lines(lines_df(spark, lines), "a INT").collect()
+    assert [(r.a, r.corrupt_record is None) for r in rows] == [(None, False)] * 6 + [(2, True), (3, True)]
+
+
+def test_integers_and_quotes_of_delimited_text(spark):
+    name = f"{catalog.create_database(spark, 'test')}.t"
+    catalog.create_table(spark, name, "a INT, b STRING")
+    catalog.load_text(spark, name, lines_df(spark, ["12\r\x01x", "12\x01y"]))
+    assert {r.b: r.a for r in catalog.table_scan(spark, name).collect()} == {"x": None, "y": 12}
+    sheet = f"{name}_csv"
+    catalog.create_file_table(spark, sheet, "a STRING, b STRING", "csv")
+    catalog.load_csv(spark, sheet, lines_df(spark, ['"say ""hi"", you",1', '"N\\",2']))
+    assert {r.b: r.a for r in catalog.table_scan(spark, sheet).collect()} == {"1": 'say "hi", you', "2": "N\\"}
+
+
 def test_register_table_is_idempotent_and_strict(spark, sf001):
     from trxlens.sources.tables import table_path
 

@@ -10,7 +10,7 @@ once into a VARIANT and every field is read from it, all JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,16 @@ def parse_object(line: str | Column) -> Column:
     """VARIANT of ``line`` when, apart from surrounding white space, it is one JSON object; else NULL."""
     text = F.col(line) if isinstance(line, str) else line
     trimmed = F.trim(text, F.lit(" \t\r\n\f\u000b"))
-    # Valid JSON text that opens with a brace is an object: a character test
-    # instead of describing the whole parsed value.
-    return F.when(trimmed.startswith("{"), F.try_parse_json(trimmed))
+    # The parser ignores what follows a complete value. Inside an array that ends with a marker, whatever follows
+    # the object is either an error or moves the marker.
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"~end~"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == "~end~") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(trimmed.startswith("{") & alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, the last value counting; Spark's parser rejects them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _path(name: str) -> str:

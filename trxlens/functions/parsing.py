@@ -18,8 +18,8 @@ DATE_SHAPE = r"^[0-9]{4}(?s:.)[0-9]{2}(?s:.)[0-9]{2}"
 # Digits at characters 1-2, 4-5 and 7-8; characters 3 and 6 may be anything.
 TIME_SHAPE = r"^[0-9]{2}(?s:.)[0-9]{2}(?s:.)[0-9]{2}"
 # An optional sign followed by decimal digits, nothing else.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-MINUS_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+MINUS_DIGITS = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -6,8 +6,8 @@ one task: hot keys found in one pass are salted (their left rows spread over
 many tasks, their right rows copied), adaptive execution splits what remains
 skewed on the left side of inner, left, semi and anti joins, and right and
 full outer joins, where it could not, are rewritten as a left-side join plus
-the right rows whose key never occurs on the left. Broadcasts happen only
-behind a size check.
+the right rows whose key never occurs on the left. Spark chooses broadcasts by
+a side's bytes.
 """
 
 from __future__ import annotations
@@ -23,18 +23,6 @@ from trxlens.operators.quantiles import SUB_STEPS, order_bucket, rank_intervals
 JOIN_TYPES = ("cross", "inner", "left", "right", "full", "semi", "anti")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even on
-    a table that turns out to be large; beyond the limit Spark plans a
-    shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of a left row and a right row: all left columns, then all right columns."""
     return left.crossJoin(right)
@@ -115,46 +103,40 @@ def equi_join(
     return matched.unionByName(right_only)
 
 
-def theta_join(
-    left: DataFrame, right: DataFrame, condition: str | Column, how: str = "inner", broadcast_rows: int = 1_000_000
-) -> DataFrame:
+def theta_join(left: DataFrame, right: DataFrame, condition: str | Column, how: str = "inner") -> DataFrame:
     """Join on any boolean condition, such as a range of the right side containing a left value.
 
     The condition may be SQL text, read with the sides' column names; give
-    the sides aliases to refer to them as ``a.x`` and ``b.y``. The right side
-    is broadcast when it has at most ``broadcast_rows`` rows.
+    the sides aliases to refer to them as ``a.x`` and ``b.y``. Spark chooses
+    the plan by the sides' bytes; for ranges, :func:`band_join` scales further.
     """
     cond = F.expr(condition) if isinstance(condition, str) else condition
     spark_how = {"semi": "left_semi", "anti": "left_anti"}.get(how, how)
-    return left.join(checked_broadcast(right, broadcast_rows), cond, spark_how)
+    return left.join(right, cond, spark_how)
 
 
 def band_join(
-    left: DataFrame,
-    value_col: str,
-    bands: DataFrame,
-    lo_col: str = "lo_amt",
-    hi_col: str = "hi_amt",
-    broadcast_rows: int = 100_000,
+    left: DataFrame, value_col: str, bands: DataFrame, lo_col: str = "lo_amt", hi_col: str = "hi_amt"
 ) -> DataFrame:
     """Each left row joined to every band ``lo <= value < hi`` that holds its value; a NULL bound is open.
 
-    A band table of at most ``broadcast_rows`` rows is broadcast. A larger
-    one is joined on order buckets instead: every band is listed once per
-    bucket it spans (a bounded number, the buckets being a fixed rule over the
-    whole number line), every left row gets the bucket of its value, and the
-    range condition is checked within matching buckets. Left rows with a NULL
-    value match no band.
+    The join runs on order buckets: every band is listed once per bucket it
+    spans, every left row gets the bucket of its value, and the range condition
+    is checked within matching buckets. Values beyond the outermost buckets
+    belong to those, so the number of buckets is fixed and none is lost. Left
+    rows with a NULL value match no band.
     """
     v, lo, hi = F.col(value_col), F.col(lo_col), F.col(hi_col)
     cond = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v < hi))
-    if bands.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return left.join(F.broadcast(bands), cond, "inner")
-    top = SUB_STEPS * 64
-    first = F.when(lo.isNull(), F.lit(-top - 1)).otherwise(order_bucket(lo))
-    last = F.when(hi.isNull(), F.lit(top)).otherwise(order_bucket(hi))
-    spread = bands.withColumn("_bk", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
-    keyed = left.withColumn("_bk", order_bucket(v))
+    top = F.lit(SUB_STEPS * 64).cast("long")
+
+    def bucket(x: Column) -> Column:
+        return F.greatest(-top, F.least(top, order_bucket(x)))
+
+    first = F.when(lo.isNull(), -top).otherwise(bucket(lo))
+    last = F.when(hi.isNull(), top).otherwise(bucket(hi))
+    spread = bands.withColumn("_bk", F.explode(F.when(first <= last, F.sequence(first, last))))
+    keyed = left.where(v.isNotNull()).withColumn("_bk", bucket(v))
     return keyed.join(spread, "_bk", "inner").where(cond).drop("_bk")
 
 

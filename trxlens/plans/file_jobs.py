@@ -45,9 +45,12 @@ def csv_select_columns(spark: SparkSession, data_dir: str, requested=SHEET_REQUE
     return sheets.sheet_select(read_table(spark, data_dir, "sheet_lines"), requested)
 
 
-def csv_select_lenient(spark: SparkSession, data_dir: str, requested=SHEET_REQUEST) -> DataFrame:
-    """Requested names missing from each export's header (with a warning); matched columns still returned."""
-    _, missing = sheets.sheet_select_lenient(read_table(spark, data_dir, "sheet_lines"), requested)
+def csv_select_lenient(
+    spark: SparkSession, data_dir: str, requested=SHEET_REQUEST, view: str = "csv_matched_columns"
+) -> DataFrame:
+    """Requested names missing from each export's header (with a warning); the matched columns become session view ``view``."""
+    matched, missing = sheets.sheet_select_lenient(read_table(spark, data_dir, "sheet_lines"), requested)
+    matched.createOrReplaceTempView(view)
     return missing
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trxlens.operators import transactions as trx
 from trxlens.operators.quantiles import join_null_safe
-from trxlens.operators.relational import band_join, checked_broadcast, equi_join
+from trxlens.operators.relational import band_join, equi_join
 from trxlens.session import fresh_path
 from trxlens.sources.tables import read_table
 
@@ -174,7 +174,7 @@ def trx_region_recent_amount(spark: SparkSession, data_dir: str, as_of=AS_OF, da
         _city_key(F.col("city_name")).alias("_key"), "region_name"
     )
     matched = per_city.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
-        checked_broadcast(cities, 100_000), "_key", "left"
+        cities, "_key", "left"
     )
     return matched.groupBy("region_name").agg(
         F.sum("trx_count").cast("long").alias("trx_count"),
@@ -254,7 +254,7 @@ def trx_city_recent_median(spark: SparkSession, data_dir: str, as_of=AS_OF, days
         _city_key(F.col("city_name")).alias("_key"), "city_name"
     )
     matched = pairs.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
-        checked_broadcast(cities, 100_000), "_key", "left"
+        cities, "_key", "left"
     )
     by_city = matched.groupBy("city_name", "TRX_AMT").agg(F.sum("_w").alias("_w"))
     counts = by_city.groupBy("city_name").agg(F.sum("_w").cast("long").alias("trx_count"))
@@ -348,7 +348,7 @@ def trx_city_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _city_key(F.col("city_name")).alias("_key"), "city_name"
     )
     matched = spellings.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
-        checked_broadcast(cities, 100_000), "_key", "left"
+        cities, "_key", "left"
     )
     return matched.select("city_name", F.col("CTY_NAM").alias("spelling"), F.col("trx_count").cast("long"))
 

@@ -10,6 +10,8 @@ matches columns by position.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from trxlens.sources.delimited import HIVE_NULL, HIVE_SEPARATOR, parse_delimited
 from trxlens.sources.json_lines import parse_json_lines, split_readable
 
 FORMATS = ("parquet", "json", "csv", "orc")
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def quote_name(name: str) -> str:
@@ -41,7 +44,8 @@ def create_table(
         raise ValueError(f"format must be one of {FORMATS}")
     where = f" LOCATION '{location}'" if location else ""
     # Spark's CSV writer trims blanks by default; stored text must stay exact.
-    options = " OPTIONS (ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')" if fmt == "csv" else ""
+    stored = ", ".join(f"{k} '{v}'" for k, v in CSV_OPTIONS.items())
+    options = f" OPTIONS ({stored})" if fmt == "csv" else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({ddl}) USING {fmt}{options}{where}")
     return spark.table(name)
 
@@ -89,6 +93,35 @@ def _append(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def append_once(rows: DataFrame, name: str, staging: str) -> None:
+    """Append ``rows`` to table ``name`` so that repeating the call with the same ``staging`` folder adds nothing.
+
+    Each attempt writes the rows whole into a folder of its own; the first
+    complete one counts. Its files then move into the table one by one, each
+    under a name that depends only on ``staging`` and the file.
+    """
+    spark = rows.sparkSession
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()}
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    store = path(staging).getFileSystem(conf)
+
+    def complete() -> list:
+        attempts = store.listStatus(path(staging)) if store.exists(path(staging)) else []
+        return sorted((a.getPath() for a in attempts if store.exists(path(a.getPath(), "_SUCCESS"))), key=str)
+
+    if not complete():
+        options = CSV_OPTIONS if about["Provider"].lower() == "csv" else {}
+        rows.write.format(about["Provider"]).options(**options).save(f"{staging}/{fresh_name('attempt')}")
+    prefix = hashlib.sha256(staging.encode()).hexdigest()[:16]
+    for file in store.listStatus(complete()[0]):
+        if file.getPath().getName().startswith("part-"):
+            target = path(about["Location"], f"{prefix}-{file.getPath().getName()}")
+            if not store.rename(file.getPath(), target):
+                raise OSError(f"could not move {file.getPath()} to {target}")
+    spark.catalog.refreshTable(name)
+
+
 def load_text(
     spark: SparkSession,
     name: str,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trxlens.functions.json_fields import parse_object, typed_fields
+from trxlens.functions.json_fields import allow_repeated_keys, parse_object, typed_fields
 from trxlens.sources.delimited import read_lines
 
 _BLANK = r"^\s*$"
@@ -36,8 +36,9 @@ def parse_json_lines(
     space, one JSON object gives its fields (``corrupt_record`` NULL);
     any other line gives NULL fields and the line as stored in
     ``corrupt_record``. Columns named in ``keep`` (such as a line id) are
-    carried in front.
+    carried in front. Of a repeated key the last value counts.
     """
+    allow_repeated_keys(lines.sparkSession)
     struct = _schema(schema)
     text = F.col(line_col)
     nonblank = lines.where(~text.rlike(_BLANK))
