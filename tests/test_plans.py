@@ -69,3 +69,12 @@ def test_repartitioning_changes_nothing(spark, sf001):
     log = R._log(spark, sf001).repartition(13, "CTY_NAM")
     again = sorted(map(tuple, R.trx.client_recent_stats(R.trx.recent_window(log, R.AS_OF, R.DAYS, "drop")).collect()))
     assert base == again
+
+
+def test_lenient_selection_also_gives_the_matched_columns(spark, sf0001):
+    from trxlens.plans import file_jobs
+
+    with pytest.warns(UserWarning, match="missing from some headers"):
+        file_jobs.csv_select_lenient(spark, sf0001, view="made_for_test")
+    exact = file_jobs.csv_select_columns(spark, sf0001)
+    assert spark.table("made_for_test").exceptAll(exact).isEmpty() and spark.table("made_for_test").count() == exact.count() > 0
