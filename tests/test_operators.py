@@ -8,11 +8,12 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trxlens.operators import relational as rel
 from trxlens.operators import stats
 from trxlens.operators import transactions as trx
-from trxlens.operators.quantiles import QuantileSpec, exact_quantiles
+from trxlens.operators.quantiles import QuantileSpec, exact_quantiles, ranged_pairs
 
 TRX_DDL = "TRX_DAT string, TRX_TIM string, CLT_COD string, TRX_AMT bigint, CTY_NAM string"
 # Made-up transactions around one week: boundaries of the window, of slots, a repeat, other separators.
@@ -165,7 +166,7 @@ def test_linear_quantiles_match_numpy_per_group(spark):
     df = spark.createDataFrame(rows, "g string, x long")
     ps = ["0", "0.1", "0.25", "0.5", "0.9", "0.999", "1"]
     specs = [QuantileSpec(f"p{i}", Decimal(p), "linear") for i, p in enumerate(ps)]
-    got = {r["g"]: r for r in exact_quantiles(df, "x", specs, ["g"], buckets=8).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "x", specs, ["g"]).collect()}
     assert set(got) == {"hot", "wide", "one"}
     for g in got:
         xs = np.array([x for k, x in rows if k == g and x is not None], dtype=float)
@@ -297,7 +298,7 @@ def test_linear_quantiles_of_doubles_match_numpy(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     ps = ["0", "0.01", "0.5", "0.77", "0.99", "1"]
     specs = [QuantileSpec(f"p{i}", Decimal(p), "linear") for i, p in enumerate(ps)]
-    row = exact_quantiles(df, "x", specs, buckets=16).first()
+    row = exact_quantiles(df, "x", specs).first()
     for i, p in enumerate(ps):
         assert row[f"p{i}"] == pytest.approx(np.quantile(np.array(values), float(p)), rel=1e-12)
 
@@ -310,14 +311,13 @@ def test_sort_column_with_a_value_repeated_past_a_chunk(spark):
     assert got == list(enumerate([None] * 5000 + [3] + [7] * 10000 + [9, 9], start=1))
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_max_in_sliding_window_matches_brute_force(spark, parts):
+def test_max_in_sliding_window_matches_brute_force(spark):
     rng = random.Random(5)
     # Made-up event times: a busy key spread over many slices, bursts across slice edges, a lone key.
     rows = [("hot", rng.randint(0, 50_000)) for _ in range(3000)]
     rows += [("edge", t) for t in (3599, 3600, 3601, 7199, 7200, 10799)] + [("one", 42)]
     df = spark.createDataFrame(rows, "k string, t long")
-    got = {r["k"]: r["max_in_window"] for r in trx.max_in_sliding_window(df, "k", "t", 3600, parts).collect()}
+    got = {r["k"]: r["max_in_window"] for r in trx.max_in_sliding_window(df, "k", "t", 3600).collect()}
     expected = {}
     for key in {k for k, _ in rows}:
         times = sorted(t for k, t in rows if k == key)
@@ -438,3 +438,27 @@ def test_refund_share_and_city_spellings(spark, tmp_path):
     spellings = sorted(map(tuple, R.trx_city_spelling_report(spark, folder).collect()), key=repr)
     assert spellings == sorted([("Oslo", "  Oslo", 1), ("Oslo", "oslo", 1), ("Oslo", "OSLO ", 1),
                                 (None, "Nowhere", 1), (None, None, 1)], key=repr)
+
+
+@pytest.mark.parametrize("kind", ["seconds", "ids", "doubles", "long tail"])
+def test_ranges_of_any_values_hold_similar_shares(spark, kind):
+    rows = spark.range(40_000)
+    value = {
+        "seconds": F.lit(1_700_000_000) + F.col("id") * 60,
+        "ids": F.lit(9_000_000_000_000) + F.col("id"),
+        "doubles": F.lit(0.5) + F.col("id") / 1e9,
+        "long tail": F.pow(F.lit(1.0005), F.col("id")),
+    }[kind]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these ranges are small enough for one task
+    try:
+        pairs = ranged_pairs(rows.select(value.alias("x"), F.lit(1).alias("_w")), "x")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = pairs.groupBy("_b").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).orderBy("_b").collect()
+    assert len(ranges) == 8 and max(r["n"] for r in ranges) < 2 * 40_000 / 8
+    assert all(a["hi"] < b["lo"] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_sort_column_of_texts(spark):
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "s string")
+    assert sorted(map(tuple, rel.sort_column(df, "s").collect())) == [(1, None), (2, "a"), (3, "b"), (4, "b")]

@@ -6,17 +6,18 @@ not exact. This operator finds exact order statistics without gathering a
 group anywhere:
 
 1. Count each distinct value per group (partial aggregation, so a value that
-   repeats a billion times is one row after the map side). These pairs feed
-   several branches, so they are saved once to the shared checkpoint folder.
-2. Give each value an order-preserving bucket: for integral and decimal
-   values a fixed rule (sign, octave of the magnitude, sixteen steps per
-   octave), for floating values boundaries from a sketch of the distinct
-   values. Buckets only spread the work; they never change the answer.
-3. Sum counts per (group, bucket) and turn them into starting offsets and the
-   group total ``n``: a window over a few hundred rows per group.
+   repeats a billion times is one row after the map side).
+2. Deal these pairs out by range of (group, value), with boundaries that Spark
+   samples from the pairs themselves, and save them once to the shared
+   checkpoint folder with the number of their range. Whatever the values'
+   type and spread, a range holds about as many distinct values as any other,
+   and more values make more ranges. Ranges only spread the work; they never
+   change the answer.
+3. Sum counts per (group, range) and turn them into starting offsets and the
+   group total ``n``: a window over one row per range.
 4. Each requested quantile needs at most two ranks. The offsets say which
-   bucket holds each of them; only those buckets are ranked value by value,
-   with a running sum inside the bucket. A group that holds a third of all
+   range holds each of them; only those ranges are ranked value by value,
+   with a running sum inside the range. A group that holds a third of all
    rows is thus never ranked in one task, and most of it is never ranked.
 5. Combine the picked values per group.
 
@@ -40,11 +41,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trxlens.session import cut_lineage
 
-DEFAULT_BUCKETS = 32
 SUB_STEPS = 16
 _P_TYPE = "decimal(20,18)"
 _N_TYPE = "decimal(38,18)"
@@ -126,37 +125,32 @@ def order_bucket(x: Column, steps: int = SUB_STEPS) -> Column:
     return F.when(x < 0, -level - F.lit(1)).otherwise(level)
 
 
+def ranged_pairs(counts: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``counts`` saved once, with the number ``_b`` of the range of (group, value) that each row fell into.
+
+    The range numbers order like the values within a group. They come from
+    sampled boundaries, so they hold only for the saved rows. Callers that
+    compute more than quantiles from the same pairs save them with this and
+    pass the result on: the pairs are then written and their source read once.
+    """
+    dealt = counts.repartitionByRange(*[F.col(c) for c in (*group_cols, value_col)])
+    return cut_lineage(dealt.withColumn("_b", F.spark_partition_id()))
+
+
 def _bucketed_counts(
-    counts: DataFrame,
-    value_col: str,
-    weight_col: str,
-    group_cols: Sequence[str],
-    buckets: int,
-    materialize: bool,
+    counts: DataFrame, value_col: str, weight_col: str, group_cols: Sequence[str]
 ) -> tuple[list[str], bool, DataFrame, DataFrame]:
-    """(group keys, whether global, bucketed pairs, per-bucket offsets with the group total ``_n``)."""
+    """(group keys, whether global, pairs with their range, per-range offsets with the group total ``_n``)."""
     global_only = not group_cols
     # Without group columns everything is one group under a constant key; the
-    # per-group side tables then hold one row per bucket, a proven size for a
+    # per-group side tables then hold one row per range, a proven size for a
     # broadcast.
     g = ["_g"] if global_only else list(group_cols)
     key_cols = [F.lit(0).alias("_g")] if global_only else [F.col(c) for c in g]
-    d = counts.select(
-        *key_cols, F.col(value_col).alias("_x"), F.col(weight_col).cast("long").alias("_w")
+    saved = counts if "_b" in counts.columns else ranged_pairs(counts, value_col, group_cols)
+    d = saved.select(
+        *key_cols, F.col(value_col).alias("_x"), F.col(weight_col).cast("long").alias("_w"), "_b"
     ).where(F.col("_x").isNotNull() & (F.col("_w") > 0))
-    if materialize:
-        d = cut_lineage(d)
-    if isinstance(counts.schema[value_col].dataType, (T.FloatType, T.DoubleType)):
-        # Floating values may crowd into a narrow range: take data-driven
-        # boundaries from a sketch of the distinct values instead of the rule.
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = d.groupBy(*g).agg(F.percentile_approx("_x", fractions, 1000).alias("_bounds"))
-        bounds = F.broadcast(bounds) if global_only else bounds
-        d = join_null_safe(d, bounds, g).withColumn(
-            "_b", F.size(F.filter("_bounds", lambda bound: bound < F.col("_x"))).cast("long")
-        ).drop("_bounds")
-    else:
-        d = d.withColumn("_b", order_bucket(F.col("_x")))
     per_bucket = d.groupBy(*g, "_b").agg(F.sum("_w").alias("_bw"))
     running = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     offsets = per_bucket.select(
@@ -174,8 +168,6 @@ def rank_intervals(
     value_col: str,
     weight_col: str,
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Rank interval of every distinct value in its group's sorted list.
 
@@ -185,12 +177,10 @@ def rank_intervals(
     ``_lo``, ``_hi``), the 1-based ranks that the value's copies occupy.
     Without group columns a constant key ``_g`` stands for the single group.
 
-    The pairs feed several branches of the plan; with ``materialize`` they are
-    written once to the shared checkpoint folder, so the source is read once
-    and the branches read the (much smaller) pairs. Pass ``False`` when the
-    caller has already materialised ``counts``.
+    The pairs feed several branches of the plan, so they are saved once unless
+    ``counts`` already comes from :func:`ranged_pairs`.
     """
-    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols, buckets, materialize)
+    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols)
     starts = offsets.select(*g, "_b", "_off")
     starts = F.broadcast(starts) if global_only else starts
     in_bucket = Window.partitionBy(*g, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
@@ -210,8 +200,6 @@ def exact_quantiles_from_counts(
     weight_col: str,
     specs: Sequence[QuantileSpec],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    materialize: bool = True,
 ) -> DataFrame:
     """Exact quantiles from (group, value, weight) rows with distinct values per group.
 
@@ -220,15 +208,16 @@ def exact_quantiles_from_counts(
     columns it returns exactly one row; the quantiles are NULL and ``n`` is 0
     when there is no value.
 
-    Only the buckets that hold a requested rank are ranked value by value;
-    every other bucket contributes just its count.
+    Only the ranges that hold a requested rank are ranked value by value;
+    every other range contributes just its count. ``counts`` may come from
+    :func:`ranged_pairs`; otherwise it is saved first.
     """
-    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols, buckets, materialize)
+    g, global_only, d, offsets = _bucketed_counts(counts, value_col, weight_col, group_cols)
     n = F.col("_n")
     pairs = [_rank_pair(s, n) for s in specs]
     ranks = F.array_distinct(F.array(*[r for a, b, _ in pairs for r in (a, b)]))
     # Every offsets row knows its group's total, so it can tell which wanted
-    # ranks fall inside its bucket: at most two per requested quantile and group.
+    # ranks fall inside its range: at most two per requested quantile and group.
     first, last = F.col("_off"), F.col("_off") + F.col("_bw")
     needed = offsets.select(
         *g, "_b", "_off", "_n", F.filter(ranks, lambda r: (r > first) & (r <= last)).alias("_rs")
@@ -265,8 +254,7 @@ def exact_quantiles(
     value_col: str,
     specs: Sequence[QuantileSpec],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` over raw rows, NULLs skipped, repeated rows each time."""
     counts = value_counts(df, value_col, group_cols)
-    return exact_quantiles_from_counts(counts, value_col, "_w", specs, group_cols, buckets)
+    return exact_quantiles_from_counts(counts, value_col, "_w", specs, group_cols)

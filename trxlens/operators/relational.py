@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trxlens.operators.quantiles import SUB_STEPS, order_bucket, rank_intervals
+from trxlens.operators.quantiles import SUB_STEPS, order_bucket, rank_intervals, ranged_pairs
+from trxlens.session import cut_lineage
 
 JOIN_TYPES = ("cross", "inner", "left", "right", "full", "semi", "anti")
 
@@ -38,6 +39,12 @@ def hot_keys(df: DataFrame, key: str, support: float) -> list:
     return [k for k in found if k is not None]
 
 
+def _hot_counts(per_key: DataFrame, support: float) -> list:
+    """Key values with more than ``support`` of the rows, from counts ``_n`` per key ``_lk`` (fewer than ``1 / support``)."""
+    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    return [r[0] for r in per_key.where(F.col("_lk").isNotNull() & (F.col("_n") > support * total)).select("_lk").collect()]
+
+
 def _salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: list, salts: int):
     """Spread each hot key's left rows over ``salts`` sub-keys and copy its right rows to every sub-key."""
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
@@ -71,7 +78,13 @@ def equi_join(
     """
     if how not in JOIN_TYPES or how == "cross":
         raise ValueError(f"unsupported equi-join type {how!r}")
-    hot = hot_keys(left, left_key, hot_key_support) if hot_key_support else []
+    per_key = None
+    if how in ("right", "full"):
+        # One count per left key tells both the hot keys and which right rows have no partner.
+        per_key = cut_lineage(left.groupBy(F.col(left_key).alias("_lk")).agg(F.count(F.lit(1)).alias("_n")))
+        hot = _hot_counts(per_key, hot_key_support) if hot_key_support else []
+    else:
+        hot = hot_keys(left, left_key, hot_key_support) if hot_key_support else []
     n_salts = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(lft: DataFrame, rgt: DataFrame, lkey: str, rkey: str, spark_how: str) -> DataFrame:
@@ -96,7 +109,7 @@ def equi_join(
     # right / full: the matched (or left-preserving) part plus the right rows
     # whose key never occurs on the left, found against the distinct left keys.
     matched = join(left, r, left_key, rkey, "inner" if how == "right" else "left")
-    left_keys = left.select(F.col(left_key).alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
+    left_keys = per_key.select("_lk").where(F.col("_lk").isNotNull())
     right_only = r.join(left_keys, r[rkey] == left_keys["_lk"], "left_anti")
     filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
     right_only = right_only.select(*filler, *[F.col(c) for c in r.columns])
@@ -220,7 +233,7 @@ def sort_column(df: DataFrame, column: str) -> DataFrame:
     running sum, and the interval is expanded back into one row per position.
     No step orders or holds the whole column in one task.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
+    counts = ranged_pairs(df.groupBy(column).agg(F.count(F.lit(1)).alias("_w")), column)
     nulls = counts.where(F.col(column).isNull()).select(F.lit(0).alias("_g"), F.col("_w").alias("_nulls"))
     _, ranked = rank_intervals(counts.where(F.col(column).isNotNull()), column, "_w")
     null_rows = nulls.select(F.lit(1).cast("long").alias("_lo"), F.col("_nulls").alias("_hi"))

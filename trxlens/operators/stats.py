@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, median_spec
-from trxlens.session import cut_lineage
+from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, median_spec, ranged_pairs
 
 _EXACT_SUM = "decimal(38,0)"
 
@@ -113,7 +112,7 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
     """
     _numeric(df, column)
     kind = df.schema[column].dataType
-    pairs = cut_lineage(_value_counts(df, column))
+    pairs = ranged_pairs(_value_counts(df, column), column)
     x, w = F.col(column), F.col("_w")
     # Integers sum exactly in DECIMAL(38,0) and return BIGINT; decimals keep their scale.
     if isinstance(kind, T.DecimalType):
@@ -129,7 +128,7 @@ def column_profile(df: DataFrame, column: str) -> DataFrame:
         F.max(x).alias("max_value"),
     )
     specs = [median_spec("median_value"), QuantileSpec("p25_value", Decimal("0.25"), "linear")]
-    quant = exact_quantiles_from_counts(pairs, column, "_w", specs, materialize=False)
+    quant = exact_quantiles_from_counts(pairs, column, "_w", specs)
     key = F.lit(0).alias("_row")
     both = simple.select(key, "*").join(F.broadcast(quant.select(key, "median_value", "p25_value")), "_row")
     return both.select(

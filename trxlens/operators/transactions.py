@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trxlens.functions.parsing import date_key, date_to_key, slot_of_hour, time_key, trx_date, trx_hour, year_floor_text
-from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, join_null_safe, median_spec
-from trxlens.session import cut_lineage
+from trxlens.operators.quantiles import QuantileSpec, exact_quantiles_from_counts, join_null_safe, median_spec, ranged_pairs
 
 # Field order of a transaction record as JSON schema inference gives it.
 TRX_FIELDS = ("CLT_COD", "CTY_NAM", "TRX_AMT", "TRX_DAT", "TRX_TIM")
@@ -208,11 +207,12 @@ def daily_count(window_rows: DataFrame, date_col: str = "trx_date") -> DataFrame
 
 def daily_median_amount(window_rows: DataFrame, amount_col: str = "TRX_AMT", date_col: str = "trx_date") -> DataFrame:
     """Exact median amount per active day; NULL for a day with only NULL amounts."""
-    triples = cut_lineage(window_rows.groupBy(date_col, amount_col).agg(F.count(F.lit(1)).alias("_w")))
+    triples = window_rows.groupBy(date_col, amount_col).agg(F.count(F.lit(1)).alias("_w"))
+    triples = ranged_pairs(triples, amount_col, [date_col])
     days = triples.select(date_col).distinct()
     counts = triples.where(F.col(amount_col).isNotNull())
     med = exact_quantiles_from_counts(
-        counts, amount_col, "_w", [median_spec("amount_median")], [date_col], materialize=False
+        counts, amount_col, "_w", [median_spec("amount_median")], [date_col]
     )
     return join_null_safe(days, med.drop("n"), [date_col], "left")
 
@@ -312,7 +312,12 @@ def recent_summary(
     once and the shuffle carries distinct amounts, not rows.
     """
     window_rows = recent_window(df, as_of, days, on_bad, date_col)
-    pairs = cut_lineage(window_rows.groupBy(amount_col).agg(F.count(F.lit(1)).alias("_w")))
+    return summary_of_pairs(window_rows.groupBy(amount_col).agg(F.count(F.lit(1)).alias("_w")), days, amount_col)
+
+
+def summary_of_pairs(pairs: DataFrame, days: int, amount_col: str = "TRX_AMT") -> DataFrame:
+    """The metrics of :func:`recent_summary` from (amount, count ``_w``) pairs of a window of ``days`` days."""
+    pairs = ranged_pairs(pairs, amount_col)
     amt = F.col(amount_col)
     totals = pairs.agg(
         F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("trx_count"),
@@ -320,7 +325,7 @@ def recent_summary(
         F.coalesce(F.sum(F.when(amt.isNotNull(), F.col("_w"))), F.lit(0)).alias("_n"),
     )
     med = exact_quantiles_from_counts(
-        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], materialize=False
+        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")]
     )
     both = _one_row_join(totals, med.select("amount_median"))
     return both.select(
@@ -343,9 +348,8 @@ def window_sweep(
 ) -> DataFrame:
     """Recent-window metrics for several window lengths, one row per length, from one read.
 
-    The widest window is reduced to (date, amount, count) triples; each triple
-    is then fanned out to the windows that contain its date (at most
-    ``len(lengths)`` copies of an already small table).
+    The widest window is reduced to one row per amount, which counts the
+    amount in every window; only these reduced rows are unfolded.
     """
     lengths = sorted(set(int(d) for d in lengths))
     if not lengths or lengths[0] < 1:
@@ -363,18 +367,17 @@ def window_sweep(
             F.col("trx_date").alias("_day"), amount_col
         )
         bounds = [F.lit(cutoff_date(as_of_d, d)) for d in lengths]
-    triples = rows.groupBy("_day", amount_col).agg(F.count(F.lit(1)).alias("_w"))
-    cutoffs = F.array(*[F.struct(F.lit(d).alias("d"), c.alias("c")) for d, c in zip(lengths, bounds)])
-    fanned = triples.select(
-        F.explode(F.filter(cutoffs, lambda w: F.col("_day") > w["c"])).alias("_win"), amount_col, "_w"
-    ).select(F.col("_win.d").cast("int").alias("days"), amount_col, "_w")
-    per_len = cut_lineage(fanned.groupBy("days", amount_col).agg(F.sum("_w").alias("_w")))
+    # One group per amount, with one conditional count per window length.
+    within = F.array(*[F.struct(F.lit(d).alias("days"), F.count_if(F.col("_day") > c).alias("_w")) for d, c in zip(lengths, bounds)])
+    per_amount = rows.groupBy(amount_col).agg(within.alias("_windows"))
+    unfolded = per_amount.select(amount_col, F.inline("_windows")).where(F.col("_w") > 0)
+    per_len = ranged_pairs(unfolded, amount_col, ["days"])
     amt = F.col(amount_col)
     totals = per_len.groupBy("days").agg(
         F.sum("_w").cast("long").alias("trx_count"), _weighted_total(per_len, amount_col).alias("amount_sum")
     )
     med = exact_quantiles_from_counts(
-        per_len.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], ["days"], materialize=False
+        per_len.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], ["days"]
     ).drop("n")
     spark = df.sparkSession
     all_lengths = spark.createDataFrame([(d,) for d in lengths], "days int")
@@ -395,14 +398,14 @@ def client_recent_stats(
     window_rows: DataFrame, key: str = "CLT_COD", amount_col: str = "TRX_AMT"
 ) -> DataFrame:
     """Per key value: row count, total and exact median amount over the window rows."""
-    pairs = cut_lineage(window_rows.groupBy(key, amount_col).agg(F.count(F.lit(1)).alias("_w")))
+    pairs = ranged_pairs(window_rows.groupBy(key, amount_col).agg(F.count(F.lit(1)).alias("_w")), amount_col, [key])
     amt = F.col(amount_col)
     totals = pairs.groupBy(key).agg(
         F.sum("_w").cast("long").alias("trx_count"),
         F.coalesce(_weighted_total(pairs, amount_col), F.lit(0)).alias("amount_sum"),
     )
     med = exact_quantiles_from_counts(
-        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], [key], materialize=False
+        pairs.where(amt.isNotNull()), amount_col, "_w", [median_spec("amount_median")], [key]
     ).drop("n")
     return join_null_safe(totals, med, [key], "left")
 
@@ -437,29 +440,18 @@ def event_seconds(df: DataFrame, date_col: str = "TRX_DAT", time_col: str = "TRX
     return F.unix_date(day).cast("long") * 86400 + seconds_of_day.cast("long")
 
 
-def max_in_sliding_window(rows: DataFrame, key: str, seconds_col: str, width: int, parts: int = 1) -> DataFrame:
+def max_in_sliding_window(rows: DataFrame, key: str, seconds_col: str, width: int) -> DataFrame:
     """Per key, the largest number of rows within any ``width``-second span ``[t, t + width)``.
 
-    Time is cut into slices of ``width / parts`` seconds. A span starting in
-    slice ``j`` ends by slice ``j + parts``, so every row is also copied into
-    the ``parts`` slices before its own as look-ahead, and each window task
-    holds one key's rows of ``parts + 1`` slices: a key holding a third of all
-    rows is spread over all of its slices. Raise ``parts`` to split even a
-    single busy span of one key, at ``parts + 1`` copies per row.
+    Rows are first counted per key and second. Time is cut into slices of
+    ``width`` seconds; a span ends in the slice after the one it starts in, so
+    every count is also copied into the slice before its own. A window task
+    thus holds at most ``2 * width`` counts of one key, however busy the key is.
     """
-    if width % parts:
-        raise ValueError("width must be a multiple of parts")
-    step = width // parts
     t = F.col(seconds_col)
-    shifted = rows.select(
-        key,
-        t.alias("_t"),
-        F.floor(t / F.lit(step)).cast("long").alias("_own"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("_back"),
-    )
-    both = shifted.select(
-        key, "_t", (F.col("_own") - F.col("_back")).alias("_s"), (F.col("_back") == 0).alias("_start")
-    )
+    per_second = rows.groupBy(key, t.alias("_t")).agg(F.count(F.lit(1)).alias("_w"))
+    own = F.floor(F.col("_t") / F.lit(width)).cast("long")
+    both = per_second.select(key, "_t", "_w", F.explode(F.array(own, own - 1)).alias("_s"), own.alias("_own"))
     span = Window.partitionBy(key, "_s").orderBy("_t").rangeBetween(0, width - 1)
-    counted = both.withColumn("_n", F.count(F.lit(1)).over(span)).where(F.col("_start"))
+    counted = both.withColumn("_n", F.sum("_w").over(span)).where(F.col("_s") == F.col("_own"))
     return counted.groupBy(key).agg(F.max("_n").alias("max_in_window"))

@@ -77,21 +77,29 @@ def trx_json_export_metrics(
 ) -> DataFrame:
     """Recent count and total straight from the raw JSON export, unreadable lines set aside.
 
-    The export is parsed once and saved; the unreadable lines (with their
-    line ids) go to a quarantine table and the metrics come from one
-    aggregate over the saved rows.
+    The export is parsed once. What is saved of it are the recent rows'
+    amounts, one flag per other line and the unreadable lines, which go on
+    to a quarantine table with their line ids.
     """
     lines = read_table(spark, data_dir, "trx_json_lines")
-    parsed = cut_lineage(json_lines.parse_json_lines(lines, TRX_JSON_SCHEMA, "line", keep=("line_id",)))
-    _, bad = json_lines.split_readable(parsed, ("line_id",))
-    bad.write.mode("errorifexists").parquet(fresh_path(spark, "quarantine-json"))
-    readable = F.col("corrupt_record").isNull()
-    recent = readable & (trx_date("TRX_DAT") > F.lit(cutoff_date(as_of, days)))
-    return parsed.agg(
+    parsed = json_lines.parse_json_lines(lines, TRX_JSON_SCHEMA, "line", keep=("line_id",))
+    bad = F.col("corrupt_record").isNotNull()
+    recent = ~bad & F.coalesce(trx_date("TRX_DAT") > F.lit(cutoff_date(as_of, days)), F.lit(False))
+    kept = cut_lineage(
+        parsed.select(
+            F.when(bad, F.col("line_id")).alias("line_id"),
+            F.col("corrupt_record").alias("line"),
+            recent.alias("recent"),
+            F.when(recent, F.col("TRX_AMT")).alias("amount"),
+        )
+    )
+    unreadable = kept.where(F.col("line").isNotNull()).select("line_id", "line")
+    unreadable.write.mode("errorifexists").parquet(fresh_path(spark, "quarantine-json"))
+    return kept.agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(~readable).alias("lines_quarantined"),
-        F.count_if(recent).alias("trx_count"),
-        F.coalesce(F.sum(F.when(recent, F.col("TRX_AMT"))), F.lit(0)).cast("long").alias("amount_sum"),
+        F.count("line").alias("lines_quarantined"),
+        F.count_if("recent").alias("trx_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount_sum"),
     )
 
 

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trxlens.cli import dispatch
 from trxlens.operators import transactions as trx
-from trxlens.operators.quantiles import join_null_safe
+from trxlens.operators.quantiles import join_null_safe, ranged_pairs
 from trxlens.operators.relational import band_join, equi_join
-from trxlens.session import fresh_path
-from trxlens.sources.tables import read_table
+from trxlens.session import cut_lineage, fresh_path
+from trxlens.sources.tables import read_table, table_path
 
 AS_OF = dt.date(2024, 6, 30)
 DAYS = 7
@@ -165,7 +166,7 @@ def trx_region_recent_amount(spark: SparkSession, data_dir: str, as_of=AS_OF, da
 
     The window is first reduced to one row per distinct city text, so the
     lookup join and its string normalisation touch hundreds of rows, not the
-    log; the city table is broadcast only after its size is checked.
+    log.
     """
     per_city = _window(spark, data_dir, as_of, days).groupBy("CTY_NAM").agg(
         F.count(F.lit(1)).alias("trx_count"), F.sum("TRX_AMT").alias("amount_sum")
@@ -201,7 +202,9 @@ def trx_segment_amount_percentiles(spark: SparkSession, data_dir: str, as_of=AS_
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     accounts = read_table(spark, data_dir, "client_accounts").select("CLT_COD", F.lower("segment").alias("segment"))
-    # The busiest client has many distinct amounts: salt it on the way to its account.
+    # The busiest client has many distinct amounts: salt it on the way to its account. The pairs are saved
+    # because the search for busy clients and the join both read them.
+    pairs = cut_lineage(pairs)
     with_segment = equi_join(pairs, accounts, "CLT_COD", "CLT_COD", "left", "_acct", hot_key_support=HOT_CLIENT_SHARE)
     by_segment = with_segment.groupBy("segment", "TRX_AMT").agg(F.sum("_w").alias("_w"))
     quartiles = [("p25", "0.25"), ("p50", "0.5"), ("p90", "0.9")]
@@ -256,7 +259,9 @@ def trx_city_recent_median(spark: SparkSession, data_dir: str, as_of=AS_OF, days
     matched = pairs.withColumn("_key", _city_key(F.col("CTY_NAM"))).join(
         cities, "_key", "left"
     )
-    by_city = matched.groupBy("city_name", "TRX_AMT").agg(F.sum("_w").alias("_w"))
+    by_city = ranged_pairs(
+        matched.groupBy("city_name", "TRX_AMT").agg(F.sum("_w").alias("_w")), "TRX_AMT", ["city_name"]
+    )
     counts = by_city.groupBy("city_name").agg(F.sum("_w").cast("long").alias("trx_count"))
     med = trx.grouped_percentiles(
         by_city.where(F.col("TRX_AMT").isNotNull()), "city_name", "TRX_AMT", "_w", [("amount_median", "0.5")]
@@ -356,9 +361,8 @@ def trx_city_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trx_client_velocity(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
     """Per client, the most transactions within any one hour of the window, for spotting card testing.
 
-    Rows need a readable date and time. The sliding count runs per (client,
-    hour) with the next hour as look-ahead, so the busiest client is spread
-    over all of its hours.
+    Rows need a readable date and time. They are counted per client and second
+    before the sliding count, which runs hour by hour.
     """
     window_rows = _window(spark, data_dir, as_of, days)
     timed = window_rows.select("CLT_COD", trx.event_seconds(window_rows).alias("_sec")).where(
@@ -381,6 +385,11 @@ def trx_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.where(F.col("copies") > 1).withColumn("spread_seconds", spread)
 
 
+def command_dispatch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The command line's count verb on the log: ``select count from <log> where 7``."""
+    return dispatch(spark, ["select", "count", "from", table_path(data_dir, "trx_log"), "where", "7"], as_of)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their own names, stating what each report returns; tests compare the
@@ -492,14 +501,6 @@ GROUP BY b.band_id, b.band_name"""
 TRX_UNKNOWN_CLIENTS_SQL = """
 SELECT CLT_COD, count(*)::BIGINT AS trx_count, min(recv_ts) AS first_recv, max(recv_ts) AS last_recv
 FROM trx_log WHERE CLT_COD NOT IN (SELECT CLT_COD FROM client_accounts) GROUP BY CLT_COD"""
-
-
-def command_dispatch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The command line's count verb on the log: ``select count from <log> where 7``."""
-    from trxlens.cli import dispatch
-    from trxlens.sources.tables import table_path
-
-    return dispatch(spark, ["select", "count", "from", table_path(data_dir, "trx_log"), "where", "7"], as_of)
 TRX_CLIENT_DAILY_ACTIVITY_SQL = _W + """
 SELECT CLT_COD, trx_date, count(*)::BIGINT AS trx_count, coalesce(sum(TRX_AMT), 0)::BIGINT AS amount_sum
 FROM w GROUP BY CLT_COD, trx_date"""
