@@ -29,10 +29,10 @@ def test_stored_log_prunes_the_window(spark, sf001):
     assert tuple(stored_summary) == tuple(R.trx_recent_summary(spark, sf001).first())
 
 
-def test_stored_log_with_several_files_per_day(spark, sf001):
+def test_stored_log_keeps_unreadable_rows_and_daily_counts(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="trxlens-store-"), "log")
     log = read_table(spark, sf001, "trx_log")
-    store_log(log, path, files_per_day=3)
+    store_log(log, path)
     stored = read_stored_log(spark, path)
     assert stored.count() == log.count()
     assert stored.where("trx_date IS NULL").count() == trx.normalize_date(log, on_bad="keep").where("trx_date IS NULL").count()

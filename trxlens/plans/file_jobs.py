@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trxlens.functions.json_fields import allow_repeated_keys, parse_object, typed_fields
 from trxlens.functions.parsing import trx_date
-from trxlens.operators.transactions import TRX_DECLARED_SCHEMA, TRX_JSON_SCHEMA, cutoff_date
+from trxlens.operators.transactions import TRX_DECLARED_DDL, TRX_DECLARED_SCHEMA, TRX_JSON_SCHEMA, cutoff_date
 from trxlens.session import cut_lineage, fresh_path
-from trxlens.sources import delimited, json_lines, sheets
+from trxlens.sources import catalog, delimited, json_lines, sheets
 from trxlens.sources.tables import read_table
 
 # The column request used by the spreadsheet-export reports.
@@ -103,6 +104,44 @@ def trx_json_export_metrics(
     )
 
 
+def trx_exports_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON, CSV and text exports in one catalog table under the declared schema.
+
+    A line is accepted when all five fields are there, none is empty and the
+    amount is a 32-bit integer. The other lines that are not blank go to a
+    quarantine table with their source and line id.
+    """
+    allow_repeated_keys(spark)
+    schema, line = TRX_DECLARED_SCHEMA, F.col("line")
+    comma = F.split(F.regexp_replace(line, "\r\\z", ""), ",", -1)
+    marked = delimited.literal_split(line, delimited.HIVE_SEPARATOR)
+    exports = {
+        "json": ("trx_json_lines", typed_fields(parse_object("line"), schema)),
+        "csv": ("trx_csv_lines", delimited.fields_to_schema(F.when(F.size(comma) == 5, comma), schema, minus_only=True)),
+        "text": ("trx_hive_lines", delimited.fields_to_schema(marked, schema, delimited.HIVE_NULL, minus_only=True)),
+    }
+    parsed = None
+    for source, (name, fields) in exports.items():
+        lines = read_table(spark, data_dir, name).where(~line.rlike(r"^\s*$"))
+        rows = lines.select(F.lit(source).alias("source"), "line_id", "line", *fields)
+        parsed = rows if parsed is None else parsed.unionByName(rows)
+    complete = F.lit(True)
+    for field in schema.fields:
+        complete = complete & F.col(field.name).isNotNull() & (F.col(field.name).cast("string") != "")
+    parsed = cut_lineage(parsed.select("source", "line_id", *schema.names, F.when(~complete, line).alias("rejected")))
+    rejected = parsed.where(F.col("rejected").isNotNull()).select("source", "line_id", F.col("rejected").alias("line"))
+    rejected.write.mode("errorifexists").parquet(fresh_path(spark, "quarantine-exports"))
+    table = f"{catalog.create_database(spark)}.transactions"
+    catalog.create_table(spark, table, f"source STRING, line_id BIGINT, {TRX_DECLARED_DDL}")
+    parsed.where(F.col("rejected").isNull()).drop("rejected").write.insertInto(table)
+    return spark.table(table)
+
+
+def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the JSON export, nested ones too, with the JSON types found there and their lines."""
+    return json_lines.field_inventory(read_table(spark, data_dir, "trx_json_lines"), "line")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
@@ -159,3 +198,11 @@ SELECT count(*)::BIGINT AS lines_read, count(*) FILTER (WHERE j IS NULL)::BIGINT
        coalesce(sum(TRX_AMT) FILTER (WHERE j IS NOT NULL AND trx_date > DATE '2024-06-23'), 0)::BIGINT AS amount_sum
 FROM d"""
 JSON_INGEST_SQL = f"SELECT line_id, CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM FROM ({_JSON_TYPED}) WHERE j IS NOT NULL"
+TRX_EXPORTS_CONSOLIDATE_SQL = f"""
+WITH j AS (SELECT 'json' AS source, line_id, TRX_DAT, TRX_TIM, CLT_COD, TRY_CAST(TRX_AMT AS INT) AS TRX_AMT, CTY_NAM FROM ({_JSON_TYPED})),
+c AS (SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM trx_csv_lines),
+h AS (SELECT line_id, [CASE WHEN x <> '\\N' THEN x END FOR x IN string_split(line, chr(1))] AS f FROM trx_hive_lines),
+t AS (SELECT 'csv' AS source, line_id, f FROM c WHERE len(f) = 5 UNION ALL SELECT 'text', line_id, f FROM h WHERE len(f) >= 5),
+a AS (SELECT * FROM j UNION ALL
+      SELECT source, line_id, f[1], f[2], f[3], CASE WHEN regexp_matches(f[4], '^-?[0-9]+$') THEN TRY_CAST(f[4] AS INT) END, f[5] FROM t)
+SELECT * FROM a WHERE TRX_DAT <> '' AND TRX_TIM <> '' AND CLT_COD <> '' AND TRX_AMT IS NOT NULL AND CTY_NAM <> ''"""

@@ -13,6 +13,12 @@ Two ways to read, for two needs:
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,3 +85,64 @@ def register_json_view(
 def select_path(df: DataFrame, key_cols: tuple[str, ...], path: str, alias: str) -> DataFrame:
     """Key columns plus a dotted path; through an array of structs it yields an array, never rows."""
     return df.select(*key_cols, F.col(path).alias(alias))
+
+
+def _typed_paths(value, path: str) -> Iterator[tuple[str, str]]:
+    """(path, JSON type) of a decoded value and of all that it holds; numbers arrive as their type's name."""
+    if isinstance(value, _Number):
+        yield path, value.kind
+    elif isinstance(value, dict):
+        if path:
+            yield path, "object"
+        for key, inner in value.items():
+            yield from _typed_paths(inner, f"{path}.{key}" if path else key)
+    elif isinstance(value, list):
+        yield path, "array"
+        for inner in value:
+            yield from _typed_paths(inner, f"{path}[]")
+    else:
+        yield path, "null" if value is None else "boolean" if isinstance(value, bool) else "string"
+
+
+@dataclass(frozen=True)
+class _Number:
+    kind: str
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(
+    parse_int=lambda _: _Number("integer"), parse_float=lambda _: _Number("decimal"), parse_constant=_no_constant
+)
+
+
+def _line_paths(line: str) -> set[tuple[str, str]]:
+    """The distinct (path, type) pairs of a line that is one JSON object; none for any other line."""
+    try:
+        value = _DECODER.decode(line.strip(" \t\r\n\f\v"))
+        return set(_typed_paths(value, "")) if isinstance(value, dict) else set()
+    except (ValueError, RecursionError):
+        return set()
+
+
+def field_inventory(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every field path of JSON Lines with each JSON type found there: ``path, json_type, line_count``.
+
+    Nested fields have dotted paths, array elements end in ``[]``. Numbers
+    are told apart by how they are written, which typed readers no longer
+    show, so the lines are walked in Python; each batch is counted before
+    anything is shuffled. Lines that are not one JSON object, or are nested
+    beyond Python's recursion limit, give nothing.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter(pair for line in batch[line_col].dropna() for pair in _line_paths(line))
+            # Unpaired surrogates cannot be stored as text.
+            rows = [(path.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), kind, n) for (path, kind), n in found.items()]
+            yield pd.DataFrame(rows, columns=["path", "json_type", "line_count"])
+
+    counted = lines.select(line_col).mapInPandas(count, "path string, json_type string, line_count long")
+    return counted.groupBy("path", "json_type").agg(F.sum("line_count").alias("line_count"))

@@ -18,10 +18,12 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trxlens.functions.parsing import MINUS_DIGITS
 from trxlens.operators.relational import equi_join
+from trxlens.session import cut_lineage
 
 # Exports holding more than this share of all data lines are salted when lines meet their header.
 HOT_SHEET_SHARE = 0.01
@@ -107,3 +109,47 @@ def sheet_select_lenient(lines: DataFrame, requested: Sequence[str]) -> tuple[Da
     if names:
         warnings.warn(f"requested column(s) missing from some headers: {', '.join(sorted(names))}", stacklevel=2)
     return sheet_select(lines, requested), missing
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Header-first CSV files under ``path`` as the lines that this module works on.
+
+    ``sheet_id`` is a file's location and ``line_no`` is 1 for its header; the
+    other lines' numbers only tell them apart and keep their order.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("sheet_id"),
+        F.col("_metadata.file_name").alias("sheet_name"),
+        # Orders the lines of a file: the bytes at which their split starts, then their place in it.
+        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at")).alias("_at"),
+        F.col("value").alias("line"),
+    )
+    rows = cut_lineage(rows)
+    first = rows.groupBy("sheet_id").agg(F.min("_at").alias("_first")).select(F.col("sheet_id").alias("_id"), "_first")
+    # One header per file is found by its place, which no other line shares.
+    joined = rows.join(first, (F.col("sheet_id") == F.col("_id")) & (F.col("_at") == F.col("_first")), "left")
+    number = F.when(F.col("_id").isNotNull(), F.lit(1)).otherwise(F.col("_at.at") + 2)
+    return joined.select("sheet_id", "sheet_name", number.cast("long").alias("line_no"), "line")
+
+
+def column_profile(lines: DataFrame) -> DataFrame:
+    """Per column name over all sheets: where it occurs and what its cells hold.
+
+    The cells are reduced to counts per (name, value) before anything else is
+    computed, so a name that every sheet has is spread over its values.
+    """
+    names = _headers(lines).select("sheet_id", F.explode(F.array_distinct("_names")).alias("col_name"))
+    files = names.groupBy("col_name").agg(F.count(F.lit(1)).alias("file_count"))
+    values = sheet_cells(lines).groupBy("col_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled, whole = F.col("value") != "", F.col("value").rlike(MINUS_DIGITS)
+    cells = values.groupBy("col_name").agg(
+        F.sum("n").alias("cell_count"),
+        F.sum(F.when(filled, F.col("n"))).alias("filled_count"),
+        F.sum(F.when(whole, F.col("n"))).alias("integer_count"),
+        F.count_if(filled).alias("distinct_count"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    counts = [c for c in cells.columns if c != "col_name"]
+    joined = files.join(cells, "col_name", "left")
+    return joined.select("col_name", "file_count", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
