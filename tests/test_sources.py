@@ -177,7 +177,7 @@ def test_more_streams_resume(spark):
     wave2 = [("c1", "A", 5, "2024-01-30", "10:30:00", ts2), ("c2", "B", 7, "2024-01-30", "bad", ts2)]
     line_waves = [[(1, '{"CLT_COD": "c1", "TRX_AMT": 3}'), (2, "[1]"), (3, "  ")], [(4, '{"CLT_COD": "c2"}'), (5, "{")]]
     totals, slots = os.path.join(root, "totals"), os.path.join(root, "slots")
-    table, quarantine = os.path.join(root, "ingested"), os.path.join(root, "quarantine")
+    table = os.path.join(root, "ingested")
     for wave, line_wave in zip((wave1, wave2), line_waves):
         _land(spark, wave, logs)
         spark.createDataFrame(line_wave, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(lines_in)
@@ -187,7 +187,7 @@ def test_more_streams_resume(spark):
                 S.slot_counts(S.arriving_log(spark, logs), "2024-01-30", 7, os.path.join(root, "cp2"), slots)
             )
             S.run_until_caught_up(
-                S.json_ingest(S.arriving_lines(spark, lines_in), os.path.join(root, "cp3"), table, quarantine)
+                S.json_ingest(S.arriving_lines(spark, lines_in), os.path.join(root, "cp3"), table)
             )
     got = sorted(tuple(r) for r in S.read_client_totals(spark, totals).collect())
     assert got == [("c1", 3, 15, ts2), ("c2", 1, 7, ts2)]
@@ -195,7 +195,7 @@ def test_more_streams_resume(spark):
     assert len(counts) == 12 and counts[5] == 2 and counts[11] == 1 and sum(counts.values()) == 3
     ingested = sorted((r["line_id"], r["CLT_COD"], r["TRX_AMT"]) for r in S.read_ingested(spark, table).collect())
     assert ingested == [(1, "c1", 3), (4, "c2", None)]
-    assert sorted(r["line_id"] for r in spark.read.parquet(quarantine).collect()) == [2, 5]
+    assert sorted(r["line_id"] for r in S.read_unreadable(spark, table).collect()) == [2, 5]
 
 
 def test_incremental_text_load_resumes(spark):
@@ -315,3 +315,28 @@ def test_stream_runs_continuously_with_a_trigger(spark):
         assert tuple(S.read_recent_metrics(spark, result).first()) == (2, 10)
     finally:
         query.stop()
+
+
+def test_client_totals_read_from_the_last_complete_set(spark):
+    root = tempfile.mkdtemp(prefix="trxlens-totals-")
+    source, changes, ts = os.path.join(root, "in"), os.path.join(root, "out"), dt.datetime(2024, 1, 30)
+    # Made-up arrivals: one batch per client and one more for the first.
+    for client in ("c1", "c2", "c3", "c1", "c4"):
+        _land(spark, [(client, "A", 5, "2024-01-29", "10:00:00", ts)], source)
+        log = S.arriving_log(spark, source)
+        S.run_until_caught_up(S.client_running_totals(log, os.path.join(root, "cp"), changes, whole_every=2))
+    got = sorted(tuple(r)[:3] for r in S.read_client_totals(spark, changes).collect())
+    assert got == [("c1", 2, 10), ("c2", 1, 5), ("c3", 1, 5), ("c4", 1, 5)]
+    whole = spark.read.parquet(changes).where("whole = 'true'").groupBy("batch_id").count().collect()
+    assert {tuple(r) for r in whole} == {(1, 2), (3, 3)}
+
+
+def test_merging_a_batch_again_adds_nothing(spark):
+    root, ts = tempfile.mkdtemp(prefix="trxlens-merge-"), dt.datetime(2024, 1, 30)
+    rows = [("c1", "A", 5, "2024-01-29", "10:00:00", ts), ("c1", "A", 7, "2024-01-30", "10:00:00", ts)]
+    log = spark.createDataFrame(rows, S.TRX_LOG_SCHEMA)
+    target = os.path.join(root, "days")
+    S.write_daily_totals(log.where("TRX_AMT = 5"), target)
+    for attempt in ("a", "b"):
+        merged = S.merge_daily_totals(spark, target, log, os.path.join(root, attempt), "first batch")
+        assert sorted((r[0].day, r[1], r[2]) for r in merged.collect()) == [(29, 2, 10), (30, 1, 7)]
