@@ -10,7 +10,10 @@ The phrases, with ``trxlens`` in front (``python -m trxlens ...``)::
     join LEFT RIGHT [exp CONDITION] [type HOW]    no condition is a cross join
 
 Options: ``--as-of YYYY-MM-DD`` pins the date the transaction window ends on
-(today by default); ``--rows N`` sets how many result rows are shown.
+(today by default); ``--rows N`` sets how many result rows are shown;
+``--shared-dir PATH`` names a folder every executor can reach, for jobs that
+save something on the way, where the site's settings name none; ``--master``
+picks a cluster when the command is not run through ``spark-submit``.
 
 Words sit at fixed positions; each phrase maps to one library function that
 returns a DataFrame, which :func:`main` shows. The transaction log may be
@@ -29,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trxlens.operators import relational as rel
 from trxlens.operators import stats
 from trxlens.operators import transactions as trx
+from trxlens.session import build_session
 from trxlens.sources import catalog, json_lines
 
 METRICS = ("count", "sum", "median", "session", "mean")
@@ -138,10 +142,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("words", nargs="+")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--master", default=None)
+    parser.add_argument("--shared-dir", default=None)
     args = parser.parse_args(argv)
-    from trxlens.session import build_session
-
-    spark = build_session()
+    spark = build_session(args.master, **({"spark.checkpoint.dir": args.shared_dir} if args.shared_dir else {}))
     try:
         dispatch(spark, args.words, args.as_of).show(args.rows, truncate=False)
     finally:

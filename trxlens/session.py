@@ -28,10 +28,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings, for the command line and local runs."""
-    builder = SparkSession.builder.master(master).appName("trxlens")
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the recommended settings.
+
+    Without ``master`` it runs where it was submitted to, or on this machine
+    when started as a plain program; partitions follow the site's settings.
+    """
+    builder = SparkSession.builder.appName("trxlens")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        conf = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+    for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
