@@ -2,7 +2,9 @@
 
 Training follows the regularised leader with a learning rate per coordinate
 (FTRL-proximal). Its L1 term leaves most weights at exactly zero, so the model
-is a short sorted table that travels with the tasks.
+is a short sorted table that travels with the tasks. Toxic documents are rare
+and usually hold several telling words, so the plain fit asks for more than one;
+scores on documents left out of training set that right.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from trxlens.llm.arrow_rows import id_remainder, map_batches, score_texts, slices
+from trxlens.llm.quality import fit_logistic
 
 _WORD = re.compile(r"\w+")
 _STEMS = (4, 5, 6)
@@ -41,13 +44,16 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def margin(self, found: np.ndarray) -> float:
+        """Log odds of label 1 given a text's features; each counts once however often it occurs."""
+        if not len(self.keys):
+            return self.bias
+        at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
+        return float(self.bias + self.weights[np.unique(at[self.keys[at] == found])].sum())
+
     def score(self, text: str) -> float:
-        """Probability of label 1; each feature counts once however often it occurs."""
-        found = features(text)
-        at = np.searchsorted(self.keys, found)
-        at = at[at < len(self.keys)] if not len(self.keys) else np.minimum(at, len(self.keys) - 1)
-        hit = np.unique(at[self.keys[at] == found]) if len(self.keys) else at
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[hit].sum(), -30, 30))))
+        """Probability of label 1."""
+        return float(1 / (1 + np.exp(-np.clip(self.margin(features(text)), -30, 30))))
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, rounds: int = 8, fewest: int = 5) -> ToxicityModel:
@@ -79,6 +85,28 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: fl
     return ToxicityModel(keys[kept], w[kept], float(w[-1]))
 
 
+def fit_calibrated(rows: list[np.ndarray], labels: np.ndarray, folds: int = 3) -> ToxicityModel:
+    """The model of all rows, its log odds scaled and shifted to suit documents it has not seen.
+
+    Scale and shift come from scoring each of ``folds`` parts with a model of
+    the others. With fewer documents of a label than parts, they are left out.
+    """
+    model = fit(rows, labels)
+    if min((labels == 0).sum(), (labels == 1).sum()) < folds:
+        return model
+    part, unseen = np.arange(len(rows)) % folds, np.zeros((len(rows), 1))
+    for k in range(folds):
+        others = fit([rows[i] for i in np.flatnonzero(part != k)], labels[part != k])
+        unseen[part == k, 0] = [others.margin(rows[i]) for i in np.flatnonzero(part == k)]
+    line = fit_logistic(unseen, labels)
+    slope = line.weights[0] / line.scale[0]
+    if not slope > 0:
+        return model
+    bias = slope * (model.bias - line.mean[0]) + line.weights[1]
+    known = np.log(labels.sum() / (labels == 0).sum())  # without any evidence, a text is no likelier toxic than the labels are
+    return ToxicityModel(model.keys, slope * model.weights, float(min(bias, known)))
+
+
 def train(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 6000) -> ToxicityModel:
     """Learn from at most ``most`` labelled documents, chosen by a hash of the id, of those that are ``usable``."""
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -92,7 +120,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 6
 
     table = map_batches(rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), run, "doc_id long, found binary, toxic int").toArrow()
     table = table.sort_by("doc_id")
-    return fit([np.frombuffer(x, np.uint32) for x in table["found"].to_pylist()], table["toxic"].to_numpy())
+    return fit_calibrated([np.frombuffer(x, np.uint32) for x in table["found"].to_pylist()], table["toxic"].to_numpy())
 
 
 def _score(documents: DataFrame, labels: DataFrame, row: Column) -> DataFrame:
