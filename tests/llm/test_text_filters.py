@@ -77,3 +77,16 @@ def test_toxicity_of_odd_rows(spark):
     assert kept.columns == frame.columns and kept.count() == 202
     assert toxicity.drop_toxic(frame, labels.limit(0)).count() == len(rows)
     assert {r.score for r in toxicity.score_toxicity(frame, labels.limit(0)).collect()} == {0.5}
+
+
+def test_calibration_catches_more_documents_with_one_telling_word():
+    # Made-up features: 0-9 are telling, toxic documents hold one to three of them; the rest is noise that all share.
+    draw = np.random.default_rng(1)
+    labels = (np.arange(900) % 10 == 0).astype(int)
+    rows = [np.unique(np.concatenate((draw.integers(10, 400, 30), draw.permutation(10)[: y * (1 + i // 10 % 3)]))).astype(np.uint32) for i, y in enumerate(labels)]
+    plain, calibrated = toxicity.fit(rows, labels), toxicity.fit_calibrated(rows, labels)
+    clean = [draw.integers(10, 400, 30).astype(np.uint32) for _ in range(300)]
+    toxic = [np.append(x, i % 10).astype(np.uint32) for i, x in enumerate(clean)]
+    assert sum(calibrated.margin(x) > 0 for x in toxic) > sum(plain.margin(x) > 0 for x in toxic)
+    assert not any(calibrated.margin(x) > 0 for x in clean) and calibrated.bias <= math.log(90 / 810) + 1e-9
+    assert toxicity.fit_calibrated(rows[:12], labels[:12]).bias == toxicity.fit(rows[:12], labels[:12]).bias  # too few to calibrate
