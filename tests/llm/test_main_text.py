@@ -24,6 +24,17 @@ def test_article_without_surroundings(body, text):
     assert main_text(SHELL.format(body)) == text
 
 
+@pytest.mark.parametrize(("body", "text"), [
+    (f"<div class='content-sidebar-wrap'><main><p>{LONG}</p></main><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    (f"<div class='notice-board'><article><p>{LONG}</p></article></div><div id=comments><article class=comment><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='site share-on'><div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></div></div><div class=sidebar><p>{LONG}</p></div>", f"Head\n{LONG}\n{LONG}"),
+    (f"<div><div class='a-widget a-widget-text'><div class='a-widget-container'><p>{LONG}</p><p>{LONG}</p></div></div><div class='a-widget a-widget-share'>Tell all</div></div>", f"{LONG}\n{LONG}"),
+    (f"<div class='page comments-open'><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+])
+def test_wrappers_named_like_page_furniture(body, text):
+    assert main_text(SHELL.format(body)) == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "plain words", "x"), (2, "u", "<p title=\"a>b\">" + "w, " * 50_000, "x"), (3, "u", "<div " * 3000, "x")]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

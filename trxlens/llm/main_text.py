@@ -4,7 +4,9 @@ Every paragraph passes points for its length and commas to the elements around
 it; an element's points are discounted by the share of its text that is links.
 The element with the most points is the article, together with siblings that
 read like parts of it. What pages put around or into articles (menus, adverts,
-forms, comments and so on) takes no part.
+forms, comments and so on) takes no part. A class or id that names such a thing
+counts only where the text below it bears it out: layout wrappers around the
+whole article carry such names too.
 """
 
 from __future__ import annotations
@@ -42,14 +44,19 @@ _OUTSIDE_NAMES = frozenset(
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations toolbar "
     "tooltip skip paywall disclaimer outbrain taboola".split()
 )
+# Of these, what holds prose of its own, often more than the article does.
+_OTHER_PROSE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus replies respond cookie cookies "
+    "consent gdpr newsletter related recommended recommendations disclaimer outbrain taboola".split()
+)
 _OWN_NAMES = frozenset("with has no without".split())  # "has-sidebar" names what an element holds, not what it is
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "outside", "names", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Element | None, outside: bool, names: tuple[str, ...] = ()):
+        self.tag, self.parent, self.outside, self.names = tag, parent, outside, names
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
@@ -68,12 +75,21 @@ def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
             return True
         if name == "role" and value in _OUTSIDE_ROLES:
             return True
-        if name in ("class", "id"):
-            for label in value.split():
+    return False
+
+
+def _outside_names(tag: str, attributes: str) -> tuple[str, ...]:
+    """The labels among class and id that name something outside articles."""
+    if not attributes or tag in ("html", "body"):
+        return ()
+    found = []
+    for name, value, _ in _NAMING.findall(attributes):
+        if name.lower() in ("class", "id"):
+            for label in value.strip("\"'").lower().split():
                 words = _WORDS.findall(label)
                 if words and words[0] not in _OWN_NAMES and not _OUTSIDE_NAMES.isdisjoint(words[:1] if tag in _ARTICLE else words):
-                    return True
-    return False
+                    found.append(label)
+    return tuple(found)
 
 
 def text_blocks(html: str) -> list[tuple[Element, str, int]]:
@@ -144,18 +160,85 @@ def text_blocks(html: str) -> list[tuple[Element, str, int]]:
             at = ending.end() if ending else end
             continue
         parent = open_[-1]
-        open_.append(Element(tag, parent, _is_outside(tag, attributes, parent)))
+        outside = _is_outside(tag, attributes, parent)
+        open_.append(Element(tag, parent, outside, () if outside else _outside_names(tag, attributes)))
         links += tag == "a"
     flush()
     return blocks
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _above(element: Element | None) -> Iterator[Element]:
+    """The element and all that hold it."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _is_prose(label: str) -> bool:
+    return not _OTHER_PROSE.isdisjoint(_WORDS.findall(label))
+
+
+def _without_furniture(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """Leave out the blocks below elements whose class or id names page furniture, unless the page shows them to be wrappers.
+
+    A name is a wrapper's if most of the page's points lie below it; one for
+    other prose, such as comments, only if no paragraph is free of such names.
+    Where a marked article has text of its own, a name must cover nearly all.
+    So is every name around the page's main element or best article.
+    """
+    above = {e: list(_above(e)) for e in {b[0] for b in blocks}}
+    names = {e: {x for up in path for x in up.names} for e, path in above.items()}
+    if not any(names.values()):
+        return blocks
+    points = [_points(text) * (1 - linked / len(text)) for _, text, linked in blocks]
+
+    marks = any(not names[e] and any(up.tag in _ARTICLE for up in above[e]) for e in above)
+    most = 0.9 if marks else 0.5
+
+    def wrappers(own: list[int], prose: bool) -> set[str]:
+        below: dict[str, float] = {}
+        for i in own:
+            for x in names[blocks[i][0]]:
+                below[x] = below.get(x, 0) + points[i]
+        return {x for x, n in below.items() if _is_prose(x) == prose and n > most * sum(points[i] for i in own)}
+
+    free = any(len(text) > 80 and linked < 0.25 * len(text) and not names[e] for e, text, linked in blocks)
+    known = set() if free else wrappers([*range(len(blocks))], True)
+    known |= wrappers([i for i, b in enumerate(blocks) if not any(_is_prose(x) for x in names[b[0]] - known)], False)
+
+    articles: dict[Element, float] = {}
+    for (element, *_), n in zip(blocks, points):
+        if marked := [e for e in above[element] if e.tag in _ARTICLE and not e.names]:
+            articles[marked[-1]] = articles.get(marked[-1], 0) + n
+    around: set[Element] = set()
+    if articles:
+        prose = {e: any(_is_prose(x) for up in _above(e) for x in up.names) for e in articles}
+        best = max(articles, key=lambda e: (e.tag == "main", not prose[e], articles[e]))
+        if best.tag == "main" or not prose[best] or articles[best] > sum(n for (e, *_), n in zip(blocks, points) if not names[e]):
+            around = set(_above(best))
+
+    def is_furniture(label: str) -> bool:
+        if label in known:
+            return False
+        for x in known:  # "a-widget-heading" where "a-widget" is a wrapper
+            if label.startswith((x + "-", x + "_")):
+                return not _OUTSIDE_NAMES.isdisjoint(_WORDS.findall(label[len(x) :]))
+        return True
+
+    left_out = {e for e, path in above.items() if any(up.names and up not in around and any(map(is_furniture, up.names)) for up in path)}
+    return [b for b in blocks if b[0] not in left_out]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line ends; white space within a block is one space."""
-    blocks = text_blocks(html or "")
+    blocks = _without_furniture(text_blocks(html or ""))
     scored: set[Element] = set()
     for element, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         share, up = 1.0, element if element.tag not in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dd", "dt") else element.parent
         while up is not None:
             up.points += share * points
