@@ -35,6 +35,17 @@ def test_wrappers_named_like_page_furniture(body, text):
     assert main_text(SHELL.format(body)) == text
 
 
+@pytest.mark.parametrize(("body", "text"), [
+    (f"<section>{f'<p>{LONG}</p>' * 9}</section><section><h3>End</h3><p>Bye.</p></section>", "\n".join([LONG] * 9 + ["End", "Bye."])),
+    (f"<div><div><p>{LONG}</p></div></div>" * 3 + f"<div><ul><li><a href=1>{LONG}</a></ul></div>", "\n".join([LONG] * 3)),
+    ("<div>" + f"<div class='a-widget a-widget-text'><div class='a-widget-container'><p>{LONG}</p></div></div>" * 3
+     + "<div class='a-widget a-widget-share'>Tell all</div></div>", "\n".join([LONG] * 3)),
+    (f"<h1>Title</h1><div><div><p>{LONG}</p><p>{LONG}</p></div><p>Short.</p></div>", f"Title\n{LONG}\n{LONG}\nShort."),
+])
+def test_all_sections_of_pages_without_an_article_element(body, text):
+    assert main_text(SHELL.format(body)) == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "plain words", "x"), (2, "u", "<p title=\"a>b\">" + "w, " * 50_000, "x"), (3, "u", "<div " * 3000, "x")]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it; an element's points are discounted by the share of its text that is links.
-The element with the most points is the article, together with siblings that
-read like parts of it. What pages put around or into articles (menus, adverts,
+The element with the most points is the article; where the page marks none, so
+is all that reads like further parts of it, however deep either is wrapped. What pages put around or into articles (menus, adverts,
 forms, comments and so on) takes no part. A class or id that names such a thing
 counts only where the text below it bears it out: layout wrappers around the
 whole article carry such names too.
@@ -63,8 +63,8 @@ class Element:
 def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
     if parent.outside or tag in _OUTSIDE:
         return True
-    if tag == "header":  # a page's header, not an article's
-        while parent and parent.tag not in _ARTICLE:
+    if tag == "header":  # a page's header, not that of an article or section
+        while parent and parent.tag not in _ARTICLE and parent.tag != "section":
             parent = parent.parent
         return parent is None
     if not attributes or tag in ("html", "body"):
@@ -259,21 +259,40 @@ def main_text(html: str | None) -> str:
     while around is not None:  # a page that marks its article says where it ends
         best = around if around.tag in _ARTICLE else best
         around = around.parent
-    least = 0.2 * value(best)
+    if best.tag not in _ARTICLE:
+        return "\n".join(_with_other_sections(best, blocks))
+    return "\n".join(text for element, text, _ in blocks if best in _above(element))
 
-    def belongs(element: Element, text: str, linked: int) -> bool:
-        first = element
-        while element is not None:
-            if element is best:
-                return True
-            if element.parent is best.parent and best.tag not in _ARTICLE and best.parent is not None:
-                if element in scored and value(element) >= least:
-                    return True
-                return element is first and (element.tag[:1] == "h" or len(text) > 80) and linked < 0.25 * len(text)
-            element = element.parent
-        return False
 
-    return "\n".join(text for element, text, linked in blocks if belongs(element, text, linked))
+def _with_other_sections(best: Element, blocks: list[tuple[Element, str, int]]) -> list[str]:
+    """The texts of ``best`` and of the other sections of its article.
+
+    The article is the outermost element that also holds, beside ``best``, a
+    title, a paragraph, a section or anything else with a fifth of its points.
+    All in it belongs to it but what is mostly links.
+    """
+    path = list(_above(best))
+    depth = {e: i for i, e in enumerate(path)}
+    branches: dict[Element | int, list[int]] = {}  # what hangs off the path, each piece by its topmost element
+    levels: dict[Element | int, int] = {}
+    for i, (element, *_) in enumerate(blocks):
+        branch: Element | int = i
+        while element not in depth:
+            branch, element = element, element.parent
+        branches.setdefault(branch, []).append(i)
+        levels[branch] = depth[element]
+    core = sum(_points(text) for element, text, _ in blocks if best in _above(element))
+    top, kept = 0, []
+    for branch, own in branches.items():
+        texts = [blocks[i][1] for i in own]
+        if levels[branch] and 2 * sum(blocks[i][2] for i in own) > sum(map(len, texts)):
+            continue
+        kept += own
+        tag = branch.tag if isinstance(branch, Element) else ""
+        if tag in ("h1", "h2", "section") or max(map(len, texts)) > 80 or sum(map(_points, texts)) >= 0.2 * core:
+            top = max(top, levels[branch])
+    article = path[top]
+    return [blocks[i][1] for i in sorted(kept) if article in _above(blocks[i][0])]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
