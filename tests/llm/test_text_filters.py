@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trxlens.llm import language, toxicity
 from trxlens.sources.tables import read_table
@@ -42,6 +44,20 @@ def test_language_accuracy_on_held_out_rows(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_every_language_keeps_words_of_its_own(spark):
+    # Made-up texts: one language with many common words, two without spaces whose runs never repeat.
+    rows = [(i, " ".join(f"{a}{b}" for a in "bcdfgklm" for b in ("an", "er", "ist", "und")), "de") for i in range(60)]
+    draw = random.Random(2)
+    for lang, letters in (("zh", "的一是不了人我在有他这中大来上国"), ("ja", "のにはをたがでてとしれさある一人")):
+        rows += [(1000 * len(letters) + 100 * (lang == "ja") + i, "".join(draw.choices(letters, k=20)), lang) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(frame, F.col("doc_id") % 4 != 2, VOCABULARY, most_words=30)
+    held_out = [r for r in rows if r[0] % 4 == 2]
+    sums = [model.log_probabilities(language.words(text)).sum(axis=0) for _, text, _ in held_out]
+    assert [model.languages[x.argmax()] for x in sums] == [lang for *_, lang in held_out]
+    assert language.words("使用Python編程 ok") == ["使用", "python", "編程", "ok"]
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, t, lang, "x") for i in range(40) for t, lang in (("the cat and the dog", "en"), ("der hund und die katze", "de"))]
     rows += [(900, None, "en", "x"), (901, "12 --", "de", "x"), (902, "hund " * 60_000, None, "x"), (None, "the dog", "en", "x"), (903, "z" * 5000, None, "x")]

@@ -17,9 +17,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
 from trxlens.llm.arrow_rows import id_remainder, map_batches, score_texts, slices
+from trxlens.session import cut_lineage
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0e01-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u0f40-\u0fbc\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u3005\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_STRETCHES = re.compile(f"[{_UNSPACED}]{{1,2}}|(?:(?![{_UNSPACED}])[^\\W\\d_])+")
 _LONGEST_PIECE = 6
 _LONGEST_WORD = 24  # longer runs of letters are scored in stretches of this length
 _WORDS_KEPT = 400_000
@@ -34,8 +39,10 @@ def piece_ids(model_file: str) -> dict[str, int]:
 
 
 def words(text: str) -> list[str]:
-    """Runs of letters in lower case, the very long ones in stretches."""
+    """Runs of letters in lower case, the very long ones in stretches; pairs of letters where a script has no spaces."""
     found = _LETTERS.findall(text.lower())
+    if not text.isascii() and _HAS_UNSPACED.search(text):
+        found = [x for w in found for x in (_STRETCHES.findall(w) if _HAS_UNSPACED.search(w) else (w,))]
     if text and len(max(found, key=len, default="")) > _LONGEST_WORD:
         return [w[i : i + _LONGEST_WORD] for w in found for i in range(0, len(w), _LONGEST_WORD)]
     return found
@@ -87,35 +94,43 @@ def by_length(found: list[str], most: int = 20_000) -> list[np.ndarray]:
 
 def fit(found: list[str], counts: np.ndarray, languages: list[str], vocabulary: str, rounds: int = 4) -> LanguageModel:
     """Expectation maximisation over ``counts`` (by word and language)."""
-    size = len(piece_ids(vocabulary)) + 2
+    own = [np.flatnonzero(column) for column in counts.T]
+    return fit_counted({x: ([found[i] for i in at], counts[at, k]) for k, (x, at) in enumerate(zip(languages, own))}, vocabulary, rounds)
+
+
+def fit_counted(counted: dict[str, tuple[list[str], np.ndarray]], vocabulary: str, rounds: int = 4) -> LanguageModel:
+    """Expectation maximisation over each language's own words and their counts."""
+    size, languages = len(piece_ids(vocabulary)) + 2, list(counted)
     pieces = np.full((size, len(languages)), 1.0 / size)
     pieces[-1] = 0
-    model = LanguageModel(languages, vocabulary, pieces)
-    groups = [(own, model.lattice([found[i] for i in own])) for own in by_length(found)]
+    for_lattice = LanguageModel(languages, vocabulary, pieces)
+    groups = [[(counts[own, None], for_lattice.lattice([found[i] for i in own])) for own in by_length(found)] for found, counts in counted.values()]
     for _ in range(rounds):
         expected = np.zeros_like(pieces)
-        for own, ids in groups:
-            before, after = model.forward(ids), model.backward(ids)
-            weight = counts[own] / before[-1]
-            for start in range(ids.shape[1]):
-                for k in range(1, min(ids.shape[1] - start, _LONGEST_PIECE) + 1):
-                    at = ids[:, start, k - 1]
-                    share = weight * before[start] * model.pieces[at] * after[start + k]
-                    for i in range(len(languages)):
-                        expected[:, i] += np.bincount(at, share[:, i], size)
+        for i, language in enumerate(languages):
+            model = LanguageModel([language], vocabulary, np.ascontiguousarray(pieces[:, i : i + 1]))
+            for counts, ids in groups[i]:
+                before, after = model.forward(ids), model.backward(ids)
+                weight = counts / before[-1]
+                for start in range(ids.shape[1]):
+                    for k in range(1, min(ids.shape[1] - start, _LONGEST_PIECE) + 1):
+                        at = ids[:, start, k - 1]
+                        share = weight * before[start] * model.pieces[at] * after[start + k]
+                        expected[:, i] += np.bincount(at, share[:, 0], size)
         expected[-1] = 0
         common = expected.sum(axis=1, keepdims=True) / expected.sum()
         smoothed = expected + 20 * common + 0.01  # what one language lacks, it takes from all
         smoothed[-1] = 0
-        model.pieces = smoothed / smoothed.sum(axis=0)
-    return model
+        pieces = smoothed / smoothed.sum(axis=0)
+    return LanguageModel(languages, vocabulary, pieces)
 
 
-def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: int = 400, most_words: int = 60_000) -> LanguageModel | None:
+def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: int = 400, most_words: int = 20_000) -> LanguageModel | None:
     """Learn from about ``per_language`` documents of each language, chosen by a hash of the text.
 
     Only ``text`` and non-NULL ``lang`` of ``usable`` rows count. The
-    ``most_words`` commonest words of that sample are kept. None without any.
+    ``most_words`` commonest words of each language in that sample are kept, a
+    hash choosing among words that are equally common. None without any.
     """
     rows = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -132,15 +147,31 @@ def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: i
                     found[lang, word] = found.get((lang, word), 0) + 1
             yield {"lang": [k[0] for k in found], "word": [k[1] for k in found], "n": list(found.values())}
 
-    counted = map_batches(chosen, count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    table = counted.orderBy(F.desc("n"), "word", "lang").limit(most_words).collect()
-    languages = sorted(sizes)
-    found = sorted({r["word"] for r in table})
-    at, column = {w: i for i, w in enumerate(found)}, {x: i for i, x in enumerate(languages)}
-    counts = np.zeros((len(found), len(languages)))
-    for r in table:
-        counts[at[r["word"]], column[r["lang"]]] = r["n"]
-    return fit(found, counts, languages, vocabulary) if found else None
+    counted = cut_lineage(map_batches(chosen, count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n")))
+    levels: dict[str, list[tuple[int, int]]] = {}
+    for r in counted.groupBy("lang", "n").count().collect():
+        levels.setdefault(r["lang"], []).append((r["n"], r["count"]))
+    if not levels:
+        return None
+    least = {lang: _least_count(own, most_words) for lang, own in levels.items()}
+    limit, part = (F.element_at(F.create_map(*[F.lit(x) for lang, found in least.items() for x in (lang, found[i])]), F.col("lang")) for i in (0, 1))
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < part * (1 << 20)
+    table = counted.where((F.col("n") > limit) | (F.col("n") == limit) & drawn).toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
+    kept: dict[str, tuple[list[str], list[int]]] = {lang: ([], []) for lang in sorted(sizes)}
+    for lang, word, n in zip(*(table[c].to_pylist() for c in ("lang", "word", "n"))):
+        kept[lang][0].append(word)
+        kept[lang][1].append(n)
+    return fit_counted({lang: (found, np.array(counts, float)) for lang, (found, counts) in kept.items()}, vocabulary)
+
+
+def _least_count(levels: list[tuple[int, int]], most: int) -> tuple[int, float]:
+    """The count from which on ``most`` words are kept, and the share of words with just that count; ``levels``: words by count."""
+    room = most
+    for n, found in sorted(levels, reverse=True):
+        if found >= room:
+            return n, room / found
+        room -= found
+    return 0, 1.0
 
 
 class _Scorer:
