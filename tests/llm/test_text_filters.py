@@ -58,6 +58,14 @@ def test_every_language_keeps_words_of_its_own(spark):
     assert language.words("使用Python編程 ok") == ["使用", "python", "編程", "ok"]
 
 
+def test_copies_of_a_text_teach_once(spark):
+    rows = [(f"page number {chr(97 + i % 26)}{chr(97 + i // 26)} of the book", "en") for i in range(100)] + [("ein hund und eine katze", "de")]
+    copied = spark.createDataFrame(rows + [("the same page again", "en")] * 3000, "text string, lang string")
+    once = spark.createDataFrame([*rows, ("the same page again", "en")], "text string, lang string")
+    models = [language.train(x, F.lit(True), VOCABULARY) for x in (copied, once)]
+    assert np.allclose(models[0].pieces, models[1].pieces)
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, t, lang, "x") for i in range(40) for t, lang in (("the cat and the dog", "en"), ("der hund und die katze", "de"))]
     rows += [(900, None, "en", "x"), (901, "12 --", "de", "x"), (902, "hund " * 60_000, None, "x"), (None, "the dog", "en", "x"), (903, "z" * 5000, None, "x")]

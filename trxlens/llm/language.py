@@ -126,18 +126,18 @@ def fit_counted(counted: dict[str, tuple[list[str], np.ndarray]], vocabulary: st
 
 
 def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: int = 400, most_words: int = 20_000) -> LanguageModel | None:
-    """Learn from about ``per_language`` documents of each language, chosen by a hash of the text.
+    """Learn from about ``per_language`` different texts of each language, chosen by a hash; copies of a text count once.
 
     Only ``text`` and non-NULL ``lang`` of ``usable`` rows count. The
     ``most_words`` commonest words of each language in that sample are kept, a
     hash choosing among words that are equally common. None without any.
     """
-    rows = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    chosen = rows.where(F.pmod("hash", F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)).dropDuplicates(["lang", "hash"])
 
     def count(batches):
         for batch in slices(batches, "text"):
