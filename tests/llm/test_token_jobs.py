@@ -19,20 +19,23 @@ from trxlens.llm.wavelet import CHUNK, WaveletShard, write_shard
 
 # Made-up texts with the white space, marks and scripts that could break word-wise encoding.
 TEXTS = ["", " ", "a", "a  b", " a b ", "a \nb\n\n c", "it's we'll 'tis don't's", "<|endoftext|> end", "x y \u0085 z", "\x1c a \x1f b",
-         "l'été, déjà-vu ª²³ ١٢", "日本 語 текст ", "a\tb \t c", "12 3a 4.5 $%% *** de***", "word " * 3000]
+         "l'été, déjà-vu ª²³ ١٢", "日本 語 текст ", "a\tb \t c", "12 3a 4.5 $%% *** de***", "word " * 3000,
+         "a <|endoftext|> end", "a b<|endoftext|><|endoftext|>  c d <|endoftext|", "one two <|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def plain() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def whole_ids(plain: Tokenizer, text: str | None) -> np.ndarray:
     return np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
+def test_end_mark_inside_a_text_is_one_id():
+    assert np.frombuffer(encoder(default_tokenizer()).encode("a <|endoftext|> end"), "<u4").tolist().count(50256) == 1
+
+
 def test_wordwise_ids_equal_whole_text_ids(plain):
     rng = random.Random(5)
     mixed = ["".join(rng.choice([" ", "  ", "\n", "a", "Bc", "'s", ".", "é", "9", " ", "…"]) for _ in range(30)) for _ in range(500)]

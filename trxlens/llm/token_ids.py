@@ -4,7 +4,8 @@ A byte-level tokenizer never merges across a single space between two
 non-blank characters, so a text's ids are the ids of its space-separated words
 put together. Most words of a corpus repeat, which makes a word table several
 times faster than encoding whole texts; texts with other white space next to a
-space are cut only where that rule holds.
+space are cut only where that rule holds. Added tokens such as an end mark are
+found in the text before anything else, as the tokenizer does.
 """
 
 from __future__ import annotations
@@ -74,16 +75,29 @@ class WordTable(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts; the result equals the tokenizer's own on the whole text, special strings as ordinary text."""
+    """Encodes whole texts; the result equals the tokenizer's own on the whole text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.words = WordTable(self.tokenizer)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {t.content: array("I", [i]).tobytes() for i, t in added.items()}
+        self.cut_added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
+        # Tokens that look at what is around them or match normalised text are left to the tokenizer.
+        self.exact = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if not self.exact:
+            return self.words.encode(text)
+        for token in self.added:
+            if token in text:
+                return b"".join([self.added.get(part) or self._ordinary(part) for part in self.cut_added.split(text)])
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if not text:
             return b""
         first, _, rest = text.partition(" ")
