@@ -41,6 +41,31 @@ def test_confident_rows_teach_the_other_view():
     assert all(((x > 0.5) == truth).mean() > 0.95 for x in found)
 
 
+def test_unlabelled_rows_elsewhere_count_like_those_at_hand():
+    rng = np.random.default_rng(0)
+    truth = rng.integers(0, 2, 30_000)
+    views = tuple(truth[:, None] * 3.0 + rng.normal(size=(30_000, 2)) for _ in range(2))
+    labels = np.where(np.arange(30_000) < 24, truth, -1)
+    seen = []
+
+    def elsewhere(sums):
+        parts = [(tuple(x[i : i + 9000] for x in views), np.arange(i, min(i + 9000, 30_000)) * 0.618034 % 1) for i in range(24, 30_000, 9000)]
+        seen.append(sum(len(draws) for _, draws in parts))
+        return sum(sums(*part) for part in parts)
+
+    whole, parted = quality.co_train(views, labels), quality.co_train(tuple(x[:24] for x in views), labels[:24], elsewhere)
+    assert min(seen) > 29_900 and all(np.allclose(a, b, atol=0.02) for a, b in zip(whole.scores(*views), parted.scores(*views)))
+
+
+def test_sources_of_unlabelled_documents_alone_get_weight(spark):
+    # Made-up documents: every label is from one source; of the others, one is good and one is bad throughout.
+    rows = [(i, "Fine words, well put." if i % 2 else "$$% ## $$$", "en", "s" if i < 200 else f"new{i % 2}", 20) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = quality.score_quality(frame, labels, most=100).where("doc_id >= 200").collect()
+    assert all((r.metadata_score > 0.5) == (r.doc_id % 2 == 1) for r in found)
+
+
 @pytest.fixture(scope="module")
 def codec() -> sentence_pieces.PieceCodec:
     return sentence_pieces.PieceCodec(MODEL)
