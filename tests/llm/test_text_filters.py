@@ -66,6 +66,12 @@ def test_copies_of_a_text_teach_once(spark):
     assert np.allclose(models[0].pieces, models[1].pieces)
 
 
+def test_words_that_languages_share_do_not_drop_a_text(spark):
+    rows = [(i, text, lang) for i in range(40) for lang in ("da", "nb", "sv") for text in ("han kan se det",)]
+    frame = spark.createDataFrame([*rows, (900, "han", None), (901, "12", None)], "doc_id long, text string, lang string")
+    assert language.drop_unidentified(frame, VOCABULARY).count() == len(rows) + 1
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, t, lang, "x") for i in range(40) for t, lang in (("the cat and the dog", "en"), ("der hund und die katze", "de"))]
     rows += [(900, None, "en", "x"), (901, "12 --", "de", "x"), (902, "hund " * 60_000, None, "x"), (None, "the dog", "en", "x"), (903, "z" * 5000, None, "x")]

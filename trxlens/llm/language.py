@@ -228,6 +228,6 @@ def identify_languages(documents: DataFrame, vocabulary: str) -> DataFrame:
     return _score(documents, row, vocabulary).select("row.*", "lang_pred", "score")
 
 
-def drop_unidentified(documents: DataFrame, vocabulary: str, least: float = 0.5) -> DataFrame:
-    """The rows whose language is clear (a score of ``least`` or more), with all their columns."""
-    return _score(documents, F.struct("*"), vocabulary).where(F.col("score") >= least).select("row.*")
+def drop_unidentified(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """The rows that :func:`identify_languages` names a language for, with all their columns."""
+    return _score(documents, F.struct("*"), vocabulary).where(F.col("lang_pred") != UNKNOWN).select("row.*")
