@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trxlens.llm import content_sort, grid_join, language, main_text, packing, quality, sentence_pieces, simhash, token_store, toxicity
+from trxlens.llm import content_sort, grid_join, language, lexical_search, main_text, packing, product_search, quality, sentence_pieces, simhash, token_store, toxicity
 from trxlens.llm.token_ids import default_tokenizer
 from trxlens.sources.tables import read_table
 
@@ -65,3 +65,14 @@ def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return product_search.top_products(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by their words."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 50)
