@@ -46,6 +46,18 @@ def test_all_sections_of_pages_without_an_article_element(body, text):
     assert main_text(SHELL.format(body)) == text
 
 
+@pytest.mark.parametrize(("body", "text"), [
+    (f"<form id=aspnetForm action=/><input type=hidden><div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><label>Mail</label><select><option>1</select></div></form>", f"Head\n{LONG}\n{LONG}"),
+    (f"<form id=aspnetForm><article><p>{LONG}</p></article><div class=search>Find</div></form>", LONG),
+    (f"<article title='A hidden role=menu'><p title='The hidden valley'>{LONG}</p><p>See <a title='hidden gems'>gems</a></p></article>", f"{LONG}\nSee gems"),
+    (f"<article><p>{LONG}</p><div style='display:none' class=more><p>{LONG}</p></div></article>", f"{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</p><p class='share-price'>12.50</p><p class=share>Tell all</p></article>", f"{LONG}\n12.50"),
+    (f"<article><p>{LONG}</p><ol class='commentlist'><li>{LONG}</li></ol><div id='userComments'><p>{LONG}</p></div><div id=cookieBanner>We use cookies</div></article>", LONG),
+])
+def test_attributes_and_forms_are_read_for_what_they_are(body, text):
+    assert main_text(SHELL.format(body)) == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "plain words", "x"), (2, "u", "<p title=\"a>b\">" + "w, " * 50_000, "x"), (3, "u", "<div " * 3000, "x")]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -11,6 +11,7 @@ whole article carry such names too.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from trxlens.llm.arrow_rows import map_batches, slices
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
-_NAMING = re.compile(r"""\b(class|id|role|style|aria-hidden)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|(?<![\w-])(hidden)(?![\w-])""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")  # "userComments" is two words
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no markup; it ends at their own end tag.
@@ -36,14 +37,19 @@ _SCOPES = frozenset("ul ol dl table select".split())
 _ARTICLE = frozenset(("article", "main"))
 
 # Never part of an article.
-_OUTSIDE = frozenset("nav footer aside form head script style noscript template svg math button select option datalist dialog iframe object canvas audio video menu textarea title".split())
+_OUTSIDE = frozenset("nav footer aside label head script style noscript template svg math button select option datalist dialog iframe object canvas audio video menu textarea title".split())
 _OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
 _OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus replies respond "
     "sidebar widget menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer masthead cookie cookies consent gdpr notice "
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations toolbar "
-    "tooltip skip paywall disclaimer outbrain taboola".split()
+    "tooltip skip paywall disclaimer outbrain taboola form".split()
 )
+# Parts that class names join to these without a mark, as in "commentlist" and "pagefooter".
+_JOINED_AFTER = tuple("list section area box form wrap wrapper container block bar thread links buttons item items".split())
+_JOINED_BEFORE = tuple("user reader page site post main left right top bottom".split())
+# Elements that are text rather than hold it: "share-price" is no share button there.
+_TEXTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 li td th dd dt".split())
 # Of these, what holds prose of its own, often more than the article does.
 _OTHER_PROSE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus replies respond cookie cookies "
@@ -69,25 +75,45 @@ def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
         return parent is None
     if not attributes or tag in ("html", "body"):
         return False
-    for name, value, hidden in _NAMING.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if hidden or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-        if name == "role" and value in _OUTSIDE_ROLES:
-            return True
-    return False
+    return any(name == "role" and value.lower() in _OUTSIDE_ROLES for name, value in _attributes(attributes))
+
+
+def _attributes(text: str) -> list[tuple[str, str]]:
+    """Attributes with their names in lower case and their values without quotes."""
+    return [(name.lower(), value.strip("\"'")) for name, value in _ATTRIBUTE.findall(text)]
+
+
+@functools.lru_cache(maxsize=10_000)
+def _label_words(label: str) -> tuple[str, ...]:
+    """The words of a class or id, in lower case."""
+    words: list[str] = []
+    for word in map(str.lower, _WORDS.findall(label)):
+        for part in _JOINED_AFTER:
+            if word.endswith(part) and word[: -len(part)] in _OUTSIDE_NAMES:
+                words.append(word[: -len(part)])
+                break
+        else:
+            part = next((p for p in _JOINED_BEFORE if word.startswith(p) and word[len(p) :] in _OUTSIDE_NAMES), "")
+            words.append(word[len(part) :])
+    return tuple(words)
 
 
 def _outside_names(tag: str, attributes: str) -> tuple[str, ...]:
-    """The labels among class and id that name something outside articles."""
+    """The labels among class and id that name something outside articles; a form's own tag is such a label too.
+
+    Many pages lie in one form as a whole, which is then a wrapper like any other.
+    """
+    found = ["<form>"] if tag == "form" else []
     if not attributes or tag in ("html", "body"):
-        return ()
-    found = []
-    for name, value, _ in _NAMING.findall(attributes):
-        if name.lower() in ("class", "id"):
-            for label in value.strip("\"'").lower().split():
-                words = _WORDS.findall(label)
-                if words and words[0] not in _OWN_NAMES and not _OUTSIDE_NAMES.isdisjoint(words[:1] if tag in _ARTICLE else words):
+        return tuple(found)
+    for name, value in _attributes(attributes):
+        if name in ("class", "id"):
+            for label in value.split():
+                words = _label_words(label)
+                if not words or words[0] in _OWN_NAMES:
+                    continue
+                named = [w in _OUTSIDE_NAMES for w in (words[:1] if tag in _ARTICLE else words)]
+                if all(named) if tag in _TEXTS else any(named):
                     found.append(label)
     return tuple(found)
 
@@ -179,7 +205,7 @@ def _above(element: Element | None) -> Iterator[Element]:
 
 
 def _is_prose(label: str) -> bool:
-    return not _OTHER_PROSE.isdisjoint(_WORDS.findall(label))
+    return not _OTHER_PROSE.isdisjoint(_label_words(label))
 
 
 def _without_furniture(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
@@ -226,7 +252,7 @@ def _without_furniture(blocks: list[tuple[Element, str, int]]) -> list[tuple[Ele
             return False
         for x in known:  # "a-widget-heading" where "a-widget" is a wrapper
             if label.startswith((x + "-", x + "_")):
-                return not _OUTSIDE_NAMES.isdisjoint(_WORDS.findall(label[len(x) :]))
+                return not _OUTSIDE_NAMES.isdisjoint(_label_words(label[len(x) :]))
         return True
 
     left_out = {e for e, path in above.items() if any(up.names and up not in around and any(map(is_furniture, up.names)) for up in path)}
@@ -239,7 +265,7 @@ def main_text(html: str | None) -> str:
     scored: set[Element] = set()
     for element, text, linked in blocks:
         points = _points(text)
-        share, up = 1.0, element if element.tag not in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dd", "dt") else element.parent
+        share, up = 1.0, element if element.tag not in _TEXTS else element.parent
         while up is not None:
             up.points += share * points
             up.chars += len(text)
