@@ -51,13 +51,30 @@ def test_every_language_keeps_words_of_its_own(spark):
     for lang, letters in (("zh", "的一是不了人我在有他这中大来上国"), ("ja", "のにはをたがでてとしれさある一人")):
         rows += [(1000 * len(letters) + 100 * (lang == "ja") + i, "".join(draw.choices(letters, k=20)), lang) for i in range(60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language.train(frame, F.col("doc_id") % 4 != 2, VOCABULARY, most_words=30)
+    model = language.train(frame, F.col("doc_id") % 4 != 2, VOCABULARY)
     held_out = [r for r in rows if r[0] % 4 == 2]
     sums = [model.log_probabilities(language.words(text)).sum(axis=0) for _, text, _ in held_out]
     assert [model.languages[x.argmax()] for x in sums] == [lang for *_, lang in held_out]
     assert language.words("使用Python編程 ok") == ["使用", "python", "編程", "ok"]
 
 
+def test_long_runs_are_summed_whole():
+    model = language.fit(["the", "there", "letter", "ça"], np.array([[5, 1], [4, 1], [2, 1], [0, 3]], float), ["a", "b"], VOCABULARY)
+    long = ["the" * 9, "thereletter" * 3, "letter" * 40]
+    for word, row in zip(long, model.log_probabilities(long)):
+        ids, sums = model.lattice([word]), [np.ones(2, np.longdouble)]
+        for end in range(1, ids.shape[1] + 1):
+            sums.append(sum(sums[end - k] * model.pieces[ids[0, end - k, k - 1]] for k in range(1, min(end, 6) + 1)))
+        assert np.allclose(row, np.log(sums[-1]).astype(float), rtol=1e-5)
+    assert language.words("½ ② ³ 12 a½b") == ["a", "b"]
+
+
+def test_without_labels_all_documents_stay(spark):
+    frame = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert language.drop_unidentified(frame, VOCABULARY).count() == 2
+
+
 def test_copies_of_a_text_teach_once(spark):
     rows = [(f"page number {chr(97 + i % 26)}{chr(97 + i // 26)} of the book", "en") for i in range(100)] + [("ein hund und eine katze", "de")]
     copied = spark.createDataFrame(rows + [("the same page again", "en")] * 3000, "text string, lang string")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,10 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 # Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
 _UNSPACED = "\u0e01-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u0f40-\u0fbc\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u3005\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
-_STRETCHES = re.compile(f"[{_UNSPACED}]{{1,2}}|(?:(?![{_UNSPACED}])[^\\W\\d_])+")
+_STRETCHES = re.compile(f"[{_UNSPACED}]+|(?:(?![{_UNSPACED}])[^\\W\\d_])+")
 _LONGEST_PIECE = 6
-_LONGEST_WORD = 24  # longer runs of letters are scored in stretches of this length
+_TAUGHT = 24  # longer runs of letters teach in stretches of this length; they are scored whole
+_PAD = "\0"
 _WORDS_KEPT = 400_000
 
 
@@ -39,13 +41,14 @@ def piece_ids(model_file: str) -> dict[str, int]:
 
 
 def words(text: str) -> list[str]:
-    """Runs of letters in lower case, the very long ones in stretches; pairs of letters where a script has no spaces."""
+    """Runs of letters in lower case; letters of scripts without spaces form runs of their own."""
     found = _LETTERS.findall(text.lower())
-    if not text.isascii() and _HAS_UNSPACED.search(text):
+    if text.isascii():
+        return found
+    if _HAS_UNSPACED.search(text):
         found = [x for w in found for x in (_STRETCHES.findall(w) if _HAS_UNSPACED.search(w) else (w,))]
-    if text and len(max(found, key=len, default="")) > _LONGEST_WORD:
-        return [w[i : i + _LONGEST_WORD] for w in found for i in range(0, len(w), _LONGEST_WORD)]
-    return found
+    # Signs such as "½" count as word characters without being letters.
+    return [x for w in found for x in ((w,) if w.isalpha() else "".join([c if c.isalpha() else " " for c in w]).split())]
 
 
 @dataclass
@@ -57,12 +60,13 @@ class LanguageModel:
     pieces: np.ndarray
 
     def lattice(self, group: list[str]) -> np.ndarray:
-        """Piece numbers by word, start and length, for words of one length."""
-        get, none, size = piece_ids(self.vocabulary).get, len(self.pieces) - 1, len(group[0]) + 1
+        """Piece numbers by word, start and length. Behind a shorter word stand steps of probability 1."""
+        get, none, size = piece_ids(self.vocabulary).get, len(self.pieces) - 1, max(map(len, group)) + 1
         lengths = range(1, _LONGEST_PIECE + 1)
-        found = [get(w[i : i + k], none) for w in ("▁" + x for x in group) for i in range(size) for k in lengths]
+        found = [get(w[i : i + k], none) for w in ("▁" + x.ljust(size - 1, _PAD) for x in group) for i in range(size) for k in lengths]
         ids = np.array(found, np.int32).reshape(len(group), size, _LONGEST_PIECE)
         ids[:, :, 0][ids[:, :, 0] == none] = none - 1
+        ids[:, :, 0][np.arange(size) > np.array([[len(w)] for w in group])] = none + 1
         return ids
 
     def forward(self, ids: np.ndarray) -> list[np.ndarray]:
@@ -79,17 +83,34 @@ class LanguageModel:
             sums[start] = sum(sums[start + k] * self.pieces[ids[:, start, k - 1]] for k in range(1, min(size - start, _LONGEST_PIECE) + 1))
         return [sums[i] for i in range(size + 1)]
 
+    def log_totals(self, ids: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed probability of all segmentations; rescaled on the way, so that long runs do not vanish."""
+        pieces = np.concatenate((self.pieces, np.ones((1, len(self.languages)))))
+        sums, logs = [np.ones((len(ids), len(self.languages)))], 0.0
+        for end in range(1, ids.shape[1] + 1):
+            sums.append(sum(sums[-k] * pieces[ids[:, end - k, k - 1]] for k in range(1, min(end, _LONGEST_PIECE) + 1)))
+            del sums[:-_LONGEST_PIECE]
+            if end % 16 == 0:
+                last = sums[-1]
+                sums, logs = [x / last for x in sums], logs + np.log(last)
+        return logs + np.log(sums[-1])
+
     def log_probabilities(self, found: list[str]) -> np.ndarray:
         out = np.empty((len(found), len(self.languages)), np.float32)
         for own in by_length(found):
-            out[own] = np.log(self.forward(self.lattice([found[i] for i in own]))[-1])
+            out[own] = self.log_totals(self.lattice([found[i] for i in own]))
         return out
 
 
-def by_length(found: list[str], most: int = 20_000) -> list[np.ndarray]:
-    """Positions of words in groups of one length."""
-    sizes = np.fromiter(map(len, found), np.int32, len(found))
-    return [own[i : i + most] for n in np.unique(sizes) for own in [np.flatnonzero(sizes == n)] for i in range(0, len(own), most)]
+def by_length(found: list[str], most: int = 500_000) -> list[np.ndarray]:
+    """Positions of words in groups of one length, of up to double the length for long ones, with ``most`` letters at a time."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    sizes = np.where(sizes <= _TAUGHT, sizes, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    out = []
+    for n in np.unique(sizes):
+        own, step = np.flatnonzero(sizes == n), max(1, most // int(n))
+        out += [own[i : i + step] for i in range(0, len(own), step)]
+    return out
 
 
 def fit(found: list[str], counts: np.ndarray, languages: list[str], vocabulary: str, rounds: int = 4) -> LanguageModel:
@@ -125,12 +146,12 @@ def fit_counted(counted: dict[str, tuple[list[str], np.ndarray]], vocabulary: st
     return LanguageModel(languages, vocabulary, pieces)
 
 
-def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: int = 400, most_words: int = 20_000) -> LanguageModel | None:
+def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: int = 400) -> LanguageModel | None:
     """Learn from about ``per_language`` different texts of each language, chosen by a hash; copies of a text count once.
 
-    Only ``text`` and non-NULL ``lang`` of ``usable`` rows count. The
-    ``most_words`` commonest words of each language in that sample are kept, a
-    hash choosing among words that are equally common. None without any.
+    Only ``text`` and non-NULL ``lang`` of ``usable`` rows count. All words of
+    the chosen texts are learned from, runs of more than 24 letters in stretches
+    of 24. None without any.
     """
     rows = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", F.xxhash64("text").alias("hash"))
     sizes = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
@@ -144,36 +165,22 @@ def train(documents: DataFrame, usable: Column, vocabulary: str, per_language: i
             found: dict[tuple[str, str], int] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 for word in words(text):
-                    found[lang, word] = found.get((lang, word), 0) + 1
+                    for at in range(0, len(word), _TAUGHT):
+                        key = lang, word[at : at + _TAUGHT]
+                        found[key] = found.get(key, 0) + 1
             yield {"lang": [k[0] for k in found], "word": [k[1] for k in found], "n": list(found.values())}
 
-    counted = cut_lineage(map_batches(chosen, count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n")))
-    levels: dict[str, list[tuple[int, int]]] = {}
-    for r in counted.groupBy("lang", "n").count().collect():
-        levels.setdefault(r["lang"], []).append((r["n"], r["count"]))
-    if not levels:
+    counted = map_batches(chosen, count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
+    table = counted.toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])  # the words of per_language texts a language
+    if not table.num_rows:
         return None
-    least = {lang: _least_count(own, most_words) for lang, own in levels.items()}
-    limit, part = (F.element_at(F.create_map(*[F.lit(x) for lang, found in least.items() for x in (lang, found[i])]), F.col("lang")) for i in (0, 1))
-    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < part * (1 << 20)
-    table = counted.where((F.col("n") > limit) | (F.col("n") == limit) & drawn).toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
-    kept: dict[str, tuple[list[str], list[int]]] = {lang: ([], []) for lang in sorted(sizes)}
+    kept: dict[str, tuple[list[str], list[int]]] = {}
     for lang, word, n in zip(*(table[c].to_pylist() for c in ("lang", "word", "n"))):
-        kept[lang][0].append(word)
+        kept.setdefault(lang, ([], []))[0].append(word)
         kept[lang][1].append(n)
     return fit_counted({lang: (found, np.array(counts, float)) for lang, (found, counts) in kept.items()}, vocabulary)
 
 
-def _least_count(levels: list[tuple[int, int]], most: int) -> tuple[int, float]:
-    """The count from which on ``most`` words are kept, and the share of words with just that count; ``levels``: words by count."""
-    room = most
-    for n, found in sorted(levels, reverse=True):
-        if found >= room:
-            return n, room / found
-        room -= found
-    return 0, 1.0
-
-
 class _Scorer:
     """Scores texts in one task, remembering words."""
 
@@ -201,10 +208,11 @@ class _Scorer:
         return {"lang_pred": names, "score": scores}
 
 
-def _score(documents: DataFrame, row: Column, vocabulary: str) -> DataFrame:
+def _score(documents: DataFrame, row: Column, vocabulary: str) -> DataFrame | None:
+    """``row`` with the language and its score; None where no text teaches a language."""
     model = train(documents, id_remainder(4) != 2, vocabulary)
     if model is None:
-        return documents.select(row.alias("row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return None
     scorers: dict[int, _Scorer] = {}  # one per task: a task unpickles its own empty copy
 
     def score(texts: list[str]) -> dict:
@@ -221,13 +229,20 @@ def identify_languages(documents: DataFrame, vocabulary: str) -> DataFrame:
     Documents whose id has a CRC-32 remainder of 2 modulo 4 are held out, and
     rows without an id are not learned from either. ``score`` is the share of
     the predicted language in the text's probability over all languages; a text
-    that is NULL or has no letter is ``und`` with score 0. Returns ``doc_id,
-    held_out, lang_pred, score``.
+    that is NULL or has no letter is ``und`` with score 0, and so is every text
+    where none is labelled. Returns ``doc_id, held_out, lang_pred, score``.
     """
     row = F.struct("doc_id", F.coalesce(id_remainder(4) == 2, F.lit(False)).alias("held_out"))
-    return _score(documents, row, vocabulary).select("row.*", "lang_pred", "score")
+    found = _score(documents, row, vocabulary)
+    if found is None:
+        found = documents.select(row.alias("row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return found.select("row.*", "lang_pred", "score")
 
 
 def drop_unidentified(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """The rows that :func:`identify_languages` names a language for, with all their columns."""
-    return _score(documents, F.struct("*"), vocabulary).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """The rows that :func:`identify_languages` names a language for, with all their columns; all rows, with a warning, where none is labelled."""
+    found = _score(documents, F.struct("*"), vocabulary)
+    if found is None:
+        warnings.warn("no document has a language to learn from; all are kept", stacklevel=2)
+        return documents
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
