@@ -52,12 +52,23 @@ class WordTable(dict):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
         self.merge, self.letters = tokenizer.model.tokenize, _byte_letters()
+        self.marks: dict[str, bytes] = {}  # ids of short units without a space, such as a full stop
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def unit(self, unit: str) -> bytes:
         """The ids of what the tokenizer's splitting rule keeps together."""
+        if len(unit) > 2:
+            return self._merged(unit)
+        found = self.marks.get(unit)
+        if found is None:
+            if len(self.marks) >= 10_000:
+                self.marks.clear()
+            found = self.marks[unit] = self._merged(unit)
+        return found
+
+    def _merged(self, unit: str) -> bytes:
         shown = unit.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.merge(shown)]).tobytes()
 

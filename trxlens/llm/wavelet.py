@@ -22,6 +22,11 @@ _MAGIC = b"WVM1"
 _CODEC = pa.Codec("zstd", compression_level=1)
 
 
+def _zeros_first(bits: np.ndarray) -> np.ndarray:
+    """Places of the zeros, then of the ones."""
+    return np.concatenate((np.flatnonzero(~bits), np.flatnonzero(bits)))
+
+
 def write_shard(path: str, ids: np.ndarray, documents: pa.Table) -> int:
     """Write ``ids`` (all documents' ids, one after another) and the table describing them; returns the file's bytes."""
     n, width = len(ids), max(1, int(ids.max(initial=0)).bit_length())
@@ -36,7 +41,7 @@ def write_shard(path: str, ids: np.ndarray, documents: pa.Table) -> int:
             packed = _CODEC.compress(np.packbits(high[at : at + CHUNK], bitorder="little"), asbytes=True)
             sizes.append(len(packed))
             sink.write(packed)
-        tokens = np.concatenate((tokens[~high], tokens[high]))
+        tokens = tokens.take(_zeros_first(high))
     table = pa.BufferOutputStream()
     with pa.ipc.new_stream(table, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(documents)
@@ -142,6 +147,6 @@ class WaveletShard:
         for level in range(self.width - 1, -1, -1):
             high = np.concatenate([self._read_chunk(level, c) for c in range(self._sizes.shape[1])]) if self.n else np.zeros(0, bool)
             upper = np.empty_like(lower)
-            upper[~high], upper[high] = np.split(lower, [int(self._zeros[level])])
+            upper[_zeros_first(high)] = lower
             lower = upper | (high.astype(lower.dtype) << (self.width - 1 - level))
         return lower
