@@ -22,30 +22,28 @@ _MAGIC = b"WVM1"
 _CODEC = pa.Codec("zstd", compression_level=1)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    """Places of the zeros, then of the ones."""
-    return np.concatenate((np.flatnonzero(~bits), np.flatnonzero(bits)))
-
-
 def write_shard(path: str, ids: np.ndarray, documents: pa.Table) -> int:
     """Write ``ids`` (all documents' ids, one after another) and the table describing them; returns the file's bytes."""
     n, width = len(ids), max(1, int(ids.max(initial=0)).bit_length())
     tokens = ids.astype(np.uint16 if width <= 16 else np.uint32)
-    starts = np.arange(0, n, CHUNK)
     sink = pa.BufferOutputStream()
     sizes, ones = [], []
     for shift in range(width - 1, -1, -1):
-        high = ((tokens >> shift) & 1).astype(bool)
-        ones.append(np.add.reduceat(high, starts, dtype=np.int64) if n else np.zeros(0, np.int64))
-        for at in starts:
-            packed = _CODEC.compress(np.packbits(high[at : at + CHUNK], bitorder="little"), asbytes=True)
+        low, high = [tokens[:0]], []
+        for at in range(0, n, CHUNK):  # chunks that stay in the processor's cache
+            part = tokens[at : at + CHUNK]
+            bits = ((part >> shift) & 1).astype(bool)
+            packed = _CODEC.compress(np.packbits(bits, bitorder="little"), asbytes=True)
             sizes.append(len(packed))
             sink.write(packed)
-        tokens = tokens.take(_zeros_first(high))
+            low.append(part.take(np.flatnonzero(~bits)))
+            high.append(part.take(np.flatnonzero(bits)))
+            ones.append(len(high[-1]))
+        tokens = np.concatenate(low + high)
     table = pa.BufferOutputStream()
     with pa.ipc.new_stream(table, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(documents)
-    index = np.concatenate((np.array(sizes, "<i8"), np.concatenate(ones).astype("<i8"))).tobytes()
+    index = np.array(sizes + ones, "<i8").tobytes()
     parts = [_CODEC.compress(index, asbytes=True), table.getvalue()]
     head = json.dumps({"n": n, "width": width, "index": len(parts[0]), "index_raw": len(index), "documents": len(parts[1])}).encode()
     store, place = fs.FileSystem.from_uri(path)
@@ -145,8 +143,13 @@ class WaveletShard:
         """All tokens in order."""
         lower = np.zeros(self.n, np.uint16 if self.width <= 16 else np.uint32)
         for level in range(self.width - 1, -1, -1):
-            high = np.concatenate([self._read_chunk(level, c) for c in range(self._sizes.shape[1])]) if self.n else np.zeros(0, bool)
-            upper = np.empty_like(lower)
-            upper[_zeros_first(high)] = lower
-            lower = upper | (high.astype(lower.dtype) << (self.width - 1 - level))
+            upper, bit = np.empty_like(lower), lower.dtype.type(1 << (self.width - 1 - level))
+            for chunk in range(self._sizes.shape[1]):
+                at, one = chunk * CHUNK, int(self._ones[level, chunk])
+                bits, part = self._read_chunk(level, chunk), upper[at : at + CHUNK]
+                low, high = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[low] = lower[at - one : at - one + len(low)]
+                one += int(self._zeros[level])
+                part[high] = lower[one : one + len(high)] | bit
+            lower = upper
         return lower
