@@ -18,7 +18,6 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
 from trxlens.llm.arrow_rows import id_remainder, map_batches, score_texts, slices
-from trxlens.session import cut_lineage
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
