@@ -203,28 +203,30 @@ def test_incremental_text_load_resumes(spark):
     source = os.path.join(root, "in")
     db = catalog.create_database(spark, "test")
     name = f"{db}.t"
-    catalog.create_table(spark, name, "a INT, b STRING")
+    catalog.create_table(spark, name, "a INT, b STRING", by_load=True)
     waves = [["1\x01a", "2\x01b"], ["2\x01b", "x\x01\\N"]]
     for wave in waves:
         lines_df(spark, wave).coalesce(1).write.mode("append").text(source)
         for _ in range(2):  # a restart with nothing new appends nothing
             S.run_until_caught_up(S.incremental_text_load(spark, source, name, os.path.join(root, "cp")))
-    got = sorted(map(tuple, catalog.table_scan(spark, name).collect()), key=repr)
+    got = sorted(map(tuple, catalog.table_scan(spark, name).drop(catalog.LOAD).collect()), key=repr)
     assert got == sorted([(1, "a"), (2, "b"), (2, "b"), (None, None)], key=repr)
 
 
 def test_streamed_and_batch_loads_share_a_table(spark):
     root = tempfile.mkdtemp(prefix="trxlens-mixed-")
     name = f"{catalog.create_database(spark, 'test')}.t"
-    catalog.create_table(spark, name, "a INT, b STRING")
+    catalog.create_table(spark, name, "a INT, b STRING", by_load=True)
     catalog.load_text(spark, name, lines_df(spark, ["1\x01a", "2\x01b"]))
     lines_df(spark, ["3\x01c"]).coalesce(1).write.text(f"{root}/in")
     S.run_until_caught_up(S.incremental_text_load(spark, f"{root}/in", name, f"{root}/cp"))
     catalog.load_text(spark, name, lines_df(spark, ["4\x01d"]))
     S.run_until_caught_up(S.incremental_text_load(spark, f"{root}/in", name, f"{root}/cp"))
-    # A batch repeated after a crash finds its files already moved.
-    catalog.append_once(spark.createDataFrame([(3, "c")], "a int, b string"), name, f"{root}/cp-staged/0")
-    assert sorted(map(tuple, catalog.table_scan(spark, name).collect())) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    # A batch that stopped half way, and is repeated, replaces what it had brought.
+    streamed = catalog.table_scan(spark, name).where("a = 3").first()[catalog.LOAD]
+    catalog.append_once(spark.createDataFrame([("x", 9)], "b string, a int"), name, streamed)
+    catalog.append_once(spark.createDataFrame([("c", 3)], "b string, a int"), name, streamed)
+    assert sorted(tuple(r)[:2] for r in catalog.table_scan(spark, name).collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
 
 def test_a_future_date_does_not_end_the_stream(spark):
@@ -254,7 +256,7 @@ def test_integers_and_quotes_of_delimited_text(spark):
     sheet = f"{name}_csv"
     catalog.create_file_table(spark, sheet, "a STRING, b STRING", "csv")
     catalog.load_csv(spark, sheet, lines_df(spark, ['"say ""hi"", you",1', '"N\\",2']))
-    assert {r.b: r.a for r in catalog.table_scan(spark, sheet).collect()} == {"1": 'say "hi", you', "2": "N\\"}
+    assert {r.b: r.a for r in catalog.table_scan(spark, sheet).collect()} == {"1": 'say ""hi"", you', "2": "N\\"}  # only the outer quotes go
 
 
 def test_register_table_is_idempotent_and_strict(spark, sf001):
@@ -336,7 +338,25 @@ def test_merging_a_batch_again_adds_nothing(spark):
     rows = [("c1", "A", 5, "2024-01-29", "10:00:00", ts), ("c1", "A", 7, "2024-01-30", "10:00:00", ts)]
     log = spark.createDataFrame(rows, S.TRX_LOG_SCHEMA)
     target = os.path.join(root, "days")
-    S.write_daily_totals(log.where("TRX_AMT = 5"), target)
-    for attempt in ("a", "b"):
-        merged = S.merge_daily_totals(spark, target, log, os.path.join(root, attempt), "first batch")
-        assert sorted((r[0].day, r[1], r[2]) for r in merged.collect()) == [(29, 2, 10), (30, 1, 7)]
+    first, second = log, log.where("TRX_AMT = 5")
+    # The first batch is merged again after another one.
+    for name, batch, expected in (("a", first, [(29, 1, 5), (30, 1, 7)]), ("b", second, [(29, 2, 10), (30, 1, 7)]), ("a", first, [(29, 2, 10), (30, 1, 7)])):
+        merged = S.merge_daily_totals(batch, target, name)
+        assert sorted((r[0].day, r[1], r[2]) for r in merged.collect()) == expected
+
+
+def test_commas_between_any_quotes_do_not_split(spark):
+    # Made-up lines: quotes inside fields, doubled quotes, one without an end, leading and trailing commas.
+    lines = ['ab"c,d"e,t,C1,5,Y', '"a""b",",",C,"7",""', 'a"b,c,d,1,e', ',,,,', '"x"y"z",1,2,3,4,5', '"a,b"', '"' * 4001 + ",b"]
+    got = [tuple(r) for r in delimited.parse_quoted_csv(lines_df(spark, lines), TRX_DECLARED_SCHEMA).collect()]
+    assert got[:6] == [
+        ('ab"c,d"e', "t", "C1", 5, "Y"), ('a""b', ",", "C", 7, None), ('a"b', "c", "d", 1, "e"), (None,) * 5, ('"x"y"z"', "1", "2", 3, "4"), ("a,b",) + (None,) * 4,
+    ]
+    assert got[6][1] == "b"
+
+
+def test_deeply_nested_fields_are_listed(spark):
+    line = '{"a":' * 3000 + "1.5" + "}" * 3000
+    found = json_lines.field_inventory(spark.createDataFrame([(line,)], "line string"))
+    assert found.groupBy("json_type").count().collect() and found.count() == 3000
+    assert found.where("json_type = 'decimal'").count() == 1

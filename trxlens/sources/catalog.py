@@ -10,8 +10,6 @@ matches columns by position.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from trxlens.session import fresh_name, fresh_path
 from trxlens.sources.delimited import HIVE_NULL, HIVE_SEPARATOR, parse_delimited, parse_quoted_csv, read_lines
 from trxlens.sources.json_lines import parse_json_lines, split_readable
 
+LOAD = "load_id"  # partition column of tables that keep their loads apart
 FORMATS = ("parquet", "json", "csv", "orc")
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
@@ -37,16 +36,22 @@ def create_database(spark: SparkSession, prefix: str = "trxlens") -> str:
 
 
 def create_table(
-    spark: SparkSession, name: str, ddl: str, fmt: str = "parquet", location: str | None = None
+    spark: SparkSession, name: str, ddl: str, fmt: str = "parquet", location: str | None = None, by_load: bool = False
 ) -> DataFrame:
-    """Create table ``name`` with columns ``ddl`` unless it exists; a second call changes nothing."""
+    """Create table ``name`` with columns ``ddl`` unless it exists; a second call changes nothing.
+
+    With ``by_load`` it has a further column ``load_id``, by which it is
+    partitioned; each load fills a partition of its own and may be repeated.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     where = f" LOCATION '{location}'" if location else ""
     # Spark's CSV writer trims blanks by default; stored text must stay exact.
     stored = ", ".join(f"{k} '{v}'" for k, v in CSV_OPTIONS.items())
     options = f" OPTIONS ({stored})" if fmt == "csv" else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({ddl}) USING {fmt}{options}{where}")
+    parts = f" PARTITIONED BY ({LOAD})" if by_load else ""
+    ddl = f"{ddl}, {LOAD} STRING" if by_load else ddl
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({ddl}) USING {fmt}{options}{parts}{where}")
     return spark.table(name)
 
 
@@ -89,37 +94,20 @@ def table_select(spark: SparkSession, name: str, select_text: str) -> DataFrame:
 
 def _append(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     target = spark.table(name)
+    if LOAD in target.columns:
+        rows = rows.withColumn(LOAD, F.lit(fresh_name("load")))
     rows.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(name, overwrite=False)
     return spark.table(name)
 
 
-def append_once(rows: DataFrame, name: str, staging: str) -> None:
-    """Append ``rows`` to table ``name`` so that repeating the call with the same ``staging`` folder adds nothing.
+def append_once(rows: DataFrame, name: str, load: str) -> None:
+    """Put ``rows`` into table ``name`` as load ``load``; doing so again replaces them, so nothing is lost or repeated.
 
-    Each attempt writes the rows whole into a folder of its own; the first
-    complete one counts. Its files then move into the table one by one, each
-    under a name that depends only on ``staging`` and the file.
+    The table must have been created with ``by_load``: each load is a partition of its own.
     """
     spark = rows.sparkSession
-    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()}
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path
-    store = path(staging).getFileSystem(conf)
-
-    def complete() -> list:
-        attempts = store.listStatus(path(staging)) if store.exists(path(staging)) else []
-        return sorted((a.getPath() for a in attempts if store.exists(path(a.getPath(), "_SUCCESS"))), key=str)
-
-    if not complete():
-        options = CSV_OPTIONS if about["Provider"].lower() == "csv" else {}
-        rows.write.format(about["Provider"]).options(**options).save(f"{staging}/{fresh_name('attempt')}")
-    prefix = hashlib.sha256(staging.encode()).hexdigest()[:16]
-    for file in store.listStatus(complete()[0]):
-        if file.getPath().getName().startswith("part-"):
-            target = path(about["Location"], f"{prefix}-{file.getPath().getName()}")
-            if not store.rename(file.getPath(), target):
-                raise OSError(f"could not move {file.getPath()} to {target}")
-    spark.catalog.refreshTable(name)
+    columns = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != LOAD)
+    spark.sql(f"INSERT OVERWRITE TABLE {quote_name(name)} PARTITION ({LOAD} = '{load}') SELECT {columns} FROM {{rows}}", rows=rows)
 
 
 def load_text(

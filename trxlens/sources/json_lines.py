@@ -87,21 +87,22 @@ def select_path(df: DataFrame, key_cols: tuple[str, ...], path: str, alias: str)
     return df.select(*key_cols, F.col(path).alias(alias))
 
 
-def _typed_paths(value, path: str) -> Iterator[tuple[str, str]]:
-    """(path, JSON type) of a decoded value and of all that it holds; numbers arrive as their type's name."""
-    if isinstance(value, _Number):
-        yield path, value.kind
-    elif isinstance(value, dict):
-        if path:
-            yield path, "object"
-        for key, inner in value.items():
-            yield from _typed_paths(inner, f"{path}.{key}" if path else key)
-    elif isinstance(value, list):
-        yield path, "array"
-        for inner in value:
-            yield from _typed_paths(inner, f"{path}[]")
-    else:
-        yield path, "null" if value is None else "boolean" if isinstance(value, bool) else "string"
+def _typed_paths(value) -> Iterator[tuple[str, str]]:
+    """(path, JSON type) of all that a decoded object holds; numbers arrive as their type's name."""
+    open_ = [("", value)]
+    while open_:
+        path, value = open_.pop()
+        if isinstance(value, _Number):
+            yield path, value.kind
+        elif isinstance(value, dict):
+            if path:
+                yield path, "object"
+            open_ += [(f"{path}.{key}" if path else key, inner) for key, inner in value.items()]
+        elif isinstance(value, list):
+            yield path, "array"
+            open_ += [(f"{path}[]", inner) for inner in value]
+        else:
+            yield path, "null" if value is None else "boolean" if isinstance(value, bool) else "string"
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ def _line_paths(line: str) -> set[tuple[str, str]]:
     """The distinct (path, type) pairs of a line that is one JSON object; none for any other line."""
     try:
         value = _DECODER.decode(line.strip(" \t\r\n\f\v"))
-        return set(_typed_paths(value, "")) if isinstance(value, dict) else set()
+        return set(_typed_paths(value)) if isinstance(value, dict) else set()
     except (ValueError, RecursionError):
         return set()
 
