@@ -137,3 +137,29 @@ def test_calibration_catches_more_documents_with_one_telling_word():
     assert sum(calibrated.margin(x) > 0 for x in toxic) > sum(plain.margin(x) > 0 for x in toxic)
     assert not any(calibrated.margin(x) > 0 for x in clean) and calibrated.bias <= math.log(90 / 810) + 1e-9
     assert toxicity.fit_calibrated(rows[:12], labels[:12]).bias == toxicity.fit(rows[:12], labels[:12]).bias  # too few to calibrate
+
+
+def test_weights_equal_a_plain_leader():
+    """The textbook update, one coordinate at a time."""
+    draw = np.random.default_rng(4)
+    rows = [np.unique(draw.integers(0, 40, 12)).astype(np.uint32) for _ in range(60)]
+    labels = np.array([int(3 in r or 7 in r) for r in rows])
+    alpha, beta, l1, l2 = 1.0, 1.0, 4.0, 1.0
+    z, n = {}, {}
+
+    def weight(i):
+        pull = z.get(i, 0.0)
+        limit = 0.0 if i == "bias" else l1
+        return 0.0 if abs(pull) <= limit else -(pull - math.copysign(limit, pull)) / ((beta + math.sqrt(n.get(i, 0.0))) / alpha + l2)
+
+    order = np.random.default_rng(0)
+    for _ in range(8):
+        for k in order.permutation(len(rows)):
+            own = {i: weight(i) for i in (*map(int, rows[k]), "bias")}
+            g = 1 / (1 + math.exp(-sum(own.values()))) - labels[k]
+            for i, w in own.items():
+                step = (math.sqrt(n.get(i, 0.0) + g * g) - math.sqrt(n.get(i, 0.0))) / alpha
+                z[i], n[i] = z.get(i, 0.0) + g - step * w, n.get(i, 0.0) + g * g
+    model = toxicity.fit(rows, labels, fewest=1)
+    assert {int(k): w for k, w in zip(model.keys, model.weights)} == pytest.approx({i: weight(i) for i in z if i != "bias" and weight(i)})
+    assert model.bias == pytest.approx(weight("bias")) and {3, 7} <= {*model.keys} and len(model.keys) < 40

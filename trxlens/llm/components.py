@@ -30,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass links the larger neighbours of every node to its least neighbour,
     then the smaller ones, until nothing changes; passes grow with the
-    logarithm of a component's size. Minima are combined before the shuffle, so
-    a node with very many links costs no single task more than its row.
+    logarithm of a component's size. Minima are combined before the shuffle. The
+    links of one node meet its minimum in one partition, which adaptive execution
+    splits once it is large (``spark.sql.adaptive.skewJoin``).
     """
     edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None

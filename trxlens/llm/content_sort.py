@@ -2,8 +2,8 @@
 
 Sampled splitters deal normalised texts out by range, an external sort puts
 equal texts next to each other, and neighbours are compared in full. A text
-that makes up more than a thousandth of the rows is dealt out in slices, whose
-results are put together from the few counts that identified it.
+with many copies is dealt out in slices, whose results are put together from
+the few counts that identified it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from trxlens.session import cut_lineage
 
 # A run of white space that is not already one space.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-_HOT_SHARE = 1000
+# More copies than this, and than a 100,000th of all rows, are dealt out in slices: 100,000 texts at most.
+_COPIES_TOGETHER = 10
+_HOT_SHARE = 100_000
 _SLICES = 1024
 
 
@@ -27,10 +29,10 @@ def _sorted_groups(documents: DataFrame, carried: Column) -> DataFrame:
     """``row`` (the carried columns) with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
     texts = documents.select(carried.alias("row"), F.col("doc_id").alias("id"), normalised("text").alias("body"))
     rows = texts.withColumn("sha", F.sha2("body", 256))
-    enough = documents.count() / _HOT_SHARE
+    enough = max(_COPIES_TOGETHER, documents.count() / _HOT_SHARE)
     ids = documents.select(F.col("doc_id").alias("id"), F.sha2(normalised("text"), 256).alias("sha"))
     hot = cut_lineage(ids.groupBy("sha").agg(F.min("id").alias("hot_id"), F.count("*").alias("hot_n")).where(F.col("hot_n") > enough))
-    # Fewer than _HOT_SHARE texts can each hold more than that share of the rows.
+    # At most _HOT_SHARE texts can each hold more than that share of the rows.
     dealt = rows.join(F.broadcast(hot), "sha", "left").withColumn(
         "slice", F.when(F.col("hot_n").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(_SLICES))).otherwise(F.lit(0))
     )

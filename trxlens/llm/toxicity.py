@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from trxlens.llm.arrow_rows import id_remainder, map_batches, score_texts, slices
 from trxlens.llm.quality import fit_logistic
+from trxlens.session import cut_lineage
 
 _WORD = re.compile(r"\w+")
 _STEMS = (4, 5, 6)
+_FEWEST = 5  # documents that must hold a feature before it gets a weight
 _PAIR, _GAP, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 
@@ -56,7 +58,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.margin(features(text)), -30, 30))))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, rounds: int = 8, fewest: int = 5) -> ToxicityModel:
+def fit(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, rounds: int = 8, fewest: int = _FEWEST) -> ToxicityModel:
     """FTRL-proximal over documents' distinct features; features of under ``fewest`` documents are left out."""
     keys, counts = np.unique(np.concatenate(rows), return_counts=True) if rows else (np.zeros(0, np.uint32), np.zeros(0, int))
     keys = keys[counts >= fewest]
@@ -108,7 +110,10 @@ def fit_calibrated(rows: list[np.ndarray], labels: np.ndarray, folds: int = 3) -
 
 
 def train(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 6000) -> ToxicityModel:
-    """Learn from at most ``most`` labelled documents, chosen by a hash of the id, of those that are ``usable``."""
+    """Learn from at most ``most`` labelled documents, chosen by a hash of the id, of those that are ``usable``.
+
+    Features are counted in Spark; only those in enough documents to get a weight leave it, however long the texts are.
+    """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.where(usable).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -118,8 +123,23 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 6
             found = [np.unique(features(t)).tobytes() for t in batch.column("text").to_pylist()]
             yield {"doc_id": batch.column("doc_id"), "found": found, "toxic": batch.column("toxic")}
 
-    table = map_batches(rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), run, "doc_id long, found binary, toxic int").toArrow()
-    table = table.sort_by("doc_id")
+    hashed = "doc_id long, found binary, toxic int"
+    held = cut_lineage(map_batches(rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), run, hashed))
+
+    def count(batches):
+        for batch in batches:
+            keys, documents = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in batch.column("found").to_pylist()]), return_counts=True)
+            yield {"key": keys, "documents": documents}
+
+    counted = map_batches(held.select("found"), count, "key long, documents long").groupBy("key").agg(F.sum("documents").alias("documents"))
+    common = np.sort(counted.where(F.col("documents") >= _FEWEST).select("key").toArrow()["key"].to_numpy()).astype(np.uint32)
+
+    def keep(batches):
+        for batch in batches:
+            found = [np.intersect1d(np.frombuffer(x, np.uint32), common, assume_unique=True).tobytes() for x in batch.column("found").to_pylist()]
+            yield {"doc_id": batch.column("doc_id"), "found": found, "toxic": batch.column("toxic")}
+
+    table = map_batches(held, keep, hashed).toArrow().sort_by("doc_id")
     return fit_calibrated([np.frombuffer(x, np.uint32) for x in table["found"].to_pylist()], table["toxic"].to_numpy())
 
 
