@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -73,3 +74,30 @@ def test_only_changed_days_are_compared(spark, tmp_path):
         found = log_versions.version_diff(spark, f"{tmp_path}/{first}", f"{tmp_path}/{second}")
         assert {(r.CLT_COD, r.old_count, r.new_count) for r in found.collect()} == expected
     assert log_versions.version_diff(spark, f"{tmp_path}/old", f"{tmp_path}/old").count() == 0
+
+
+def stacked(rows):
+    """Refunds of (client, amount, time) rows, each with the purchase on top of its stack."""
+    open_, found = {}, []
+    for client, at, amount in sorted(rows, key=lambda r: (r[1], r[2] < 0)):
+        stack = open_.setdefault((client, abs(amount)), [])
+        if amount > 0:
+            stack.append(at)
+        elif amount < 0:
+            found.append((client, -amount, at, stack.pop() if stack else None))
+    return sorted(found, key=repr)
+
+
+def test_refunds_take_back_the_latest_purchase_left(spark, tmp_path):
+    draw = random.Random(6)
+    # One client with long stacks that reach over many ranges, others with few rows, repeats and equal times.
+    rows = [("busy", NOON + dt.timedelta(minutes=draw.randrange(4000)), draw.choice((5, 5, -5) if i < 900 else (5, -5, -5))) for i in range(1800)]
+    rows += [(draw.choice("abcd"), NOON + dt.timedelta(minutes=draw.randrange(20)), draw.choice((5, -5, 7, -7, 0))) for _ in range(200)]
+    full = [(c, None, a, f"{t:%Y-%m-%d}", f"{t:%H.%M.%S}", NOON) for c, t, a in rows] + [("a", None, -5, "n/a", "10:00:00", NOON), ("a", None, None, "2024-03-05", "10:00:00", NOON)]
+    spark.createDataFrame(full, LOG).write.parquet(f"{tmp_path}/trx_log.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sorted((tuple(r) for r in client_reports.trx_refund_match(spark, str(tmp_path)).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == stacked(rows)

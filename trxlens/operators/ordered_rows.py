@@ -60,3 +60,37 @@ def running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFra
     within = Window.partitionBy(RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumn("_within", F.sum(value).over(within)).join(F.broadcast(offsets), RANGE)
     return summed.select(*rows.columns, (F.col("_before") + F.col("_within")).alias(name))
+
+
+def match_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str, value: str, name: str) -> DataFrame:
+    """Pair each closing row with the latest opening one of its key that no closing row before it has taken.
+
+    ``opens`` tells opening rows from closing ones; keys and order together
+    must be unique and never NULL. Returns the closing rows with ``name``, the
+    ``value`` of their opening row, NULL if none was left.
+
+    What is open forms a stack. An opening row and the one that closes it stand
+    at the same height, with nothing at that height between them, so heights are
+    worked out first and rows of one height then look back one step.
+    """
+    ranged = in_ranges(rows, keys, order)
+    key, step = F.struct(*keys), F.when(F.col(opens), 1).otherwise(-1)
+    within = Window.partitionBy(RANGE, *keys).orderBy(*order)
+    sums = ranged.withColumn("_sum", F.sum(step).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    lowest = F.least(F.lit(0), F.min("_sum").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    sums = cut_lineage(sums.withColumns({"_lowest": lowest, "_key": key}))
+    ends = sums.groupBy(RANGE, "_key").agg(F.sum(step).alias("_total"), F.least(F.lit(0), F.min("_sum")).alias("_low"))
+    ends = ends.groupBy(RANGE).agg(F.min("_key").alias("_first"), F.max(F.struct("_key", "_total", "_low")).alias("_last"))
+    # One row per range: the height that a range's first key has reached in those before it.
+    first = ends.select(RANGE, F.col("_first").alias("_key"), F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_total"), F.lit(0).cast("long").alias("_low"))
+    sides = cut_lineage(first.union(ends.select(RANGE, "_last._key", F.lit(1), "_last._total", "_last._low")))
+    before = Window.partitionBy("_key").orderBy(RANGE, "_side").rowsBetween(Window.unboundedPreceding, -1)
+    sides = sides.withColumn("_so_far", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    sides = sides.withColumn("_height", F.col("_so_far") - F.least(F.lit(0), F.min(F.col("_so_far") + F.col("_low")).over(before)))
+    carried = sides.where("_side = 0").select(RANGE, "_key", "_height")
+    placed = sums.join(F.broadcast(carried), [RANGE, "_key"], "left").withColumn("_height", F.coalesce("_height", F.lit(0)))
+    height = F.col("_sum") - step + F.col("_height") - F.least(F.lit(0), F.col("_height") + F.col("_lowest"))
+    levels = placed.withColumn("_level", height + F.when(F.col(opens), 1).otherwise(0)).select(*rows.columns, "_level")
+    again = in_ranges(levels, [*keys, "_level"], order)
+    found = carry_last(again, [*keys, "_level"], order, name, F.when(F.col(opens), F.col(value)))
+    return found.where(~F.col(opens)).select(*rows.columns, F.when(F.col("_level") > 0, F.col(name)).alias(name))
