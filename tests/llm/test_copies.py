@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from trxlens.llm.components import connected_components
+from trxlens.llm.components import connected_components, join_per_key
 from trxlens.llm.content_sort import drop_exact_copies, exact_groups
-from trxlens.llm.simhash import drop_near_copies, fingerprint, near_duplicate_groups, near_in_cell
+from trxlens.llm.simhash import drop_near_copies, fingerprint, near_duplicate_groups, near_in_cell, near_links, shared_blocks
 
 # Made-up rows: copies up to white space, empty and NULL texts, a repeated id, a NULL id, and a clashing column name.
 ROWS = [(5, "a  b", "x"), (3, "a\tb", "y"), (9, "a b", "z"), (2, " a b", None), (4, None, "x"), (8, "", "x"), (7, "A b", "x"),
@@ -54,8 +55,29 @@ def test_dropping_exact_copies_keeps_whole_rows(spark):
 
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
+    links += [(20_000, i) for i in range(1000, 5000)] + [(i, i + 1) for i in range(6000, 9000, 2)]  # a large hub beside many small groups
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}}
+    expected = {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}, 20_000: 1000, **{i: 1000 for i in range(1000, 5000)}}
+    assert found == expected | {i: i - i % 2 for i in range(6000, 9000)}
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(5000)] + [(None, -1)], "k long, v long")
+    lookup = rows.groupBy("k").agg(F.count("*").alias("held"), F.max("v").alias("top"))
+    found = join_per_key(rows, lookup, "k", 5001)
+    assert found.columns == ["k", "v", "top"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(lookup, "k").drop("held").collect()))
+
+
+def test_more_shared_blocks_for_more_fingerprints(spark):
+    assert [shared_blocks(n, 4) for n in (0, 10**6, 10**8, 10**10, 10**11)] == [2, 2, 2, 3, 4]
+    rng = np.random.default_rng(5)
+    bits = rng.integers(0, 1 << 62, 30, dtype=np.int64).repeat(12)
+    for _ in range(3):
+        bits ^= np.int64(1) << rng.integers(0, 62, len(bits))
+    frame = spark.createDataFrame([(int(x),) for x in np.unique(bits)], "bits long")
+    groups = [{tuple(r) for r in connected_components(near_links(frame, 4, shared)).collect()} for shared in (2, 3, 4)]
+    assert groups[0] and groups[0] == groups[1] == groups[2]
 
 
 @pytest.mark.parametrize("text", ["", " \n ", "One", "a b c", "a b c d", "A\x0bb C\td e É f g a b c d", "x " * 40_000])

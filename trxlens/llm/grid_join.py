@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trxlens.llm.arrow_rows import map_batches
-from trxlens.llm.components import connected_components, star_edges
+from trxlens.llm.components import connected_components, join_per_key, star_edges
 from trxlens.session import cut_lineage
 
 _AXES = 8
@@ -188,10 +188,12 @@ def near_vector_groups(vectors: DataFrame, least_cosine: float = 0.9) -> DataFra
     distinct = cut_lineage(rows.where("embedding is not null").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least")))
     per_vector, links = near_links(distinct.select("embedding", "copies"), least_cosine)
     components = connected_components(links)
-    grouped = per_vector.join(components, "node", "left").join(distinct, "embedding").select("embedding", "links", "least", F.coalesce("component", "node").alias("component"))
-    grouped = cut_lineage(grouped)
-    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(ids, "component").select("embedding", "links", "component_id")
-    found = rows.where("embedding is not null").join(named, "embedding").select("vec_id", F.col("links").alias("n_links"), "component_id")
+    grouped = per_vector.join(components, "node", "left").join(distinct, "embedding")
+    grouped = cut_lineage(grouped.select("embedding", "links", "least", "copies", F.coalesce("component", "node").alias("component")))
+    n, total = grouped.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("held"))
+    named = join_per_key(grouped, ids, "component", n).select("embedding", "links", "component_id", F.col("copies").alias("held"))
+    found = join_per_key(rows.where("embedding is not null"), named, "embedding", total)
+    found = found.select("vec_id", F.col("links").alias("n_links"), "component_id")
     alone = rows.where("embedding is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return found.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

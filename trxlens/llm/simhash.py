@@ -4,7 +4,8 @@ Two fingerprints at most ``d`` bits apart differ by at most ``d`` in their
 distance to any third one. A table of distances to reference fingerprints
 therefore discards most pairs without looking at them, and the survivors are
 verified. Fingerprints that could be near each other meet because, of
-``d + 2`` blocks of bits, at least two are the same in both.
+``d + s`` blocks of bits, at least ``s`` are the same in both. More fingerprints
+take more shared blocks, so that few meet by chance.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from trxlens.llm.arrow_rows import document_rows, map_batches, slices
-from trxlens.llm.components import connected_components, star_edges
+from trxlens.llm.components import connected_components, join_per_key, star_edges
 from trxlens.session import cut_lineage
 
 _BITS = 64
 _REFERENCES = np.random.default_rng(7).integers(0, 1 << 63, 12, dtype=np.uint64) * np.uint64(2)
 _SMALL_CELL = 48
+_BY_CHANCE = 200
 
 
 def fingerprint(text: bytes, words: int, seed: int = 42) -> int:
@@ -108,12 +110,20 @@ def near_in_cell(bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return star_edges(*(np.concatenate(x) for x in zip(*more)))
 
 
-def near_links(distinct: DataFrame, most: int) -> DataFrame:
-    """``a, b``: links that connect all of ``distinct`` (``bits``) that chains of near pairs connect."""
-    blocks = most + 2
+def shared_blocks(n: int, most: int) -> int:
+    """The fewest blocks, at least two, whose bits at most 200 of ``n`` random fingerprints have in common."""
+    return next(s for s in itertools.count(2) if s >= _BITS - most or n <= _BY_CHANCE * 2 ** (_BITS * s / (most + s)))
+
+
+def near_links(distinct: DataFrame, most: int, shared: int = 2) -> DataFrame:
+    """``a, b``: links that connect all of ``distinct`` (``bits``) that chains of near pairs connect.
+
+    Fingerprints are compared where ``shared`` of ``most + shared`` blocks agree; any number gives the same groups.
+    """
+    blocks = most + shared
     edges = [round(i * _BITS / blocks) for i in range(blocks + 1)]
     masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in itertools.pairwise(edges)]
-    signed = [int(np.array(x | y, np.uint64).view(np.int64)) for x, y in itertools.combinations(masks, 2)]
+    signed = [int(np.array(sum(own), np.uint64).view(np.int64)) for own in itertools.combinations(masks, shared)]
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col("bits").bitwiseAND(F.lit(m)).alias("same")) for i, m in enumerate(signed)]))
     cells = distinct.select("bits", keys.alias("cell")).select("bits", F.xxhash64("cell.i", "cell.same").alias("cell"))
 
@@ -151,14 +161,15 @@ def near_duplicate_groups(documents: DataFrame, words: int = 4, most: int = 4) -
     ``component_id``.
     """
     printed = cut_lineage(fingerprints(documents, words))
-    distinct = cut_lineage(printed.groupBy("bits").agg(F.min("doc_id").alias("least")))
-    components = connected_components(near_links(distinct, most))
-    grouped = distinct.join(components, distinct["bits"] == components["node"], "left").select("bits", "least", F.coalesce("component", "bits").alias("component"))
-    named = cut_lineage(grouped)
-    ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_bits = named.join(ids, "component").select("bits", "component_id")
+    distinct = cut_lineage(printed.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count("*").alias("held")))
+    n, rows = distinct.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
+    components = connected_components(near_links(distinct, most, shared_blocks(n, most)))
+    grouped = distinct.join(components, distinct["bits"] == components["node"], "left")
+    named = cut_lineage(grouped.select("bits", "least", F.col("held").alias("copies"), F.coalesce("component", "bits").alias("component")))
+    ids = named.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("held"))
+    by_bits = join_per_key(named, ids, "component", n).select("bits", "component_id", F.col("copies").alias("held"))
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return printed.join(by_bits, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return join_per_key(printed, by_bits, "bits", rows).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(documents: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
