@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         upward = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
         least = edges.union(upward).groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("held"))
-        larger = join_per_key(upward, least, "a", state[0]).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = cut_lineage(join_per_key(upward, least, "a", state[0]).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("held"))
         smaller = join_per_key(larger, least, "a", state[0]).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(smaller.union(least.select("a", F.col("m").alias("b"))).distinct())
