@@ -9,6 +9,7 @@ import pytest
 
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 from trxlens.operators import audience
+from trxlens.operators.baselines import unusual_amounts
 from trxlens.plans import client_reports
 from trxlens.sources import clustered_store, log_versions
 
@@ -101,3 +102,24 @@ def test_refunds_take_back_the_latest_purchase_left(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert found == stacked(rows)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sf001"])
+def test_unusual_amounts_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(client_reports.trx_unusual_amounts(spark, data_dir), duck(data_dir), client_reports.TRX_UNUSUAL_AMOUNTS_SQL)
+
+
+def test_unusual_amounts_look_back_thirty_days(spark):
+    day = dt.date(2024, 5, 31)
+    ago = lambda n: day - dt.timedelta(n)
+    # Made-up rows: "a" has five amounts with median 10, "b" only four in time, "c" a median of 0, "d" an even count with median 3.5.
+    rows = [("a", x, ago(n)) for x, n in ((10, 1), (10, 30), (2, 5), (900, 5), (11, 29), (5000, 31), (None, 2))]
+    rows += [("a", 201, day), ("a", 201, day), ("a", 200, day), ("a", None, day), ("a", 1, ago(-1)), ("a", 999, None)]
+    rows += [("b", 1, ago(n)) for n in (1, 2, 3, 4, 31)] + [("b", 10**6, day)]
+    rows += [("c", x, ago(1)) for x in (-5, 0, 0, 0, 7)] + [("c", 10**6, day)]
+    rows += [("d", x, ago(1)) for x in (-9, 1, 3, 4, 8, 10**15)] + [("d", 70, day), ("d", 71, day), ("d", 4 * 10**18, day)]
+    log = spark.createDataFrame(rows, "CLT_COD string, TRX_AMT long, trx_date date")
+    found = sorted(tuple(r) for r in unusual_amounts(log).where("trx_date = date'2024-05-31'").collect())
+    assert found == [("a", 201, day, 10.0, 5), ("a", 201, day, 10.0, 5), ("d", 71, day, 3.5, 6), ("d", 4 * 10**18, day, 3.5, 6)]
+    assert unusual_amounts(log.limit(0)).count() == 0

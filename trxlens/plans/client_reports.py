@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trxlens.operators import audience
 from trxlens.operators import transactions as trx
+from trxlens.operators.baselines import unusual_amounts
 from trxlens.operators.ordered_rows import match_latest
 from trxlens.plans.trx_reports import AS_OF, TRX_PARSED_VIEW_SQL, _city_key
 from trxlens.session import fresh_path
@@ -82,7 +83,21 @@ def trx_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("CLT_COD", "amount", moment("at").alias("refunded_at"), moment("bought").alias("purchased_at"))
 
 
+def trx_unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of more than 20 times what the client usually spent in the 30 days before, for fraud review."""
+    return unusual_amounts(trx.normalize_date(read_table(spark, data_dir, "trx_log"), on_bad="drop"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
+TRX_UNUSUAL_AMOUNTS_SQL = f"""
+WITH p AS ({TRX_PARSED_VIEW_SQL}),
+d AS (SELECT DISTINCT CLT_COD, trx_date FROM p WHERE trx_date IS NOT NULL),
+b AS (SELECT d.CLT_COD, d.trx_date, quantile_cont(p.TRX_AMT::DOUBLE, 0.5) AS usual_amount, count(*)::BIGINT AS basis_count
+      FROM d JOIN p ON p.CLT_COD = d.CLT_COD AND p.trx_date >= d.trx_date - 30 AND p.trx_date < d.trx_date
+      WHERE p.TRX_AMT IS NOT NULL GROUP BY d.CLT_COD, d.trx_date)
+SELECT p.CLT_COD, CTY_NAM, TRX_AMT, TRX_DAT, TRX_TIM, recv_ts, p.trx_date, usual_amount, basis_count
+FROM p JOIN b ON b.CLT_COD = p.CLT_COD AND b.trx_date = p.trx_date
+WHERE basis_count >= 5 AND usual_amount > 0 AND TRX_AMT > 20 * usual_amount"""
 TRX_CLIENT_CUBE_SQL = f"""
 WITH p AS ({TRX_PARSED_VIEW_SQL}),
 c AS (SELECT lower(regexp_replace(city_name, '^\\s+|\\s+$', '', 'g')) AS k, arg_min(region_name, city_id) AS region_name FROM city_regions GROUP BY k),
