@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -100,3 +101,13 @@ def test_documents_come_back_exactly(spark):
     assert len(found) == len(texts) + 2 and all(r.exact for r in found)
     assert {r.doc_id: r.n_chars for r in found if r.doc_id}[9] == 30_000
     assert sentence_pieces.encode_documents(frame.limit(0), MODEL).count() == 0
+
+
+def test_documents_keep_their_ids_and_decoded_text(spark, codec):
+    texts = {1: "two  words and \u65e5\u672c", 2: None, 3: "word " * 3000}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = sentence_pieces.encode_documents(frame, MODEL).collect()
+    assert {r.doc_id: r.decoded for r in found} == {i: t or "" for i, t in texts.items()}
+    for r in found:
+        ids = np.array(r.ids, "<u4").tobytes()
+        assert ids == codec.encode(r.decoded) and (len(r.ids), zlib.crc32(ids)) == (r.n_ids, r.ids_crc32)

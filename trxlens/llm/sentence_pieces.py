@@ -17,6 +17,8 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
@@ -145,17 +147,21 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """Encode and decode every text of ``documents`` (``doc_id``, ``text``); a NULL text is empty.
 
     Returns ``doc_id, n_ids, ids_crc32`` (of the ids as little-endian 32-bit
-    integers), ``n_chars`` of the decoded text and ``exact``: whether it equals the original.
+    integers), ``n_chars`` of the decoded text, ``exact``: whether it equals the
+    original, and the ``ids`` and the ``decoded`` text themselves.
     """
 
     def run(texts: list[str]) -> dict:
         own = codec(model_file)
         ids = [own.encode(t) for t in texts]
         decoded = list(map(own.decode, ids))
+        sizes = [len(x) // 4 for x in ids]
         return {
-            "n_ids": [len(x) // 4 for x in ids], "ids_crc32": [zlib.crc32(x) for x in ids],
+            "n_ids": sizes, "ids_crc32": [zlib.crc32(x) for x in ids],
             "n_chars": [len(t) for t in decoded], "exact": [a == b for a, b in zip(texts, decoded)],
+            "ids": pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype="i4"), np.frombuffer(b"".join(ids), "<i4")), "decoded": decoded,
         }
 
-    found = score_texts(documents, F.struct("doc_id"), run, "n_ids long, ids_crc32 long, n_chars long, exact boolean")
-    return found.select("row.*", "n_ids", "ids_crc32", "n_chars", "exact")
+    columns = "n_ids long, ids_crc32 long, n_chars long, exact boolean, ids array<int>, decoded string"
+    found = score_texts(documents, F.struct("doc_id"), run, columns)
+    return found.select("row.*", "n_ids", "ids_crc32", "n_chars", "exact", "ids", "decoded")
