@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
-from trxlens.operators import audience
+from trxlens.operators import audience, ordered_rows
 from trxlens.operators.baselines import unusual_amounts
 from trxlens.plans import client_reports
 from trxlens.sources import clustered_store, log_versions
@@ -104,6 +104,24 @@ def test_refunds_take_back_the_latest_purchase_left(spark, tmp_path):
     assert found == stacked(rows)
 
 
+def test_larger_tables_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered_rows, "ROWS_PER_TASK", 100)
+    draw = random.Random(7)
+    rows = [(draw.choice(("busy", "busy", "a", "b")), i, draw.random() < 0.5) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "client string, at int, purchase boolean")
+    ranged = ordered_rows.in_ranges(frame, ["client"], ["at"])
+    assert max(r["count"] for r in ranged.groupBy(ordered_rows.RANGE).count().collect()) < 250
+    found = ordered_rows.match_latest(frame, ["client"], ["at"], "purchase", "at", "bought").collect()
+    open_, expected = {}, set()
+    for client, at, purchase in rows:
+        stack = open_.setdefault(client, [])
+        if purchase:
+            stack.append(at)
+        else:
+            expected.add((client, at, stack.pop() if stack else None))
+    assert len(found) == len(expected) and {(r.client, r.at, r.bought) for r in found} == expected
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sf001"])
 def test_unusual_amounts_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

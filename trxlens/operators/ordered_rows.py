@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 from trxlens.session import cut_lineage
 
 RANGE = "_range"
+# What a task sorts at a time, however large the table is: about 250 MB.
+ROWS_PER_TASK = 500_000
+
+
+def spread(rows: DataFrame, *columns: str, ranges: bool = False, count: int | None = None) -> DataFrame:
+    """``rows`` dealt out by ``columns`` to as many tasks as keep each at about ``ROWS_PER_TASK`` rows.
+
+    Small tables go by the session's number of shuffle partitions, as usual.
+    Rows are counted unless their ``count`` is known.
+    """
+    tasks = -(-(rows.count() if count is None else count) // ROWS_PER_TASK)
+    number = [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return (rows.repartitionByRange if ranges else rows.repartition)(*number, *[F.col(c) for c in columns])
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,7 +37,7 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
     Rows alike in keys and order fall into one range, and ranges are numbered in order.
     """
-    dealt = rows.repartitionByRange(*[F.col(c) for c in (*keys, *order)])
+    dealt = spread(rows, *keys, *order, ranges=True)
     return cut_lineage(dealt.withColumn(RANGE, F.spark_partition_id()))
 
 
@@ -34,7 +47,7 @@ def carry_last(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     ``ranged`` comes from :func:`in_ranges` with the same keys and order, which
     together must be unique and never NULL.
     """
-    rows = ranged.withColumn("_value", value)
+    rows = spread(ranged, RANGE, *keys).withColumn("_value", value)
     key, place = F.struct(*keys), F.struct(*order)
     # Only its last key can go on behind a range.
     ends = rows.groupBy(RANGE, *keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), place)).alias("_value"))
@@ -58,7 +71,7 @@ def running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFra
     # One row per range.
     offsets = sums.select(RANGE, (F.sum("_sum").over(Window.orderBy(RANGE)) - F.col("_sum")).alias("_before"))
     within = Window.partitionBy(RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn("_within", F.sum(value).over(within)).join(F.broadcast(offsets), RANGE)
+    summed = spread(ranged, RANGE, ranges=True).withColumn("_within", F.sum(value).over(within)).join(F.broadcast(offsets), RANGE)
     return summed.select(*rows.columns, (F.col("_before") + F.col("_within")).alias(name))
 
 
@@ -73,13 +86,13 @@ def match_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ope
     at the same height, with nothing at that height between them, so heights are
     worked out first and rows of one height then look back one step.
     """
-    ranged = in_ranges(rows, keys, order)
+    ranged = spread(in_ranges(rows, keys, order), RANGE, *keys)
     key, step = F.struct(*keys), F.when(F.col(opens), 1).otherwise(-1)
     within = Window.partitionBy(RANGE, *keys).orderBy(*order)
     sums = ranged.withColumn("_sum", F.sum(step).over(within.rowsBetween(Window.unboundedPreceding, 0)))
     lowest = F.least(F.lit(0), F.min("_sum").over(within.rowsBetween(Window.unboundedPreceding, -1)))
     sums = cut_lineage(sums.withColumns({"_lowest": lowest, "_key": key}))
-    ends = sums.groupBy(RANGE, "_key").agg(F.sum(step).alias("_total"), F.least(F.lit(0), F.min("_sum")).alias("_low"))
+    ends = spread(sums, RANGE, "_key").groupBy(RANGE, "_key").agg(F.sum(step).alias("_total"), F.least(F.lit(0), F.min("_sum")).alias("_low"))
     ends = ends.groupBy(RANGE).agg(F.min("_key").alias("_first"), F.max(F.struct("_key", "_total", "_low")).alias("_last"))
     # One row per range: the height that a range's first key has reached in those before it.
     first = ends.select(RANGE, F.col("_first").alias("_key"), F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_total"), F.lit(0).cast("long").alias("_low"))

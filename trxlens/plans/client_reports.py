@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trxlens.operators import audience
@@ -15,7 +15,7 @@ from trxlens.operators import transactions as trx
 from trxlens.operators.baselines import unusual_amounts
 from trxlens.operators.ordered_rows import match_latest
 from trxlens.plans.trx_reports import AS_OF, TRX_PARSED_VIEW_SQL, _city_key
-from trxlens.session import fresh_path
+from trxlens.session import cut_lineage, fresh_path
 from trxlens.sources import clustered_store
 from trxlens.sources.tables import read_table
 
@@ -75,9 +75,8 @@ def trx_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "trx_log").where("TRX_AMT <> 0")
     timed = log.select("CLT_COD", F.abs("TRX_AMT").alias("amount"), trx.event_seconds(log).alias("at"), (F.col("TRX_AMT") < 0).alias("refund")).where("at IS NOT NULL")
-    # Transactions alike in all of these are numbered; purchases come before refunds of the same second.
-    alike = Window.partitionBy("CLT_COD", "amount", "at", "refund").orderBy("at")
-    timed = timed.withColumns({"number": F.row_number().over(alike), "purchase": ~F.col("refund")})
+    # Numbers tell equal transactions apart, and are saved with them; purchases come before refunds of the same second.
+    timed = cut_lineage(timed.withColumns({"number": F.monotonically_increasing_id(), "purchase": ~F.col("refund")}))
     matched = match_latest(timed, ["CLT_COD", "amount"], ["at", "refund", "number"], "purchase", "at", "bought")
     moment = lambda c: F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {c})")
     return matched.select("CLT_COD", "amount", moment("at").alias("refunded_at"), moment("bought").alias("purchased_at"))
